@@ -34,7 +34,7 @@ def mask_phone(phone: Column) -> Column:
 def parse_decimal2(text: Column, precision: int = 18) -> Column:
     """Trimmed text as DECIMAL(precision, 2) when it is a number with at most two decimals."""
     t = F.trim(text)
-    return F.when(t.rlike(DECIMAL_2_PATTERN), F.try_cast(t, f"decimal({precision},2)"))
+    return F.when(t.rlike(DECIMAL_2_PATTERN), t.try_cast(f"decimal({precision},2)"))
 
 
 def is_decimal2(text: Column) -> Column:
@@ -44,4 +44,4 @@ def is_decimal2(text: Column) -> Column:
 def parse_int(text: Column) -> Column:
     """Trimmed text as INT when it is an integer that fits; else null."""
     t = F.trim(text)
-    return F.when(t.rlike(INTEGER_PATTERN), F.try_cast(t, "int"))
+    return F.when(t.rlike(INTEGER_PATTERN), t.try_cast("int"))
