@@ -176,11 +176,16 @@ def accepted_order_messages(entries: DataFrame) -> DataFrame:
     return mask_orders(ok).select("entry_id", "row_index", "arrived_at", *STORED_ORDER_COLUMNS)
 
 
-def order_table(entries: DataFrame) -> DataFrame:
-    """The stored order table: one masked row per accepted order id (batch form)."""
+def accepted_orders(entries: DataFrame) -> DataFrame:
+    """One masked row per accepted order id, with its arrival time (latest message wins)."""
     msgs = accepted_order_messages(entries)
     return latest_per_id(msgs, ["id", "arrived_at", "entry_id", "row_index", *STORED_ORDER_COLUMNS[1:]]) \
-        .select(*STORED_ORDER_COLUMNS)
+        .select(*STORED_ORDER_COLUMNS, "arrived_at")
+
+
+def order_table(entries: DataFrame) -> DataFrame:
+    """The stored order table: one masked row per accepted order id (batch form)."""
+    return accepted_orders(entries).select(*STORED_ORDER_COLUMNS)
 
 
 LINE_COLUMNS = ["id", "order_id", "sku_id", "sku_name", "order_price", "sku_num", "arrived_at"]
