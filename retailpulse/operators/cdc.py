@@ -264,3 +264,27 @@ def user_dimension_refresh(users: DataFrame, entries: DataFrame) -> DataFrame:
         F.max(F.struct("rank", "executed_at", "entry_id", "row_index", "deleted",
                        "user_level", "gender", "birthday")).alias("s"))
     return state.filter(~F.col("s.deleted")).select("id", "s.user_level", "s.gender", "s.birthday")
+
+
+def users_for_orders(users: DataFrame, orders: DataFrame) -> DataFrame:
+    """The user rows referenced by ``orders.user_id`` (compared as decimal text).
+
+    A left-semi join: the distinct referenced ids are the small side, so adaptive execution
+    can broadcast them and Spark can push a runtime filter into the user scan; nothing is
+    collected to the driver however many ids a day has.
+    """
+    ids = orders.select(F.col("user_id").alias("ref")).filter(F.col("ref").isNotNull()).distinct()
+    keyed = users.withColumn("_id_text", F.col("id").cast("string"))
+    return keyed.join(ids, keyed["_id_text"] == ids["ref"], "left_semi").drop("_id_text")
+
+
+def read_jdbc_users(spark, url: str, table: str, ids: DataFrame, properties: dict[str, str] | None = None,
+                    num_partitions: int = 8, lower: int = 0, upper: int = 1 << 31) -> DataFrame:
+    """Users of a JDBC table restricted to ``ids`` (a DataFrame with column ``ref``).
+
+    The table is read in ``num_partitions`` range slices of ``id`` and semi-joined with the ids,
+    so the key list never passes through the driver.
+    """
+    df = spark.read.jdbc(url, table, column="id", lowerBound=lower, upperBound=upper,
+                         numPartitions=num_partitions, properties=properties or {})
+    return users_for_orders(df, ids.withColumnRenamed("ref", "user_id"))

@@ -152,3 +152,10 @@ SELECT log_date, log_hour, count(DISTINCT mid) AS devices FROM act
 WHERE mid IS NOT NULL AND mid <> '' GROUP BY log_date, log_hour"""
 
 EVENTS_SQL = EVENTS_CTE  # re-exported for the event-based jobs
+
+# The daily activity table kept by the continuous DAU job.
+DAU_TABLE_SQL = "WITH " + LAUNCHES_CTE + """
+SELECT mid, log_date, uid, area, os, channel, version, ts, log_hour FROM first_launch"""
+
+DAU_BY_DAY_HOUR_SQL = "WITH " + LAUNCHES_CTE + """
+SELECT log_date, log_hour, count(*) AS dau FROM first_launch GROUP BY log_date, log_hour"""

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from retailpulse.operators import cdc
+from retailpulse.plans.common import as_date
 from retailpulse.sources.tables import binlog_entries, user_info
 
 
@@ -62,6 +64,13 @@ def user_dimension_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return cdc.user_dimension_refresh(user_info(spark, data_dir), _entries(spark, data_dir))
 
 
+def jdbc_dimension_scan(spark: SparkSession, data_dir: str, date=None) -> DataFrame:
+    """The users referenced by the orders created on ``date``, read from the user dimension."""
+    orders = cdc.parse_orders(_entries(spark, data_dir)).filter(F.col("create_date") == F.lit(as_date(date)))
+    return cdc.users_for_orders(user_info(spark, data_dir), orders) \
+        .select("id", "login_name", "user_level", "birthday", "gender")
+
+
 def _image(name: str, col: str = "image") -> str:
     return f"list_filter({col}, lambda x: x.name = '{name}')[1].value"
 
@@ -201,3 +210,7 @@ last AS (
                                                        entry_id DESC NULLS LAST, row_index DESC NULLS LAST) = 1
 )
 SELECT id, user_level, gender, birthday FROM last WHERE NOT deleted"""
+
+JDBC_DIMENSION_SCAN_SQL = "WITH " + ORDER_MSGS_CTE + """
+SELECT id, login_name, user_level, birthday, gender FROM user_info
+WHERE CAST(id AS VARCHAR) IN (SELECT user_id FROM orders WHERE create_date = DATE '2025-11-05')"""

@@ -63,3 +63,20 @@ r AS (
               WHEN coalesce({body_field('mid')}, '') = '' THEN 'no_device' END AS reason
   FROM parsed)
 SELECT post_id, reason, received_at, body FROM r WHERE reason IS NOT NULL"""
+
+# The collector's output: stamped, routed, one row per post.
+COLLECT_AND_ROUTE_LOGS_SQL = "WITH " + POSTS_CTE + """
+SELECT post_id, CASE WHEN log_type = 'startup' THEN 'startup' ELSE 'event' END AS topic,
+       CAST(json_merge_patch(body, json_object('ts', epoch_ms(received_at))) AS VARCHAR) AS value,
+       received_at, log_date AS dt
+FROM parsed WHERE is_object"""
+
+TOPIC_SINK_SQL = "WITH " + POSTS_CTE + """
+SELECT CASE WHEN log_type = 'startup' THEN 'startup' ELSE 'event' END AS topic,
+       CAST(json_merge_patch(body, json_object('ts', epoch_ms(received_at))) AS VARCHAR) AS value
+FROM parsed WHERE is_object"""
+
+RAW_LOG_ARCHIVE_SQL = "WITH " + POSTS_CTE + """
+SELECT log_date AS dt,
+       CAST(json_merge_patch(body, json_object('ts', epoch_ms(received_at))) AS VARCHAR) AS line
+FROM parsed WHERE is_object"""

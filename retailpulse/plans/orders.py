@@ -144,3 +144,9 @@ SELECT * FROM (
          (SELECT CAST(sum(total_amount) AS DECIMAL(28,2)) FROM order_table WHERE create_date = DATE '2025-11-05')
 ) ORDER BY k"""
 KPI_SUMMARY_SQL = KPI_SUMMARY_SQL.replace("SELECT * FROM (", "SELECT id, name, value FROM (")
+
+# The stored order table kept by the continuous order job.
+ORDER_TABLE_SQL = "WITH " + ORDER_MSGS_CTE + """
+SELECT id, user_id, province_id, order_status, consignee, consignee_tel, total_amount,
+       create_time, create_date, create_hour
+FROM order_table"""
