@@ -37,3 +37,23 @@ def stamp_ts(parsed: Column, ts_millis: Column) -> Column:
     kept = F.map_filter(fields, lambda k, v: k != F.lit("ts"))
     stamped = F.map_concat(kept, F.create_map(F.lit("ts"), ts_millis.cast("variant")))
     return F.to_json(stamped)
+
+
+CORRUPT = "_corrupt_record"
+
+
+def read_fields(body: Column, names: list[str]) -> Column:
+    """Struct of the named top-level fields as text, read in one streaming pass over the body.
+
+    Strings stay as they are, numbers become their decimal text, nested values their JSON
+    text, and JSON null or an absent field gives null. Names match case-sensitively. The
+    extra field ``_corrupt_record`` holds the body when it is not a JSON object; the whole
+    struct is null for an empty body.
+    """
+    schema = "struct<" + ",".join(f"`{n}`:string" for n in [*names, CORRUPT]) + ">"
+    return F.from_json(body, schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
+
+
+def is_object_fields(fields: Column) -> Column:
+    """True when the body read by ``read_fields`` was a JSON object."""
+    return fields.isNotNull() & fields[CORRUPT].isNull()

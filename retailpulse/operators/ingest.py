@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from retailpulse.functions.jsonlog import field_text, is_json_object, parse_body, stamp_ts
+from retailpulse.functions.jsonlog import (
+    is_json_object, is_object_fields, parse_body, read_fields, stamp_ts,
+)
 from retailpulse.functions.timeutil import utc_date, utc_hour
 
 STARTUP = "startup"
@@ -29,12 +31,13 @@ EVENT_FIELDS = {
 
 
 def with_parsed_body(posts: DataFrame) -> DataFrame:
-    """Adds ``_v`` (the body as VARIANT), ``_is_object`` and ``_log_type``."""
+    """Adds ``_v`` (the body as VARIANT, kept whole for re-serialising), ``_is_object`` and
+    ``_log_type``."""
     v = parse_body(F.col("body"))
     return (posts
             .withColumn("_v", v)
             .withColumn("_is_object", is_json_object(F.col("body"), F.col("_v")))
-            .withColumn("_log_type", field_text(F.col("_v"), "logType")))
+            .withColumn("_log_type", F.try_variant_get(F.col("_v"), "$.logType", "string")))
 
 
 def distinct_posts(df: DataFrame, streaming_delay: str | None = None) -> DataFrame:
@@ -64,8 +67,9 @@ def distinct_posts_by_id(df: DataFrame) -> DataFrame:
 
 def route_logs(posts: DataFrame) -> DataFrame:
     """post_id, topic for every post whose body is a JSON object."""
-    p = with_parsed_body(posts).filter("_is_object")
-    return distinct_posts_by_id(p.select("post_id", topic_of(F.col("_log_type")).alias("topic")))
+    p = posts.select("post_id", read_fields(F.col("body"), ["logType"]).alias("_j"))
+    p = p.filter(is_object_fields(F.col("_j")))
+    return distinct_posts_by_id(p.select("post_id", topic_of(F.col("_j.logType")).alias("topic")))
 
 
 def stamped_and_routed(posts: DataFrame) -> DataFrame:
@@ -85,8 +89,9 @@ def stamped_and_routed(posts: DataFrame) -> DataFrame:
 
 
 def _typed(posts: DataFrame, log_type: str, fields: dict[str, str]) -> DataFrame:
-    p = with_parsed_body(posts).filter(F.col("_log_type") == F.lit(log_type))
-    cols = [field_text(F.col("_v"), src).alias(dst) for dst, src in fields.items()]
+    j = read_fields(F.col("body"), ["logType", *fields.values()])
+    p = posts.withColumn("_j", j).filter(F.col("_j.logType") == F.lit(log_type))
+    cols = [F.col("_j").getField(src).alias(dst) for dst, src in fields.items()]
     ts = F.col("received_at")
     return p.select(
         "post_id", *cols, ts.alias("ts"),
@@ -113,12 +118,12 @@ def parse_event_logs(posts: DataFrame, distinct: bool = True) -> DataFrame:
 
 def with_reject_reason(posts: DataFrame) -> DataFrame:
     """Adds ``reason``: 'unparseable', 'no_type', 'no_device', or null for a usable post."""
-    p = with_parsed_body(posts)
-    mid = field_text(F.col("_v"), "mid")
-    reason = (F.when(~F.col("_is_object"), F.lit("unparseable"))
-              .when(~F.coalesce(F.col("_log_type").isin(*TOPICS), F.lit(False)), F.lit("no_type"))
-              .when(F.coalesce(mid, F.lit("")) == F.lit(""), F.lit("no_device")))
-    return p.withColumn("reason", reason)
+    j = F.col("_j")
+    reason = (F.when(~is_object_fields(j), F.lit("unparseable"))
+              .when(~F.coalesce(j["logType"].isin(*TOPICS), F.lit(False)), F.lit("no_type"))
+              .when(F.coalesce(j["mid"], F.lit("")) == F.lit(""), F.lit("no_device")))
+    return posts.withColumn("_j", read_fields(F.col("body"), ["logType", "mid"])) \
+        .withColumn("reason", reason).drop("_j")
 
 
 def log_parse_rejects(posts: DataFrame) -> DataFrame:
