@@ -1,7 +1,8 @@
 """JSON handling for app log bodies.
 
-A body is parsed once into a VARIANT; fields are read from it by path, so nested and unknown
-fields survive untouched and numbers read as their decimal text.
+Typed fields are read with one streaming pass (``read_fields``). Stamping the receipt time
+appends a member to the text when the body has no ``ts`` of its own and otherwise parses the
+body into VARIANT, so nested and unknown fields always survive untouched.
 """
 
 from __future__ import annotations
@@ -15,19 +16,6 @@ def parse_body(body: Column) -> Column:
     return F.try_parse_json(body)
 
 
-def is_json_object(body: Column, parsed: Column) -> Column:
-    """True when the body is valid JSON whose top level is an object."""
-    return parsed.isNotNull() & body.rlike(r"^\s*\{")
-
-
-def field_text(parsed: Column, name: str) -> Column:
-    """Top-level field as text: strings as they are, numbers as decimal text, JSON null as null.
-
-    Field names match case-sensitively.
-    """
-    return F.try_variant_get(parsed, f"$.{name}", "string")
-
-
 def stamp_ts(parsed: Column, ts_millis: Column) -> Column:
     """JSON text of the object with its top-level ``ts`` set to ``ts_millis``.
 
@@ -57,3 +45,21 @@ def read_fields(body: Column, names: list[str]) -> Column:
 def is_object_fields(fields: Column) -> Column:
     """True when the body read by ``read_fields`` was a JSON object."""
     return fields.isNotNull() & fields[CORRUPT].isNull()
+
+
+def top_level_keys(body: Column) -> Column:
+    """Top-level field names of a JSON object body; null when the body is not a JSON object."""
+    return F.json_object_keys(body)
+
+
+def stamp_body(body: Column, keys: Column, ts_millis: Column) -> Column:
+    """The body as JSON text with top-level ``ts`` set to ``ts_millis``.
+
+    ``keys`` is ``top_level_keys(body)``. Most bodies carry no ``ts`` of their own; for them the
+    member is appended before the closing brace, leaving the rest of the text as it is. A body
+    that does carry ``ts`` is parsed into VARIANT and re-serialised without it (``stamp_ts``).
+    """
+    ms = ts_millis.cast("string")
+    appended = F.when(F.size(keys) == 0, F.concat(F.lit('{"ts":'), ms, F.lit("}"))).otherwise(
+        F.regexp_replace(body, r"\}\s*$", F.concat(F.lit(',"ts":'), ms, F.lit("}"))))
+    return F.when(F.array_contains(keys, "ts"), stamp_ts(parse_body(body), ts_millis)).otherwise(appended)

@@ -20,15 +20,6 @@ def utc_hour(ts: Column) -> Column:
     return F.lpad(hour.cast("string"), 2, "0")
 
 
-def epoch_millis(ts: Column) -> Column:
-    return F.unix_millis(ts)
-
-
-def day_start(d: Column) -> Column:
-    """Midnight UTC at the start of a date, as a timestamp."""
-    return F.timestamp_micros(F.unix_date(d).cast("long") * F.lit(MICROS_PER_DAY))
-
-
 def parse_utc_datetime(text: Column) -> Column:
     """Read 'yyyy-MM-dd HH:mm:ss' text as a UTC instant; null when the text is not a valid time."""
     well_formed = text.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$")

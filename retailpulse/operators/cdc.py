@@ -70,10 +70,15 @@ def cdc_flatten_rows(entries: DataFrame) -> DataFrame:
                        "event_type", F.map_from_entries("image").alias("cols"))
 
 
-def insert_messages(entries: DataFrame, table: str) -> DataFrame:
-    """Row images of INSERT entries on ``table``: entry_id, row_index, executed_at, image."""
+def insert_messages(entries: DataFrame, table: str, distinct: bool = True) -> DataFrame:
+    """Row images of INSERT entries on ``table``: entry_id, row_index, executed_at, image.
+
+    ``distinct=False`` keeps delivered copies of an entry; callers that resolve one row per id
+    with a struct maximum use it, since identical copies cannot change a maximum and the
+    de-duplication shuffle of whole entries is saved.
+    """
     ins = rowdata(entries, table, ("INSERT",)).select("entry_id", "executed_at", "row_images")
-    ins = ins if ins.isStreaming else ins.dropDuplicates(["entry_id"])
+    ins = ins if ins.isStreaming or not distinct else ins.dropDuplicates(["entry_id"])
     return ins.select("entry_id", "executed_at",
                       F.posexplode("row_images").alias("row_index", "image")) \
         .withColumn("row_index", F.col("row_index").cast("int"))
@@ -128,7 +133,7 @@ def latest_per_id(df: DataFrame, columns: list[str]) -> DataFrame:
 
 def parse_orders(entries: DataFrame) -> DataFrame:
     """One typed row per order id from INSERT messages on order_info."""
-    typed = order_message_fields(insert_messages(entries, ORDER_TABLE))
+    typed = order_message_fields(insert_messages(entries, ORDER_TABLE, distinct=False))
     return latest_per_id(typed, ORDER_COLUMNS).select(*ORDER_COLUMNS)
 
 
@@ -142,9 +147,9 @@ def order_reject_reason(typed: DataFrame) -> Column:
     return F.when(F.size(parts) > 0, F.array_join(parts, ","))
 
 
-def typed_order_messages(entries: DataFrame) -> DataFrame:
+def typed_order_messages(entries: DataFrame, distinct: bool = True) -> DataFrame:
     """Every order message with its typed fields and ``reason`` (null when it passes)."""
-    typed = order_message_fields(insert_messages(entries, ORDER_TABLE))
+    typed = order_message_fields(insert_messages(entries, ORDER_TABLE, distinct))
     return typed.withColumn("reason", order_reject_reason(typed))
 
 
@@ -172,7 +177,7 @@ def mask_order_pii(orders: DataFrame) -> DataFrame:
 
 def accepted_order_messages(entries: DataFrame) -> DataFrame:
     """Order messages that pass every check, masked, with their ordering fields."""
-    ok = typed_order_messages(entries).filter(F.col("reason").isNull())
+    ok = typed_order_messages(entries, distinct=False).filter(F.col("reason").isNull())
     return mask_orders(ok).select("entry_id", "row_index", "arrived_at", *STORED_ORDER_COLUMNS)
 
 
@@ -203,15 +208,15 @@ def line_message_fields(msgs: DataFrame) -> DataFrame:
 
 def parse_order_details(entries: DataFrame) -> DataFrame:
     """One typed row per line id from INSERT messages on order_detail."""
-    typed = line_message_fields(insert_messages(entries, LINE_TABLE))
+    typed = line_message_fields(insert_messages(entries, LINE_TABLE, distinct=False))
     return latest_per_id(typed, LINE_COLUMNS).select(*LINE_COLUMNS)
 
 
 def order_state_upsert(entries: DataFrame) -> DataFrame:
     """Current state per order id after applying inserts, updates and deletes in change order."""
+    # Copies of an entry are identical, so they cannot change the last change per id.
     changes = rowdata(entries, ORDER_TABLE, ("INSERT", "UPDATE", "DELETE")) \
         .select("entry_id", "event_type", "executed_at", "row_images")
-    changes = distinct_entries(changes)
     rows = changes.select("entry_id", "event_type", "executed_at",
                           F.posexplode("row_images").alias("row_index", "image"))
     img = F.col("image")
@@ -243,7 +248,6 @@ def user_dimension_refresh(users: DataFrame, entries: DataFrame) -> DataFrame:
     """
     changes = rowdata(entries, USER_TABLE, ("INSERT", "UPDATE", "DELETE")) \
         .select("entry_id", "event_type", "executed_at", "row_images")
-    changes = distinct_entries(changes)
     rows = changes.select("entry_id", "event_type", "executed_at",
                           F.posexplode("row_images").alias("row_index", "image"))
     img = F.col("image")

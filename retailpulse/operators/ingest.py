@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retailpulse.functions.jsonlog import (
-    is_json_object, is_object_fields, parse_body, read_fields, stamp_ts,
+    is_object_fields, read_fields, stamp_body, top_level_keys,
 )
 from retailpulse.functions.timeutil import utc_date, utc_hour
 
@@ -30,24 +30,6 @@ EVENT_FIELDS = {
 }
 
 
-def with_parsed_body(posts: DataFrame) -> DataFrame:
-    """Adds ``_v`` (the body as VARIANT, kept whole for re-serialising), ``_is_object`` and
-    ``_log_type``."""
-    v = parse_body(F.col("body"))
-    return (posts
-            .withColumn("_v", v)
-            .withColumn("_is_object", is_json_object(F.col("body"), F.col("_v")))
-            .withColumn("_log_type", F.try_variant_get(F.col("_v"), "$.logType", "string")))
-
-
-def distinct_posts(df: DataFrame, streaming_delay: str | None = None) -> DataFrame:
-    """One row per ``post_id``. On a stream, copies are dropped within the watermark delay."""
-    if df.isStreaming:
-        return df.withWatermark("received_at", streaming_delay or "3 hours") \
-            .dropDuplicatesWithinWatermark(["post_id"])
-    return df.dropDuplicates(["post_id"])
-
-
 def topic_of(log_type: Column) -> Column:
     """'startup' when logType is exactly 'startup', otherwise 'event'."""
     return F.when(log_type == F.lit(STARTUP), F.lit(STARTUP)).otherwise(F.lit(EVENT))
@@ -55,9 +37,10 @@ def topic_of(log_type: Column) -> Column:
 
 def stamp_ingest_time(posts: DataFrame) -> DataFrame:
     """post_id, value (the body with ts = receipt time in epoch ms), ts; object bodies only."""
-    p = with_parsed_body(posts).filter("_is_object")
     ts = F.unix_millis(F.col("received_at"))
-    out = p.select("post_id", stamp_ts(F.col("_v"), ts).alias("value"), ts.alias("ts"))
+    p = posts.select("post_id", "body", ts.alias("ts"), top_level_keys(F.col("body")).alias("_k"))
+    out = p.filter(F.col("_k").isNotNull()) \
+        .select("post_id", stamp_body(F.col("body"), F.col("_k"), F.col("ts")).alias("value"), "ts")
     return distinct_posts_by_id(out)
 
 
@@ -77,12 +60,13 @@ def stamped_and_routed(posts: DataFrame) -> DataFrame:
 
     Copies of a post are not dropped here; batch callers drop them, streams use a watermark.
     """
-    p = with_parsed_body(posts).filter("_is_object")
     ts = F.unix_millis(F.col("received_at"))
-    return p.select(
+    p = posts.select("post_id", "received_at", "body", top_level_keys(F.col("body")).alias("_k"),
+                     read_fields(F.col("body"), ["logType"]).alias("_j"))
+    return p.filter(F.col("_k").isNotNull()).select(
         "post_id",
-        topic_of(F.col("_log_type")).alias("topic"),
-        stamp_ts(F.col("_v"), ts).alias("value"),
+        topic_of(F.col("_j.logType")).alias("topic"),
+        stamp_body(F.col("body"), F.col("_k"), ts).alias("value"),
         "received_at",
         utc_date(F.col("received_at")).alias("dt"),
     )
@@ -133,11 +117,6 @@ def log_parse_rejects(posts: DataFrame) -> DataFrame:
     return distinct_posts_by_id(out)
 
 
-def accepted_posts(posts: DataFrame) -> DataFrame:
-    """The posts that are not rejected, with their original columns."""
-    return with_reject_reason(posts).filter(F.col("reason").isNull()).select(*posts.columns)
-
-
 def posts_in_range(posts: DataFrame, start: Column, end: Column) -> DataFrame:
     """Posts received in [start, end); the bound reaches the parquet scan as a pushed filter."""
     return posts.filter((F.col("received_at") >= start) & (F.col("received_at") < end))

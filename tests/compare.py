@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as _dt
 import decimal
-import glob
 import json
 import math
 import os
