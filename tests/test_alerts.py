@@ -92,3 +92,19 @@ def test_click_and_null_accounts_cancel(spark):
             (6, "e", "b", "coupon", "1", "2025-11-03 00:00:20"),
             (7, "e", "c", "coupon", "1", "2025-11-03 00:00:30")]
     assert alert_ops.coupon_abuse_alerts(_events(spark, rows)).count() == 0
+
+
+def test_pruned_alerts_equal_full_profile_across_hour_edges(spark):
+    # Coupons by four accounts around an hour boundary, one click later on another device.
+    times = ["00:59:57.000", "00:59:59.999", "01:00:00.000", "01:04:57.000", "01:04:57.100",
+             "01:04:59.999", "01:05:00.000", "01:09:56.000", "01:59:58.500"]
+    rows = []
+    for i, t in enumerate(times):
+        for dev in ("d", "e"):
+            rows.append((len(rows), dev, "abcd"[i % 4], "coupon", str(i), f"2025-11-03 {t}"))
+    rows.append((len(rows), "e", "z", "clickItem", "9", "2025-11-03 01:06:00.000"))
+    ev = _events(spark, rows)
+    full = alert_ops.abuse_filter(alert_ops.device_activity_profile(ev))
+    got = alert_ops.coupon_abuse_alerts(ev)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, full.collect()))
+    assert got.count() > 0
