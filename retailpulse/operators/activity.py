@@ -125,3 +125,9 @@ def approx_active_devices_by_hour(activity: DataFrame, rsd: float = 0.01) -> Dat
     return (with_device(activity)
             .groupBy("log_date", "log_hour")
             .agg(F.approx_count_distinct("mid", rsd).alias("devices")))
+
+
+def active_accounts_by_day(activity: DataFrame) -> DataFrame:
+    """log_date, accounts: distinct non-empty uid per UTC day over launches and events."""
+    return (activity.filter(F.col("uid").isNotNull() & (F.col("uid") != F.lit("")))
+            .groupBy("log_date").agg(F.countDistinct("uid").alias("accounts")))

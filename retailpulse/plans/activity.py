@@ -90,6 +90,11 @@ def hourly_active_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return act.hourly_active_accounts(_activity(spark, data_dir))
 
 
+def active_accounts_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct accounts active on each UTC day, from launches and events."""
+    return act.active_accounts_by_day(_activity(spark, data_dir))
+
+
 def approx_active_devices_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """HyperLogLog estimate of distinct devices per hour (within about 1%)."""
     return act.approx_active_devices_by_hour(_activity(spark, data_dir))
@@ -159,3 +164,8 @@ SELECT mid, log_date, uid, area, os, channel, version, ts, log_hour FROM first_l
 
 DAU_BY_DAY_HOUR_SQL = "WITH " + LAUNCHES_CTE + """
 SELECT log_date, log_hour, count(*) AS dau FROM first_launch GROUP BY log_date, log_hour"""
+
+ACTIVE_ACCOUNTS_BY_DAY_SQL = "WITH " + POSTS_CTE + f""",
+act AS (SELECT {body_field('uid')} AS uid, log_date FROM parsed WHERE log_type IN ('startup', 'event'))
+SELECT log_date, count(DISTINCT uid) AS accounts FROM act
+WHERE uid IS NOT NULL AND uid <> '' GROUP BY log_date"""

@@ -34,6 +34,11 @@ def alert_throttle(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.alert_throttle(alerts.coupon_abuse_alerts(_events(spark, data_dir)))
 
 
+def coupon_alerts_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alert documents and alerting devices per day, to watch the abuse rule's volume."""
+    return alerts.coupon_alerts_by_day(alerts.alert_throttle(alerts.coupon_abuse_alerts(_events(spark, data_dir))))
+
+
 def approx_coupon_accounts_per_device(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct coupon accounts per device and day."""
     posts = log_posts(spark, data_dir).select("post_id", "received_at", "body")
@@ -93,3 +98,11 @@ GROUP BY mid, log_date"""
 COUPON_EDGES_SQL = "WITH " + EVENTS_CTE + """
 SELECT DISTINCT uid, mid FROM events
 WHERE event_id = 'coupon' AND mid IS NOT NULL AND mid <> '' AND uid IS NOT NULL AND uid <> ''"""
+
+COUPON_ALERTS_BY_DAY_SQL = ALERT_THROTTLE_SQL.replace(
+    "SELECT mid || ':' || CAST(alert_minute AS VARCHAR) AS doc_id, mid, alert_minute, alert_time, uids, item_ids, events\n"
+    "FROM docs QUALIFY row_number() OVER (PARTITION BY mid, alert_minute ORDER BY window_end DESC) = 1",
+    """, thr AS (SELECT * FROM docs
+             QUALIFY row_number() OVER (PARTITION BY mid, alert_minute ORDER BY window_end DESC) = 1)
+SELECT CAST(timezone('UTC', alert_time) AS DATE) AS alert_date, count(*) AS alerts, count(DISTINCT mid) AS devices
+FROM thr GROUP BY ALL""")

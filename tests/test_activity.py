@@ -14,6 +14,7 @@ CASES = [
     ("dau_by_dimension", activity.dau_by_dimension, activity.DAU_BY_DIMENSION_SQL),
     ("launch_count_by_hour", activity.launch_count_by_hour, activity.LAUNCH_COUNT_BY_HOUR_SQL),
     ("hourly_active_accounts", activity.hourly_active_accounts, activity.HOURLY_ACTIVE_ACCOUNTS_SQL),
+    ("active_accounts_by_day", activity.active_accounts_by_day, activity.ACTIVE_ACCOUNTS_BY_DAY_SQL),
 ]
 
 

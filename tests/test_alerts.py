@@ -9,6 +9,7 @@ CASES = [
     ("device_activity_profile", alerts.device_activity_profile, alerts.DEVICE_ACTIVITY_PROFILE_SQL),
     ("coupon_abuse_alerts", alerts.coupon_abuse_alerts, alerts.COUPON_ABUSE_ALERTS_SQL),
     ("alert_throttle", alerts.alert_throttle, alerts.ALERT_THROTTLE_SQL),
+    ("coupon_alerts_by_day", alerts.coupon_alerts_by_day, alerts.COUPON_ALERTS_BY_DAY_SQL),
     ("replayed_message_audit", audit.replayed_message_audit, audit.REPLAYED_MESSAGE_AUDIT_SQL),
 ]
 
