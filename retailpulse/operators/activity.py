@@ -106,6 +106,20 @@ def new_devices(launches: DataFrame, date: _dt.date) -> DataFrame:
             .select(F.lit(date).alias("log_date"), "new_mid"))
 
 
+def dau_and_new_devices(launches: DataFrame, date: _dt.date) -> DataFrame:
+    """log_date, dau, new_mid in one pass: one grouping by device answers both whether it was
+    active on ``date`` and whether its first launch ever falls on ``date``."""
+    per_device = (with_device(launches)
+                  .filter(F.col("log_date") <= F.lit(date))
+                  .groupBy("mid")
+                  .agg(F.min("ts").alias("first_ts"),
+                       F.max(F.col("log_date") == F.lit(date)).alias("active")))
+    return per_device.agg(
+        F.count(F.when(F.col("active"), 1)).alias("dau"),
+        F.count(F.when(utc_date(F.col("first_ts")) == F.lit(date), 1)).alias("new_mid"),
+    ).select(F.lit(date).alias("log_date"), "dau", "new_mid")
+
+
 def launch_count_by_hour(launches: DataFrame) -> DataFrame:
     """log_date, log_hour, launches, devices. ``launches`` must hold each post once."""
     return (with_device(launches)

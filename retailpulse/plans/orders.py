@@ -52,9 +52,8 @@ def hourly_today_vs_yesterday_amount(spark: SparkSession, data_dir: str, date=No
 def kpi_summary(spark: SparkSession, data_dir: str, date=None) -> DataFrame:
     """Active devices, new devices and order amount of a day, as three rows."""
     d = as_date(date)
-    return ords.kpi_summary(activity_plans.dau_total(spark, data_dir, d),
-                            activity_plans.new_devices(spark, data_dir, d),
-                            order_amount_total(spark, data_dir, d))
+    devices = act.dau_and_new_devices(activity_plans._launches(spark, data_dir, None, days_after(d, 1)), d)
+    return ords.kpi_summary(devices, devices, order_amount_total(spark, data_dir, d))
 
 
 def order_amount_by_day_hour(spark: SparkSession, data_dir: str) -> DataFrame:
