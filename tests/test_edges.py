@@ -208,3 +208,26 @@ def test_topic_sink_and_archive_are_idempotent(spark, sf0001):
     assert "ts" in json.loads(arch.first().line)
     archived = arch.count()
     assert publish.raw_log_archive(spark, sf0001, os.path.join(dest, "a")).count() == archived == first
+
+
+def test_keyword_laws(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    s = _sales(spark, ["Acme X2 256GB 双卡手机 Pro", "acme pro max", "手机壳 透明"])
+    d = dt.date(2025, 11, 5)
+    words = ["acme", "ACME", "pro", "手机", "手", "x2", "256gb", "壳", "max"]
+
+    def matches(kw):
+        return sorted(r.order_id for r in search.sale_keyword_filter(s, d, kw).collect())
+
+    @settings(max_examples=15, deadline=None)
+    @given(st.lists(st.sampled_from(words), min_size=1, max_size=4), st.randoms())
+    def check(kw_words, rnd):
+        base = matches(" ".join(kw_words))
+        shuffled = list(kw_words) * 2
+        rnd.shuffle(shuffled)
+        assert matches(" ".join(shuffled)) == base
+        assert matches(" ".join(kw_words).upper()) == base
+
+    check()
