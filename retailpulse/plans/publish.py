@@ -9,9 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from retailpulse.operators import ingest
+from retailpulse.operators.ingest import TOPICS
 from retailpulse.sources import sinks
 from retailpulse.sources.storage import job_folder
 from retailpulse.sources.tables import log_posts
+from retailpulse.sources.topics import multi_topic_source
 
 
 def _stamped(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,3 +35,17 @@ def raw_log_archive(spark: SparkSession, data_dir: str, destination: str | None
     path = destination or job_folder(spark, "raw_log_archive")
     sinks.write_archive(_stamped(spark, data_dir), path)
     return sinks.read_archive(spark, path)
+
+
+def topic_source(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
+    """Publishes the stamped logs to their topics, then reads both topics back as streams
+    (processing what is available) and returns the messages received: topic, value."""
+    root = destination or job_folder(spark, "topic_source")
+    sinks.write_topics(_stamped(spark, data_dir), f"{root}/topics")
+    streams = multi_topic_source(spark, list(TOPICS), f"{root}/topics")
+    for topic, stream in streams.items():
+        q = (stream.writeStream.format("parquet").option("path", f"{root}/received/{topic}")
+             .option("checkpointLocation", f"{root}/checkpoints/{topic}")
+             .trigger(availableNow=True).start())
+        q.awaitTermination()
+    return spark.read.parquet(*[f"{root}/received/{t}" for t in TOPICS]).select("topic", "value")

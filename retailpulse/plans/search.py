@@ -54,6 +54,13 @@ def sale_page(spark: SparkSession, data_dir: str, date=None, keyword: str | None
     return search.sale_page(_matches(spark, data_dir, date, keyword), page, size)
 
 
+def sale_search_report(spark: SparkSession, data_dir: str, date=None, keyword: str | None = None,
+                       page: int = 1, size: int = 20) -> DataFrame:
+    """The whole search answer in one row: total, gender and age statistics, and one page."""
+    search.check_page(page, size)
+    return search.sale_search_report(spark, _matches(spark, data_dir, date, keyword), page, size)
+
+
 MATCHES_CTE = SALES_CTE + """,
 matches AS (
   SELECT * FROM sales

@@ -371,6 +371,13 @@ def read_sales(spark: SparkSession, folders: Folders) -> DataFrame:
         .select(*sales.SALE_COLUMNS)
 
 
+def preview(df: DataFrame, rows: int = 10, once: bool = False) -> StreamingQuery:
+    """Prints the first ``rows`` rows of every micro-batch to the console."""
+    w = df.writeStream.format("console").option("numRows", rows).option("truncate", "false")
+    w = w.trigger(availableNow=True) if once else w.trigger(processingTime=TRIGGER)
+    return w.start()
+
+
 def await_all(queries: list[StreamingQuery]) -> None:
     """Waits for ``availableNow`` queries to finish; re-raises a failed batch."""
     for q in queries:

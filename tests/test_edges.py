@@ -231,3 +231,25 @@ def test_keyword_laws(spark):
         assert matches(" ".join(kw_words).upper()) == base
 
     check()
+
+
+def test_search_report_holds_its_parts(spark, sf001):
+    from retailpulse.plans import search as plans
+    rep = plans.sale_search_report(spark, sf001, page=1, size=3).collect()
+    assert len(rep) == 1
+    r = rep[0]
+    assert r.total == plans.sale_match_count(spark, sf001).first().total
+    gender = [(o.name, o.value) for o in r.stats[0].options]
+    assert gender == [(x.label, x.n) for x in plans.sale_gender_facet(spark, sf001).orderBy("rank").collect()]
+    bands = [(o.name, o.value) for o in r.stats[1].options]
+    assert bands == [(x.band, x.n) for x in plans.sale_age_bands(spark, sf001).orderBy("position").collect()]
+    page = plans.sale_page(spark, sf001, page=1, size=3).orderBy("position").collect()
+    assert [d.order_detail_id for d in r.detail] == [p.order_detail_id for p in page]
+
+
+def test_topic_source_reads_back_what_was_published(spark, sf0001):
+    from retailpulse.plans import publish
+    dest = tempfile.mkdtemp(prefix="topic-source-")
+    got = publish.topic_source(spark, sf0001, os.path.join(dest, "x"))
+    sent = publish.topic_sink(spark, sf0001, os.path.join(dest, "y"))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, sent.collect()))
