@@ -106,3 +106,19 @@ def test_collector_archives_each_post_once(spark, sf0001):
     assert archived.count() == distinct_objects
     assert spark.read.text(f.at("topics")).count() == distinct_objects
     assert collected.select("post_id").distinct().count() == distinct_objects
+
+
+def test_backfills_equal_batch_on_odd_rows(spark, odd_dir):
+    from retailpulse.plans import logs
+    pairs = [
+        (backfill.dau_stream(spark, odd_dir),
+         activity.first_launch_per_day(spark, odd_dir).select(*jobs.DAU_COLUMNS)),
+        (backfill.order_stream(spark, odd_dir), cdc.order_table(spark, odd_dir)),
+        (backfill.order_amount_hourly_stream(spark, odd_dir), orders.order_amount_by_day_hour(spark, odd_dir)),
+        (backfill.sale_detail_stream(spark, odd_dir), sales.sale_details(spark, odd_dir)),
+        (backfill.coupon_alert_stream(spark, odd_dir), alerts.alert_throttle(spark, odd_dir)),
+    ]
+    for streamed, batch in pairs:
+        assert rows(streamed) == rows(batch)
+    collected = backfill.collect_and_route_logs(spark, odd_dir)
+    assert collected.count() == logs.route_logs(spark, odd_dir).count()
