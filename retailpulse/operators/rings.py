@@ -1,9 +1,9 @@
 """Coupon rings: accounts linked by taking coupons on the same devices.
 
 Accounts and devices form a bipartite graph (an edge per distinct account/device pair with a
-coupon). Rings are its connected components, found by min-label propagation: each round
-every device takes the smallest label of its accounts and every account the smallest label
-of its devices. No pairs of accounts are ever formed, so a device shared by many accounts
+coupon). Rings are its connected components, found by min-label propagation with label
+jumping: each round every device takes the smallest label of its accounts, every account the
+smallest label of its devices, and then the label of its label. No pairs of accounts are ever formed, so a device shared by many accounts
 costs one row per account, not one per pair. Every round's labels are written as a reliable
 checkpoint, which cuts the lineage and survives lost executors.
 """
@@ -24,8 +24,14 @@ def coupon_edges(events: DataFrame) -> DataFrame:
             .select("uid", "mid").distinct())
 
 
-def ring_labels(spark: SparkSession, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """uid, label: the smallest uid (text order) of each account's connected component."""
+def ring_labels(spark: SparkSession, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+    """uid, label: the smallest uid (text order) of each account's connected component.
+
+    Each round moves labels two hops (account -> device -> account) and then jumps every
+    account to the label of its label. Labels are accounts of the same ring, so the jump is
+    safe, and it halves the remaining distance along long chains: the number of rounds grows
+    with the logarithm of a ring's diameter, not with the diameter.
+    """
     ensure_checkpoint_dir(spark)
     edges = edges.checkpoint()
     labels = edges.select("uid").distinct().withColumn("label", F.col("uid"))
@@ -34,9 +40,12 @@ def ring_labels(spark: SparkSession, edges: DataFrame, max_rounds: int = 100) ->
                         .groupBy("mid").agg(F.min("label").alias("dlabel")))
         proposed = (edges.join(device_label, "mid")
                     .groupBy("uid").agg(F.min("dlabel").alias("proposed")))
-        updated = (labels.join(proposed, "uid", "left")
-                   .select("uid", F.least("label", F.coalesce("proposed", "label")).alias("label"),
-                           (F.col("proposed") < F.col("label")).alias("changed")))
+        moved = (labels.join(proposed, "uid", "left")
+                 .select("uid", "label", F.least("label", F.coalesce("proposed", "label")).alias("new")))
+        hop = moved.select(F.col("uid").alias("new"), F.col("new").alias("jumped"))
+        updated = (moved.join(hop, "new", "left")
+                   .select("uid", F.least("new", F.coalesce("jumped", "new")).alias("new"), "label")
+                   .select("uid", F.col("new").alias("label"), (F.col("new") < F.col("label")).alias("changed")))
         updated = updated.checkpoint()
         changed = updated.filter("changed").limit(1).count()
         labels = updated.select("uid", "label")

@@ -109,3 +109,14 @@ def test_pruned_alerts_equal_full_profile_across_hour_edges(spark):
     got = alert_ops.coupon_abuse_alerts(ev)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, full.collect()))
     assert got.count() > 0
+
+
+def test_rings_converge_fast_on_a_long_chain(spark):
+    from retailpulse.operators import rings
+    # Account a{i} and a{i+1} share device d{i}: one ring whose diameter is 2 * 63 hops.
+    names = [f"a{i:03d}" for i in range(64)]
+    edges = [(names[i], f"d{i:03d}") for i in range(63)] + [(names[i + 1], f"d{i:03d}") for i in range(63)]
+    df = spark.createDataFrame(edges, "uid string, mid string")
+    labels = rings.ring_labels(spark, df, max_rounds=10)
+    assert {r.label for r in labels.collect()} == {"a000"}
+    assert labels.count() == 64

@@ -253,3 +253,16 @@ def test_topic_source_reads_back_what_was_published(spark, sf0001):
     got = publish.topic_source(spark, sf0001, os.path.join(dest, "x"))
     sent = publish.topic_sink(spark, sf0001, os.path.join(dest, "y"))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, sent.collect()))
+
+
+def test_compaction_keeps_the_resolved_rows(spark):
+    root = tempfile.mkdtemp(prefix="compact-")
+    path, target = os.path.join(root, "t"), os.path.join(root, "c")
+    schema = "k string, v long, at timestamp, d date"
+    for b, (v, at) in enumerate([(1, "10:00:00"), (3, "12:00:00"), (2, "11:00:00")]):
+        rows = [("a", v, ts(f"2025-11-05 {at}"), dt.date(2025, 11, 5)), (f"only{b}", b, ts("2025-11-05 09:00:00"), dt.date(2025, 11, 6))]
+        sinks.write_keyed_batch(spark.createDataFrame(rows, schema), path, b, "d")
+    st = spark.createDataFrame([], schema).schema
+    sinks.compact(spark, path, target, st, ["k"], ["at"], "d")
+    got = sorted((r.k, r.v) for r in sinks.read_keyed(spark, target, st, "d").collect())
+    assert got == [("a", 3), ("only0", 0), ("only1", 1), ("only2", 2)]
