@@ -1,7 +1,8 @@
 """Batch jobs that publish stamped logs to topic destinations and to the day archive.
 
 Both write under a new folder below the session's ``spark.checkpoint.dir`` (or a folder the
-caller names) and return what was written, read back from storage.
+caller names) and return what was written, read back from storage. A destination holds one
+publication: running a job again into the same destination adds nothing.
 """
 
 from __future__ import annotations

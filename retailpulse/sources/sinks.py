@@ -1,10 +1,13 @@
-"""Sinks: keyed tables with idempotent per-batch writes, topic destinations and a text archive.
+"""Sinks: keyed tables, topic destinations and a text archive, all written once per batch.
 
-Keyed tables are plain parquet folders partitioned by a day column and ``batch_id``. A write
-replaces only the (day, batch_id) partitions of its own batch, so a retried or replayed batch
-rewrites the same files instead of adding rows. Readers resolve the winning row per key
-(``resolve_latest``), which also makes the result independent of how input was cut into
-batches. ``compact`` folds the batches of a table into one resolved generation.
+Every output is a folder partitioned by ``batch_id`` (below a day or topic column where the
+layout asks for one). A batch is written at most once: when files of its ``batch_id`` already
+exist -- a retried micro-batch or a restart that replays it -- the write is skipped. Nothing is
+ever deleted or overwritten, so a sink never removes files it did not just write.
+
+Readers resolve the winning row per key (``resolve_latest``), which also makes results
+independent of how input was cut into batches; ``compact`` folds a table's batches into one
+new generation.
 """
 
 from __future__ import annotations
@@ -18,23 +21,34 @@ from pyspark.sql import types as T
 BATCH_COL = "batch_id"
 
 
-def _overwrite_partitions(df: DataFrame, path: str, partition_cols: Sequence[str], fmt: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_cols).format(fmt).save(path))
+def _batch_written(spark: SparkSession, path: str, batch_id: int, nested: bool) -> bool:
+    """True when files of ``batch_id`` exist under ``path`` (any partition)."""
+    jvm = spark.sparkContext._jvm
+    pattern = f"{path.rstrip('/')}/{'*/' if nested else ''}{BATCH_COL}={int(batch_id)}"
+    glob = jvm.org.apache.hadoop.fs.Path(pattern)
+    fs = glob.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.globStatus(glob)
+    return found is not None and len(found) > 0
+
+
+def _append_once(df: DataFrame, path: str, batch_id: int, outer: str | None, fmt: str) -> None:
+    if _batch_written(df.sparkSession, path, batch_id, outer is not None):
+        return
+    parts = ([outer] if outer else []) + [BATCH_COL]
+    (df.withColumn(BATCH_COL, F.lit(int(batch_id)).cast("long"))
+     .write.mode("append").partitionBy(*parts).format(fmt).save(path))
 
 
 def write_keyed_batch(df: DataFrame, path: str, batch_id: int, day_col: str | None = None) -> None:
-    """Adds one micro-batch of keyed rows to the table at ``path`` (idempotent per batch id)."""
-    parts = ([day_col] if day_col else []) + [BATCH_COL]
-    _overwrite_partitions(df.withColumn(BATCH_COL, F.lit(int(batch_id)).cast("long")), path, parts, "parquet")
+    """Adds one micro-batch of keyed rows to the table at ``path`` (at most once per batch id)."""
+    _append_once(df, path, batch_id, day_col, "parquet")
 
 
 def read_keyed(spark: SparkSession, path: str, schema: T.StructType, day_col: str | None = None) -> DataFrame:
     """All stored rows of a keyed table, with their ``batch_id``."""
-    fields = list(schema.fields)
     if day_col and day_col not in schema.fieldNames():
         raise ValueError(f"{day_col} must be in the schema")
-    full = T.StructType(fields + [T.StructField(BATCH_COL, T.LongType())])
+    full = T.StructType(list(schema.fields) + [T.StructField(BATCH_COL, T.LongType())])
     return spark.read.schema(full).parquet(path)
 
 
@@ -52,36 +66,33 @@ def resolve_latest(rows: DataFrame, keys: Sequence[str], order: Sequence[Column
         .select(*columns)
 
 
+def latest_snapshot(rows: DataFrame, part_col: str) -> DataFrame:
+    """Rows of a per-batch snapshot table: for each ``part_col`` value, those of its latest batch."""
+    latest = rows.groupBy(part_col).agg(F.max(BATCH_COL).alias("_latest"))
+    return rows.join(latest, part_col).filter(F.col(BATCH_COL) == F.col("_latest")).drop("_latest")
+
+
 def compact(spark: SparkSession, path: str, target: str, schema: T.StructType, keys: Sequence[str],
             order: Sequence[str], day_col: str | None = None, smallest: bool = False) -> None:
-    """Writes the resolved table of ``path`` to ``target`` as a single batch generation."""
+    """Writes the resolved table of ``path`` to a new folder ``target`` as one generation."""
     rows = read_keyed(spark, path, schema, day_col)
     resolved = resolve_latest(rows, keys, order, schema.fieldNames(), smallest)
     write_keyed_batch(resolved, target, 0, day_col)
 
 
-def write_text_batch(df: DataFrame, path: str, batch_id: int, partition_col: str) -> None:
-    """One text line per row (column ``value``) under ``path/<partition_col>=../batch_id=..``."""
-    out = df.select(partition_col, "value").withColumn(BATCH_COL, F.lit(int(batch_id)).cast("long"))
-    _overwrite_partitions(out, path, [partition_col, BATCH_COL], "text")
-
-
-def write_topics(messages: DataFrame, path: str, batch_id: int | None = None,
+def write_topics(messages: DataFrame, path: str, batch_id: int = 0,
                  kafka_options: dict[str, str] | None = None) -> None:
     """Publishes ``topic, value`` rows without a key, one destination per topic.
 
     With ``kafka_options`` (at least ``kafka.bootstrap.servers``) the rows go to Kafka topics;
-    otherwise each topic is a folder of JSON-lines text under ``path``. A batch write replaces
-    its own files, so writing the same input again adds nothing.
+    otherwise each topic is a folder of JSON-lines text under ``path``. Writing the same batch
+    again adds nothing.
     """
     msgs = messages.select("topic", "value")
     if kafka_options:
         msgs.write.format("kafka").options(**kafka_options).save()
         return
-    if batch_id is None:
-        _overwrite_partitions(msgs, path, ["topic"], "text")
-    else:
-        write_text_batch(msgs, path, batch_id, "topic")
+    _append_once(msgs, path, batch_id, "topic", "text")
 
 
 def read_topics(spark: SparkSession, path: str) -> DataFrame:
@@ -89,12 +100,9 @@ def read_topics(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).select("topic", "value")
 
 
-def write_archive(lines: DataFrame, path: str, batch_id: int | None = None) -> None:
-    """JSON lines (``dt, value``) archived in one folder per day."""
-    if batch_id is None:
-        _overwrite_partitions(lines.select("dt", "value"), path, ["dt"], "text")
-    else:
-        write_text_batch(lines, path, batch_id, "dt")
+def write_archive(lines: DataFrame, path: str, batch_id: int = 0) -> None:
+    """JSON lines (``dt, value``) archived in one folder per day; once per batch id."""
+    _append_once(lines.select("dt", "value"), path, batch_id, "dt", "text")
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:

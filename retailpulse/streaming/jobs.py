@@ -158,7 +158,8 @@ def start_dau_stream(posts: DataFrame, folders: Folders, once: bool = False,
     """Keeps each device's first launch per UTC day in streaming state (watermarked on the day,
     so a day's state lives the whole day plus the lateness) and upserts every change into a
     day-partitioned table keyed by (mid, log_date). With ``refresh_hourly`` the hourly DAU of
-    the days a batch touched is recomputed from that table. Unusable posts go to ``rejects``."""
+    the days a batch touched is recomputed from that table and stored as that batch's snapshot
+    of those days. Unusable posts go to ``rejects``."""
     p = posts.select("post_id", "received_at", "body")
     launches = act.with_device(ingest.parse_startup_logs(p, distinct=False))
     day_ts = F.timestamp_micros(F.floor(F.unix_micros("ts") / F.lit(MICROS_PER_DAY)).cast("long")
@@ -206,13 +207,12 @@ def _refresh_hourly_dau(spark: SparkSession, folders: Folders, batch: DataFrame,
         return
     table = read_dau(spark, folders).filter(F.col("log_date").isin(*days))
     hourly = act.dau_by_day_hour(table).select("log_hour", "dau", "log_date")
-    (hourly.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("log_date").parquet(folders.at("dau_hourly")))
+    sinks.write_keyed_batch(hourly, folders.at("dau_hourly"), batch_id, "log_date")
 
 
 def read_dau_hourly(spark: SparkSession, folders: Folders) -> DataFrame:
-    return spark.read.schema(HOURLY_DAU_SCHEMA).parquet(folders.at("dau_hourly")) \
-        .select("log_date", "log_hour", "dau")
+    rows = sinks.read_keyed(spark, folders.at("dau_hourly"), HOURLY_DAU_SCHEMA, "log_date")
+    return sinks.latest_snapshot(rows, "log_date").select("log_date", "log_hour", "dau")
 
 
 # ---------------------------------------------------------------- orders
@@ -260,8 +260,7 @@ def start_order_stream(entries: DataFrame, folders: Folders, once: bool = False,
                     table = read_orders(batch.sparkSession, folders).filter(F.col("create_date").isin(*days))
                     hourly = orders.order_amount_by_day_hour(table) \
                         .select("create_hour", "orders", "total_amount", "create_date")
-                    (hourly.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                     .partitionBy("create_date").parquet(folders.at("orders_hourly")))
+                    sinks.write_keyed_batch(hourly, folders.at("orders_hourly"), batch_id, "create_date")
         finally:
             batch.unpersist()
 
@@ -280,8 +279,8 @@ def read_order_rejects(spark: SparkSession, folders: Folders) -> DataFrame:
 
 
 def read_orders_hourly(spark: SparkSession, folders: Folders) -> DataFrame:
-    return spark.read.schema(HOURLY_ORDER_SCHEMA).parquet(folders.at("orders_hourly")) \
-        .select("create_date", "create_hour", "orders", "total_amount")
+    rows = sinks.read_keyed(spark, folders.at("orders_hourly"), HOURLY_ORDER_SCHEMA, "create_date")
+    return sinks.latest_snapshot(rows, "create_date").select("create_date", "create_hour", "orders", "total_amount")
 
 
 # ---------------------------------------------------------------- coupon alerts
