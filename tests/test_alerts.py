@@ -120,3 +120,31 @@ def test_rings_converge_fast_on_a_long_chain(spark):
     labels = rings.ring_labels(spark, df, max_rounds=10)
     assert {r.label for r in labels.collect()} == {"a000"}
     assert labels.count() == 64
+
+
+def test_windows_of_a_hot_device_match_brute_force(spark):
+    import datetime as dt
+    import random
+    # Made-up events: one device sends a third of them, many per three-second slide.
+    rnd = random.Random(7)
+    base = dt.datetime(2025, 11, 3, 8, 0, 0)
+    rows = []
+    for i in range(600):
+        mid = "hot" if i % 3 == 0 else f"d{i % 17}"
+        spread_s = 40 if mid == "hot" else 3600
+        t = base + dt.timedelta(milliseconds=rnd.randrange(spread_s * 1000))
+        kind = rnd.choice(["coupon", "coupon", "addCart", "clickItem"]) if mid != "hot" else "coupon"
+        rows.append((i, mid, f"u{rnd.randrange(9)}", kind, str(rnd.randrange(5)), t.isoformat(sep=" ")))
+    ev = _events(spark, rows)
+    got = {(r.mid, r.window_start): r.n_events for r in alert_ops.sliding_event_window(ev).collect()}
+    want = {}
+    for _, mid, _, _, _, t in rows:
+        ms = int((dt.datetime.fromisoformat(t) - dt.datetime(1970, 1, 1)).total_seconds() * 1000)
+        pane = ms // 3000
+        for w in range(pane - 99, pane + 1):
+            key = (mid, dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=w * 3000))
+            want[key] = want.get(key, 0) + 1
+    assert got == want
+    hot_alerts = alert_ops.coupon_abuse_alerts(ev).filter("mid = 'hot'").count()
+    full = alert_ops.abuse_filter(alert_ops.device_activity_profile(ev)).filter("mid = 'hot'").count()
+    assert hot_alerts == full > 0
