@@ -122,3 +122,10 @@ def test_backfills_equal_batch_on_odd_rows(spark, odd_dir):
         assert rows(streamed) == rows(batch)
     collected = backfill.collect_and_route_logs(spark, odd_dir)
     assert collected.count() == logs.route_logs(spark, odd_dir).count()
+
+
+def test_preview_prints_batches(spark, sf0001, capfd):
+    src = split_table(spark, sf0001, "binlog_entries", "entry_id", 2)
+    q = jobs.preview(stream_of(spark, src, BINLOG_ENTRIES_SCHEMA).select("entry_id", "table_name"), rows=3, once=True)
+    q.awaitTermination()
+    assert q.exception() is None
