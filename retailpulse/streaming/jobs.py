@@ -296,15 +296,21 @@ ALERT_SCHEMA = T.StructType([
 def start_coupon_alert_stream(posts: DataFrame, folders: Folders, once: bool = False,
                               lateness: str = LATENESS) -> list[StreamingQuery]:
     """Profiles every device in five-minute windows sliding by three seconds on event time.
-    Windows are emitted only once the watermark passes their end, so a late clickItem still
-    cancels them. Alerting windows become documents keyed 'mid:minute'; a rewrite of a key
-    keeps the window that ends last."""
+    Events are first folded per device and three-second slide (a tumbling window), and the
+    slides then into the sliding windows, so a burst of a hot device adds at most one state
+    row per slide to each window. Windows are emitted only once the watermark passes their
+    end, so a late clickItem still cancels them. Alerting windows become documents keyed
+    'mid:minute'; a rewrite of a key keeps the window that ends last."""
     p = _dedupe_posts(posts.select("post_id", "received_at", "body"), lateness)
     events = alerts.device_events(ingest.parse_event_logs(p, distinct=False))
     # ts is received_at, which carries the watermark set before the de-duplication.
-    profile = (events
-               .groupBy("mid", F.window("ts", alerts.WINDOW, alerts.SLIDE).alias("w"))
-               .agg(*alerts.profile_aggregates())
+    slides = (events
+              .groupBy("mid", F.window("ts", alerts.SLIDE).alias("pw"))
+              .agg(*alerts.pane_aggregates())
+              .select("mid", F.window_time("pw").alias("slide_time"), "_n", "_uids", "_items", "_acts", "_click"))
+    profile = (slides
+               .groupBy("mid", F.window("slide_time", alerts.WINDOW, alerts.SLIDE).alias("w"))
+               .agg(*alerts.merged_profile_aggregates())
                .select("mid", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                        "uids", "item_ids", "events", "browsed"))
 
