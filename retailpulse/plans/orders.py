@@ -12,24 +12,33 @@ from retailpulse.plans.cdc import ORDERS_AND_LINES_CTE, ORDER_MSGS_CTE
 from retailpulse.plans.common import as_date, days_after
 from retailpulse.plans.sql_fragments import LAUNCHES_CTE
 from retailpulse.sources.tables import base_province, binlog_entries, sku_info
+from retailpulse.streaming.jobs import read_order_table
 
 
-def _orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def _orders(spark: SparkSession, data_dir: str, order_table: str | None = None,
+            days: list | None = None) -> DataFrame:
+    """The order table: derived from the change log in ``data_dir``, or, when ``order_table``
+    names the folder the continuous order job maintains, read from there (only the creation
+    days in ``days``, so a serving query lists and reads one or two partitions)."""
+    if order_table is not None:
+        return read_order_table(spark, order_table, days)
     return cdc.order_table(binlog_entries(spark, data_dir))
 
 
-def order_amount_total(spark: SparkSession, data_dir: str, date=None) -> DataFrame:
+def order_amount_total(spark: SparkSession, data_dir: str, date=None, order_table: str | None = None) -> DataFrame:
     """Sum of the amounts of orders created on ``date``."""
-    return ords.order_amount_total(_orders(spark, data_dir), as_date(date))
+    d = as_date(date)
+    return ords.order_amount_total(_orders(spark, data_dir, order_table, [d]), d)
 
 
-def order_amount_by_hour(spark: SparkSession, data_dir: str, date=None) -> DataFrame:
+def order_amount_by_hour(spark: SparkSession, data_dir: str, date=None, order_table: str | None = None) -> DataFrame:
     """A day's order amounts by hour of creation."""
-    return ords.order_amount_by_hour(_orders(spark, data_dir), as_date(date))
+    d = as_date(date)
+    return ords.order_amount_by_hour(_orders(spark, data_dir, order_table, [d]), d)
 
 
 def hourly_today_vs_yesterday(spark: SparkSession, data_dir: str, metric: str = "dau",
-                              date=None) -> DataFrame:
+                              date=None, order_table: str | None = None) -> DataFrame:
     """Hourly values of ``metric`` ('dau' or 'order_amount') for a day and the day before."""
     ords.check_metric(metric)
     d = as_date(date)
@@ -37,23 +46,25 @@ def hourly_today_vs_yesterday(spark: SparkSession, data_dir: str, metric: str =
         first = act.first_launch_per_day(
             activity_plans._launches(spark, data_dir, days_after(d, -1), days_after(d, 1)))
         return ords.hourly_today_vs_yesterday(metric, first, None, d)
-    return ords.hourly_today_vs_yesterday(metric, None, _orders(spark, data_dir), d)
+    orders = _orders(spark, data_dir, order_table, [days_after(d, -1), d])
+    return ords.hourly_today_vs_yesterday(metric, None, orders, d)
 
 
-def hourly_dense_series(spark: SparkSession, data_dir: str, metric: str = "dau", date=None) -> DataFrame:
+def hourly_dense_series(spark: SparkSession, data_dir: str, metric: str = "dau", date=None,
+                        order_table: str | None = None) -> DataFrame:
     """The hourly today/yesterday series on all 24 hours, zeros where empty."""
-    return ords.hourly_dense_series(spark, hourly_today_vs_yesterday(spark, data_dir, metric, date))
+    return ords.hourly_dense_series(spark, hourly_today_vs_yesterday(spark, data_dir, metric, date, order_table))
 
 
 def hourly_today_vs_yesterday_amount(spark: SparkSession, data_dir: str, date=None) -> DataFrame:
     return hourly_today_vs_yesterday(spark, data_dir, "order_amount", date)
 
 
-def kpi_summary(spark: SparkSession, data_dir: str, date=None) -> DataFrame:
+def kpi_summary(spark: SparkSession, data_dir: str, date=None, order_table: str | None = None) -> DataFrame:
     """Active devices, new devices and order amount of a day, as three rows."""
     d = as_date(date)
     devices = act.dau_and_new_devices(activity_plans._launches(spark, data_dir, None, days_after(d, 1)), d)
-    return ords.kpi_summary(devices, devices, order_amount_total(spark, data_dir, d))
+    return ords.kpi_summary(devices, devices, order_amount_total(spark, data_dir, d, order_table))
 
 
 def order_amount_by_day_hour(spark: SparkSession, data_dir: str) -> DataFrame:

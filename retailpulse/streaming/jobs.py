@@ -267,12 +267,21 @@ def start_order_stream(entries: DataFrame, folders: Folders, once: bool = False,
     return [_start(typed, "order_stream", folders, handle, once)]
 
 
-def read_orders(spark: SparkSession, folders: Folders) -> DataFrame:
-    rows = sinks.read_keyed(spark, folders.at("orders"), ORDER_SCHEMA, "create_date")
+def read_order_table(spark: SparkSession, path: str, days: list | None = None) -> DataFrame:
+    """The resolved order table stored at ``path``; with ``days`` only those creation-day
+    partitions are listed and read. An order id never changes its creation day, so resolving
+    within the chosen partitions gives the same rows as resolving the whole table."""
+    rows = sinks.read_keyed(spark, path, ORDER_SCHEMA, "create_date")
+    if days is not None:
+        rows = rows.filter(F.col("create_date").isin(*days))
     return sinks.resolve_latest(rows, ["id"], ["arrived_at", "entry_id", "row_index"],
                                 ORDER_SCHEMA.fieldNames()).select(*cdc.STORED_ORDER_COLUMNS)
 
 
+def read_orders(spark: SparkSession, folders: Folders) -> DataFrame:
+    return read_order_table(spark, folders.at("orders"))
+
+
 def read_order_rejects(spark: SparkSession, folders: Folders) -> DataFrame:
     rows = sinks.read_keyed(spark, folders.at("rejects"), ORDER_REJECT_SCHEMA)
     return sinks.resolve_latest(rows, ["entry_id", "row_index"], ["id"], ORDER_REJECT_SCHEMA.fieldNames())

@@ -129,3 +129,20 @@ def test_preview_prints_batches(spark, sf0001, capfd):
     q = jobs.preview(stream_of(spark, src, BINLOG_ENTRIES_SCHEMA).select("entry_id", "table_name"), rows=3, once=True)
     q.awaitTermination()
     assert q.exception() is None
+
+
+def test_serving_queries_read_the_maintained_order_table(spark, sf001):
+    f = folders()
+    entries = stream_of(spark, split_table(spark, sf001, "binlog_entries", "entry_id", 2), BINLOG_ENTRIES_SCHEMA)
+    jobs.await_all(jobs.start_order_stream(entries, f, once=True, refresh_hourly=False))
+    table = f.at("orders")
+    for date in ("2025-11-05", "2025-11-09"):
+        assert rows(orders.order_amount_total(spark, sf001, date, order_table=table)) == \
+            rows(orders.order_amount_total(spark, sf001, date))
+        assert rows(orders.order_amount_by_hour(spark, sf001, date, order_table=table)) == \
+            rows(orders.order_amount_by_hour(spark, sf001, date))
+    assert rows(orders.hourly_dense_series(spark, sf001, "order_amount", "2025-11-05", order_table=table)) == \
+        rows(orders.hourly_dense_series(spark, sf001, "order_amount", "2025-11-05"))
+    plan = orders.order_amount_total(spark, sf001, "2025-11-05", order_table=table)._jdf.queryExecution() \
+        .executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(create_date" in plan or "create_date IN" in plan or "create_date#" in plan
