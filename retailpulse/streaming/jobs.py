@@ -28,6 +28,8 @@ from retailpulse.operators import alerts, cdc, ingest, orders, sales
 from retailpulse.sources import sinks
 
 LATENESS = "12 hours"          # how late a log may arrive and still count
+STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 DAY_STATE_DELAY = "36 hours"   # a day's first-launch state lives a day plus the lateness
 TRIGGER = "3 seconds"
 
@@ -47,13 +49,27 @@ class Folders:
 
 
 def _start(df: DataFrame, name: str, folders: Folders, handler, once: bool,
-           mode: str = "append") -> StreamingQuery:
+           mode: str = "append", large_state: bool = False) -> StreamingQuery:
     w = (df.writeStream.queryName(f"{name}-{abs(hash(folders.checkpoint)) % 10**8}")
          .outputMode(mode).option("checkpointLocation", folders.cp(name)).foreachBatch(handler))
     w = w.trigger(availableNow=True) if once else w.trigger(processingTime=TRIGGER)
+    if large_state:
+        use_rocksdb_state(df.sparkSession)
     return w.start()
 
 
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keeps streaming state in RocksDB (off the JVM heap, spilled to local disk and
+    checkpointed with the query) unless the session already names a provider of its own.
+
+    A query records its provider in its checkpoint on the first start and keeps it on
+    restarts; the setting stays on the session for the queries started after it.
+    """
+    current = spark.conf.get(STATE_PROVIDER_CONF, None)
+    if current is None or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(STATE_PROVIDER_CONF, ROCKSDB_PROVIDER)
+
+
 def _dedupe_posts(posts: DataFrame, lateness: str) -> DataFrame:
     return posts.withWatermark("received_at", lateness).dropDuplicatesWithinWatermark(["post_id"])
 
@@ -327,7 +343,7 @@ def start_coupon_alert_stream(posts: DataFrame, folders: Folders, once: bool = F
         docs = alerts.alert_documents(alerts.abuse_filter(batch))
         sinks.write_keyed_batch(docs, folders.at("alerts"), batch_id)
 
-    return [_start(profile, "coupon_alert_stream", folders, handle, once)]
+    return [_start(profile, "coupon_alert_stream", folders, handle, once, large_state=True)]
 
 
 def read_alerts(spark: SparkSession, folders: Folders) -> DataFrame:
