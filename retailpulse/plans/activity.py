@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from retailpulse.operators import activity as act
 from retailpulse.operators import ingest
 from retailpulse.plans.common import as_date, day_start, days_after
-from retailpulse.plans.sql_fragments import EVENTS_CTE, LAUNCHES_CTE, POSTS_CTE, body_field
+from retailpulse.plans.sql_fragments import LAUNCHES_CTE, POSTS_CTE, body_field
 from retailpulse.sources.tables import log_posts
 
 
@@ -156,8 +156,6 @@ act AS (SELECT {body_field('mid')} AS mid, log_date, log_hour FROM parsed
 SELECT log_date, log_hour, count(DISTINCT mid) AS devices FROM act
 WHERE mid IS NOT NULL AND mid <> '' GROUP BY log_date, log_hour"""
 
-EVENTS_SQL = EVENTS_CTE  # re-exported for the event-based jobs
-
 # The daily activity table kept by the continuous DAU job.
 DAU_TABLE_SQL = "WITH " + LAUNCHES_CTE + """
 SELECT mid, log_date, uid, area, os, channel, version, ts, log_hour FROM first_launch"""
