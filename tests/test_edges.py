@@ -266,3 +266,36 @@ def test_compaction_keeps_the_resolved_rows(spark):
     sinks.compact(spark, path, target, st, ["k"], ["at"], "d")
     got = sorted((r.k, r.v) for r in sinks.read_keyed(spark, target, st, "d").collect())
     assert got == [("a", 3), ("only0", 0), ("only1", 1), ("only2", 2)]
+
+
+def test_relay_publishes_only_inserted_order_rows(spark):
+    rows = [
+        entry(1, "order_info", "INSERT", "2025-11-05 10:00:00", {"id": "1", "note": None}, {"id": "2"}),
+        entry(2, "order_info", "UPDATE", "2025-11-05 10:00:01", {"id": "1"}),
+        entry(3, "order_info", "DELETE", "2025-11-05 10:00:02", {"id": "2"}),
+        entry(4, "payment_info", "INSERT", "2025-11-05 10:00:03", {"id": "7"}),
+        entry(5, "order_detail", "INSERT", "2025-11-05 10:00:04"),
+        (6, "TRANSACTIONEND", "shop", "", None, ts("2025-11-05 10:00:05"), []),
+    ]
+    e = entries(spark, rows)
+    msgs = sorted((r.entry_id, r.row_index, r.topic, r.value) for r in cdc.binlog_to_order_messages(e).collect())
+    assert [(m[0], m[1], m[2]) for m in msgs] == [(1, 0, "order"), (1, 1, "order")]
+    assert json.loads(msgs[0][3]) == {"id": "1", "note": None}
+    routed = [(r.entry_id, r.topic, r.n_rows) for r in cdc.cdc_route_inserts(e).collect()]
+    assert routed == [(1, "order", 2)]
+
+
+def test_new_devices_and_empty_days(spark):
+    launches = spark.createDataFrame(
+        [(1, "m", ts("2025-11-04 10:00:00"), dt.date(2025, 11, 4)), (2, "m", ts("2025-11-05 10:00:00"), dt.date(2025, 11, 5)),
+         (3, "n", ts("2025-11-05 11:00:00"), dt.date(2025, 11, 5))],
+        "post_id long, mid string, ts timestamp, log_date date")
+    assert act.new_devices(launches, dt.date(2025, 11, 4)).first().new_mid == 1
+    assert act.new_devices(launches, dt.date(2025, 11, 5)).first().new_mid == 1
+    assert act.new_devices(launches, dt.date(2025, 11, 6)).first().new_mid == 0
+    first = spark.createDataFrame([], "mid string, log_date date, log_hour string")
+    assert act.dau_total(first, dt.date(2025, 11, 5)).first().dau == 0
+    assert act.dau_by_hour(first, dt.date(2025, 11, 5)).count() == 0
+    side = orders.hourly_today_vs_yesterday("dau", first, None, dt.date(2025, 11, 5))
+    dense = orders.hourly_dense_series(spark, side).collect()
+    assert len(dense) == 24 and all(r.today == 0 and r.yesterday == 0 for r in dense)
