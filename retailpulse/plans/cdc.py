@@ -71,7 +71,7 @@ def jdbc_dimension_scan(spark: SparkSession, data_dir: str, date=None) -> DataFr
         .select("id", "login_name", "user_level", "birthday", "gender")
 
 
-def _image(name: str, col: str = "image") -> str:
+def image_sql(name: str, col: str = "image") -> str:
     return f"list_filter({col}, lambda x: x.name = '{name}')[1].value"
 
 
@@ -96,14 +96,14 @@ images AS (
 
 ORDER_MSGS_CTE = ENTRIES_CTE + f""",
 order_msgs AS (
-  SELECT entry_id, row_index, {_image('id')} AS id, {_image('user_id')} AS user_id,
-         {_image('province_id')} AS province_id, {_image('order_status')} AS order_status,
-         {_image('payment_way')} AS payment_way, {_image('consignee')} AS consignee,
-         {_image('consignee_tel')} AS consignee_tel,
-         {_dec2(_image('total_amount'))} AS total_amount,
-         {_utc_time(_image('create_time'))} AS create_time,
+  SELECT entry_id, row_index, {image_sql('id')} AS id, {image_sql('user_id')} AS user_id,
+         {image_sql('province_id')} AS province_id, {image_sql('order_status')} AS order_status,
+         {image_sql('payment_way')} AS payment_way, {image_sql('consignee')} AS consignee,
+         {image_sql('consignee_tel')} AS consignee_tel,
+         {_dec2(image_sql('total_amount'))} AS total_amount,
+         {_utc_time(image_sql('create_time'))} AS create_time,
          executed_at AS arrived_at,
-         {_image('total_amount')} AS raw_amount, {_image('create_time')} AS raw_create_time
+         {image_sql('total_amount')} AS raw_amount, {image_sql('create_time')} AS raw_create_time
   FROM images WHERE table_name = 'order_info' AND event_type = 'INSERT'
 ),
 orders AS (
@@ -132,11 +132,11 @@ order_table AS (
 
 LINES_CTE = f""",
 line_msgs AS (
-  SELECT entry_id, row_index, {_image('id')} AS id, {_image('order_id')} AS order_id,
-         {_image('sku_id')} AS sku_id, {_image('sku_name')} AS sku_name,
-         {_dec2(_image('order_price'))} AS order_price,
-         CASE WHEN regexp_full_match(trim({_image('sku_num')}), '[+-]?[0-9]+')
-              THEN TRY_CAST(trim({_image('sku_num')}) AS INTEGER) END AS sku_num,
+  SELECT entry_id, row_index, {image_sql('id')} AS id, {image_sql('order_id')} AS order_id,
+         {image_sql('sku_id')} AS sku_id, {image_sql('sku_name')} AS sku_name,
+         {_dec2(image_sql('order_price'))} AS order_price,
+         CASE WHEN regexp_full_match(trim({image_sql('sku_num')}), '[+-]?[0-9]+')
+              THEN TRY_CAST(trim({image_sql('sku_num')}) AS INTEGER) END AS sku_num,
          executed_at AS arrived_at
   FROM images WHERE table_name = 'order_detail' AND event_type = 'INSERT'
 ),
@@ -179,9 +179,9 @@ SELECT entry_id, row_index, id, reason, raw_amount, raw_create_time FROM checked
 
 ORDER_STATE_UPSERT_SQL = "WITH " + ENTRIES_CTE + f""",
 changes AS (
-  SELECT {_image('id')} AS id, event_type, executed_at, entry_id, row_index,
-         {_image('order_status')} AS order_status, {_image('user_id')} AS user_id,
-         {_image('operate_time')} AS operate_time, {_dec2(_image('total_amount'))} AS total_amount
+  SELECT {image_sql('id')} AS id, event_type, executed_at, entry_id, row_index,
+         {image_sql('order_status')} AS order_status, {image_sql('user_id')} AS user_id,
+         {image_sql('operate_time')} AS operate_time, {_dec2(image_sql('total_amount'))} AS total_amount
   FROM images WHERE table_name = 'order_info' AND event_type IN ('INSERT', 'UPDATE', 'DELETE')
   QUALIFY row_number() OVER (PARTITION BY id ORDER BY executed_at DESC, entry_id DESC, row_index DESC) = 1
 )
@@ -190,11 +190,11 @@ FROM changes WHERE event_type <> 'DELETE'"""
 
 USER_DIMENSION_REFRESH_SQL = "WITH " + ENTRIES_CTE + f""",
 changes AS (
-  SELECT TRY_CAST({_image('id')} AS BIGINT) AS id, {_image('id')} AS id_text, event_type,
+  SELECT TRY_CAST({image_sql('id')} AS BIGINT) AS id, {image_sql('id')} AS id_text, event_type,
          executed_at, entry_id, row_index,
-         {_image('user_level')} AS user_level, {_image('gender')} AS gender,
-         CASE WHEN regexp_full_match({_image('birthday')}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
-              THEN TRY_CAST({_image('birthday')} AS DATE) END AS birthday
+         {image_sql('user_level')} AS user_level, {image_sql('gender')} AS gender,
+         CASE WHEN regexp_full_match({image_sql('birthday')}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+              THEN TRY_CAST({image_sql('birthday')} AS DATE) END AS birthday
   FROM images WHERE table_name = 'user_info' AND event_type IN ('INSERT', 'UPDATE', 'DELETE')
 ),
 all_rows AS (

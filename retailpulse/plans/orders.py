@@ -8,7 +8,7 @@ from retailpulse.operators import activity as act
 from retailpulse.operators import cdc
 from retailpulse.operators import orders as ords
 from retailpulse.plans import activity as activity_plans
-from retailpulse.plans.cdc import ORDERS_AND_LINES_CTE, ORDER_MSGS_CTE
+from retailpulse.plans.cdc import ORDERS_AND_LINES_CTE, ORDER_MSGS_CTE, image_sql
 from retailpulse.plans.common import as_date, days_after
 from retailpulse.plans.sql_fragments import LAUNCHES_CTE
 from retailpulse.sources.tables import base_province, binlog_entries, sku_info
@@ -82,6 +82,12 @@ def user_daily_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return ords.user_daily_orders(_orders(spark, data_dir))
 
 
+def order_status_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored orders per creation day by their current status (created, paid, cancelled, shipped)."""
+    entries = binlog_entries(spark, data_dir)
+    return ords.order_status_funnel(cdc.order_state_upsert(entries), cdc.order_table(entries))
+
+
 def product_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quantity, order count and amount per product and day, with its category."""
     entries = binlog_entries(spark, data_dir)
@@ -160,3 +166,13 @@ ORDER_TABLE_SQL = "WITH " + ORDER_MSGS_CTE + """
 SELECT id, user_id, province_id, order_status, consignee, consignee_tel, total_amount,
        create_time, create_date, create_hour
 FROM order_table"""
+
+ORDER_STATUS_FUNNEL_SQL = "WITH " + ORDER_MSGS_CTE + f""",
+changes AS (
+  SELECT {image_sql('id')} AS id, event_type, {image_sql('order_status')} AS order_status
+  FROM images WHERE table_name = 'order_info' AND event_type IN ('INSERT', 'UPDATE', 'DELETE')
+  QUALIFY row_number() OVER (PARTITION BY {image_sql('id')} ORDER BY executed_at DESC, entry_id DESC, row_index DESC) = 1
+)
+SELECT o.create_date, c.order_status, count(*) AS orders
+FROM order_table o JOIN changes c ON c.id = o.id AND c.event_type <> 'DELETE'
+GROUP BY o.create_date, c.order_status"""

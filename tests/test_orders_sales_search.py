@@ -15,6 +15,7 @@ CASES = [
     ("sales_by_province", orders.sales_by_province, orders.SALES_BY_PROVINCE_SQL),
     ("user_daily_orders", orders.user_daily_orders, orders.USER_DAILY_ORDERS_SQL),
     ("product_daily_sales", orders.product_daily_sales, orders.PRODUCT_DAILY_SALES_SQL),
+    ("order_status_funnel", orders.order_status_funnel, orders.ORDER_STATUS_FUNNEL_SQL),
     ("order_detail_window_join", sales.order_detail_window_join, sales.ORDER_DETAIL_WINDOW_JOIN_SQL),
     ("dedupe_joined_pairs", sales.dedupe_joined_pairs, sales.DEDUPE_JOINED_PAIRS_SQL),
     ("order_detail_match_status", sales.order_detail_match_status, sales.ORDER_DETAIL_MATCH_STATUS_SQL),
