@@ -299,3 +299,19 @@ def test_new_devices_and_empty_days(spark):
     side = orders.hourly_today_vs_yesterday("dau", first, None, dt.date(2025, 11, 5))
     dense = orders.hourly_dense_series(spark, side).collect()
     assert len(dense) == 24 and all(r.today == 0 and r.yesterday == 0 for r in dense)
+
+
+def test_repeated_order_id_keeps_the_newest_passing_message(spark):
+    rows = [
+        entry(1, "order_info", "INSERT", "2025-11-05 10:00:00",
+              {"id": "9", "total_amount": "5.00", "create_time": "2025-11-05 09:00:00", "consignee": "王五"}),
+        entry(2, "order_info", "INSERT", "2025-11-05 10:01:00",
+              {"id": "9", "total_amount": "N/A", "create_time": "2025-11-05 09:00:00", "consignee": "王五"}),
+    ]
+    e = entries(spark, rows)
+    # The newest message fails the amount check: it is quarantined, and the table keeps the older one.
+    assert [(r.entry_id, r.reason) for r in cdc.order_parse_rejects(e).collect()] == [(2, "amount")]
+    kept = cdc.order_table(e).collect()
+    assert [(r.id, float(r.total_amount), r.consignee) for r in kept] == [("9", 5.0, "王**")]
+    # parse_orders types every message and keeps the newest, whatever its checks.
+    assert cdc.parse_orders(e).first().total_amount is None
