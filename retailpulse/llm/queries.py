@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailpulse.llm import exact_dedup, mixing, quality_rules, tables
+from retailpulse.llm import bpe, exact_dedup, language_id, mixing, quality_rules, tables, token_store
+from retailpulse.sources.storage import job_folder
 
 #: Source weights of the default mix, in turn over the sources in code point order.
 MIX_WEIGHTS = [3.0, 1.0, 2.0]
@@ -29,3 +30,27 @@ def quality_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         (~quality_rules.passes("base")).alias("base_failed"), quality_rules.passes("v1").alias("kept"),
         "failed", "n_capitals", "n_lines")
+
+
+def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's token ids and of the bytes that they decode to."""
+    ranks = bpe.default_rank_file()
+    coded = bpe.decode(bpe.encode(tables.documents(spark, data_dir), ranks), ranks)
+    return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place, number and checksum of every document's ids, from token files written in doc_id order."""
+    path = job_folder(spark, "token-files")
+    token_store.write_tokens(tables.documents(spark, data_dir), token_store.default_tokenizer_file(), path)
+    return token_store.checksums(token_store.read_tokens(spark, path))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The predicted language of every document, learned from those that aren't held out."""
+    docs, model = tables.documents(spark, data_dir), language_id.default_model_file()
+    langs, log_probability = language_id.learn(docs, model)
+    return (language_id.identify(docs, langs, log_probability, model)
+            .select("doc_id", language_id.held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score"))
