@@ -103,6 +103,17 @@ class Codec:
         return self.decode(ids[:half]) + self.decode(ids[half:])
 
 
+class Numbering(dict):
+    """Numbers words in the order in which they are first met."""
+
+    def __missing__(self, word: str) -> int:
+        self[word] = number = len(self)
+        return number
+
+    def of(self, words: list[str]) -> list[int]:
+        return list(map(self.__getitem__, words))
+
+
 def int_lists(lists: list[np.ndarray]) -> pa.Array:
     ends = np.cumsum([0, *map(len, lists)])
     values = np.concatenate(lists) if lists else np.zeros(0)

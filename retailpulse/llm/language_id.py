@@ -19,9 +19,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retailpulse.llm import tables
+from retailpulse.llm.bpe import Numbering
 
-#: Longer words are scored in blocks of so many characters.
-BLOCK = re.compile(r"\S{1,32}")
+#: Words are runs of letters; longer ones are scored in blocks of so many characters.
+BLOCK = re.compile(r"[^\W\d_]{1,32}")
 #: Likelihood of a character that starts no piece.
 UNKNOWN = 1e-7
 #: Longest piece that is used, with its word mark.
@@ -41,7 +42,7 @@ def pieces(model_file: str) -> sentencepiece.SentencePieceProcessor:
     return sentencepiece.SentencePieceProcessor(model_file=model_file)
 
 
-def learn(docs: DataFrame, model_file: str, per_language: int = 4000) -> tuple[list[str], np.ndarray]:
+def learn(docs: DataFrame, model_file: str, per_language: int = 1000) -> tuple[list[str], np.ndarray]:
     """The languages of ``docs(doc_id, text, lang)`` and the log probability of each piece in each.
 
     Learns from labelled documents that aren't held out: all of them, or about ``per_language`` of a
@@ -54,7 +55,7 @@ def learn(docs: DataFrame, model_file: str, per_language: int = 4000) -> tuple[l
         for part in parts:
             for text, lang in zip(part.column("text").to_pylist(), part.column("lang").to_pylist()):
                 total = counts.setdefault(lang, np.zeros(model.vocab_size(), np.int64))
-                np.add.at(total, np.array(model.encode(text, num_threads=1), np.int64), 1)
+                total += np.bincount(model.encode(text.lower(), num_threads=1), minlength=len(total))
         for lang, total in counts.items():
             seen = np.nonzero(total)[0]
             yield pa.RecordBatch.from_arrays([pa.array([lang] * len(seen), pa.string()), pa.array(seen), pa.array(total[seen])],
@@ -87,7 +88,10 @@ class Scorer:
         order = np.argsort(hashes)
         self.hashes = hashes[order]
         self.probability = np.exp(log_probability[np.array(usable)[order]])
-        self.known: dict[str, int] = {}
+        marks = np.zeros(1 << 20, bool)
+        marks[self.hashes >> np.uint64(44)] = True
+        self.marks = marks  # which leading bits a piece's hash can have
+        self.known = Numbering()
         self.scores = np.zeros((0, log_probability.shape[1]))
 
     @staticmethod
@@ -116,22 +120,26 @@ class Scorer:
             for end in range(start + 1, min(width, start + LONGEST) + 1):
                 live = int(np.searchsorted(-sizes, -end, side="right"))
                 h = h[:live] * BASE + codes[:live, end - 1]
-                at = np.minimum(np.searchsorted(self.hashes, h), len(self.hashes) - 1)
-                hit = np.nonzero(self.hashes[at] == h)[0]
-                alpha[end, hit] += alpha[start, hit] * self.probability[at[hit]]
+                hit = np.nonzero(self.marks[h >> np.uint64(44)])[0]
+                at = np.minimum(np.searchsorted(self.hashes, h[hit]), len(self.hashes) - 1)
+                same = self.hashes[at] == h[hit]
+                hit, at = hit[same], at[same]
+                alpha[end, hit] += alpha[start, hit] * self.probability[at]
         result[order] = np.log(alpha[sizes, np.arange(len(marked))])
         return result
 
     def score(self, texts: list[str]) -> np.ndarray:
-        split = [BLOCK.findall(text) for text in texts]
         if len(self.known) > MEMORY:
-            self.known, self.scores = {}, self.scores[:0]
-        new = list({word for words in split for word in words if word not in self.known})
+            self.known, self.scores = Numbering(), self.scores[:0]
+        numbered = [self.known.of(BLOCK.findall(text.lower())) for text in texts]
+        new = sorted(list(self.known)[len(self.scores):], key=len)
         if new:
-            new.sort(key=len)
-            self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
-            self.scores = np.concatenate([self.scores, *(self.forward(new[i:i + 20_000]) for i in range(0, len(new), 20_000))])
-        return np.array([self.scores[list(map(self.known.__getitem__, words))].sum(axis=0) for words in split])
+            fresh = np.concatenate([self.forward(new[i:i + 20_000]) for i in range(0, len(new), 20_000)])
+            scores = np.zeros((len(self.known), fresh.shape[1]))
+            scores[:len(self.scores)] = self.scores
+            scores[self.known.of(new)] = fresh
+            self.scores = scores
+        return np.array([self.scores[words].sum(axis=0) for words in numbered])
 
 
 def identify(docs: DataFrame, langs: list[str], log_probability: np.ndarray, model_file: str, key: str = "doc_id") -> DataFrame:

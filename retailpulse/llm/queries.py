@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailpulse.llm import bpe, exact_dedup, language_id, mixing, quality_rules, tables, token_store
+from retailpulse.llm import (bpe, exact_dedup, html_extraction, language_id, line_templates, mixing, near_duplicates, quality_rules,
+                             repeated_passages, tables, token_store)
 from retailpulse.sources.storage import job_folder
 
 #: Source weights of the default mix, in turn over the sources in code point order.
@@ -54,3 +55,25 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     langs, log_probability = language_id.learn(docs, model)
     return (language_id.identify(docs, langs, log_probability, model)
             .select("doc_id", language_id.held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score"))
+
+
+def near_duplicates_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its class of near duplicates and whether it is the one that stays."""
+    return near_duplicates.duplicate_classes(tables.documents(spark, data_dir)).drop("row_key")
+
+
+def main_text_of_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    texts = html_extraction.extract(spark.read.parquet(f"{data_dir}/pages.parquet"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def lines_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines whose template an earlier document has."""
+    return line_templates.drop_repeated_lines(tables.documents(spark, data_dir))
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without strings of 400 bytes that occur elsewhere too."""
+    rows = repeated_passages.remove_repeats(tables.documents(spark, data_dir))
+    return rows.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import functools
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from retailpulse.llm import tables
-from retailpulse.llm.bpe import int_arrays
+from retailpulse.llm.bpe import Numbering, int_arrays
 
 LAYOUT = {
     "compression": "zstd",
@@ -33,26 +34,45 @@ LAYOUT = {
 MEMORY = 400_000
 
 
+#: A letter or digit, then ASCII punctuation to the end but no apostrophe or underscore: two tokens' border.
+PUNCTUATED = re.compile(r"(.*[^\W_])([!-&(-/:-@\[-^`{-~]+)")
+
+
 class WordEncoder:
     """Encodes texts word by word.
 
     The tokenizer drops white space and never looks across it, so a text's ids are those of its
-    words in a row, and each word is tokenized once.
+    words in a row, and each word is tokenized once. Neither does it look from a word's last letter
+    to the punctuation behind it, so most words are met without theirs.
     """
 
     def __init__(self, tokenizer_file: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core already
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.known: dict[str, bytes] = {}
+        self.forget()
+
+    def forget(self) -> None:
+        self.known, self.ids, self.stems = Numbering(), [], {}
 
     def encode(self, texts: list[str], end: bytes) -> list[bytes]:
         """Little-endian 32-bit ids of each text, with ``end`` behind them."""
         if len(self.known) > MEMORY:
-            self.known = {}
-        split = [text.split() for text in texts]
-        new = list({word for words in split for word in words if word not in self.known})
-        for word, coded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(coded.ids, "<u4").tobytes()
-        return [b"".join(map(self.known.__getitem__, words)) + end for words in split]
+            self.forget()
+        numbered = [self.known.of(text.split()) for text in texts]
+        parts = [self.parts(word) for word in list(self.known)[len(self.ids):]]
+        new = list({part for both in parts for part in both if part not in self.stems})
+        for part, coded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            self.stems[part] = np.array(coded.ids, "<u4").tobytes()
+        self.ids += [b"".join(map(self.stems.__getitem__, both)) for both in parts]
+        return [b"".join(map(self.ids.__getitem__, words)) + end for words in numbered]
+
+    @staticmethod
+    def parts(word: str) -> tuple[str, ...]:
+        if "<|" in word:  # the name of a special token
+            return (word,)
+        if word.isascii():
+            word = word.lower()
+        return found.groups() if (found := PUNCTUATED.fullmatch(word)) else (word,)
 
 
 @functools.lru_cache(maxsize=1)
