@@ -1,7 +1,8 @@
 """Where jobs keep checkpoints and intermediate tables.
 
-Everything goes under the shared folder the cluster names in ``spark.checkpoint.dir``; the
-library never falls back to a machine-local temporary folder.
+Everything goes under the shared folder the cluster names in ``spark.checkpoint.dir``. A session
+without one uses a folder in its warehouse, which a cluster shares too; the library never falls back
+to a machine-local temporary folder.
 """
 
 from __future__ import annotations
@@ -14,18 +15,13 @@ from pyspark.sql import SparkSession
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session."""
     root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
-    return root.rstrip("/")
+    return (root or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints").rstrip("/")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Makes ``DataFrame.checkpoint`` use the session's ``spark.checkpoint.dir``."""
+    """Makes ``DataFrame.checkpoint`` and streams use the session's checkpoint folder."""
     if not spark.sparkContext.getCheckpointDir():
-        root = spark.conf.get("spark.checkpoint.dir", None)
-        if not root:
-            raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
-        spark.sparkContext.setCheckpointDir(root)
+        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
     return checkpoint_root(spark)
 
 
