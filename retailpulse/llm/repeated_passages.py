@@ -113,14 +113,17 @@ def open_runs(chosen: DataFrame, length: int) -> DataFrame:
 def repeated_starts(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """``row_key, first, last``: ranges of starts whose string of ``length`` bytes also starts elsewhere."""
     found = tables.stored(find_runs(docs, length), "suffix-runs")
+    again = found.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
+    found = tables.stored(tables.flagged(found, again, "bucket").where("maybe").drop("maybe"), "repeated-runs")
     kinds = tables.stored(found.groupBy("bucket", "whole").agg(
         F.count("*").alias("n"), F.min(F.struct("row_key", "first", "last")).alias("one")), "run-kinds")
     mixed_buckets = kinds.groupBy("bucket").agg(F.count("*").alias("n_kinds")).where("n_kinds > 1").select("bucket")
-    opened = (kinds.join(mixed_buckets, "bucket", "left_semi").select("one.*")
-              .groupBy("row_key").agg(F.collect_list(F.struct("first", "last")).alias("runs")))
-    strings = tables.stored(open_runs(docs.select("row_key", "text").join(opened, "row_key"), length), "opened-runs")
-    twice = strings.groupBy("string").agg(F.count("*").alias("n")).where("n > 1").select("string")
-    single = strings.join(twice, "string", "left_semi").select("row_key", F.col("start").alias("first"), F.col("start").alias("last"))
+    opened = tables.stored(kinds.join(mixed_buckets, "bucket", "left_semi").select("one.*")
+                           .groupBy("row_key").agg(F.collect_list(F.struct("first", "last")).alias("runs")), "runs-to-open")
+    texts = tables.flagged(docs.select("row_key", "text"), opened, "row_key").where("maybe").drop("maybe")
+    strings = tables.stored(open_runs(texts.join(opened, "row_key"), length), "opened-runs")
+    twice = tables.stored(strings.groupBy("string").agg(F.count("*").alias("n")).where("n > 1").select("string"), "repeated-strings")
+    single = tables.semi_join(strings, twice, "string").select("row_key", F.col("start").alias("first"), F.col("start").alias("last"))
     whole = found.join(kinds.where("n > 1").select("bucket", "whole"), ["bucket", "whole"], "left_semi").select("row_key", "first", "last")
     return whole.union(single)
 
@@ -152,4 +155,8 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     keyed = tables.with_row_key(docs.select("doc_id", tables.whole_text().alias("text")))
     spans = repeated_starts(keyed, length).groupBy("row_key").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
     schema = T.StructType([keyed.schema["doc_id"], *(T.StructField(c, T.LongType()) for c in ("n_bytes", "n_removed", "n_spans")), T.StructField("kept", T.BinaryType())])
-    return keyed.join(spans, "row_key", "left").select("doc_id", "text", "spans").mapInArrow(batches, schema)
+    spans = tables.stored(spans, "repeated-spans")
+    texts = tables.flagged(keyed, spans, "row_key")
+    touched = texts.where("maybe").join(spans, "row_key", "left").select("doc_id", "text", "spans")
+    whole = texts.where("NOT maybe").select("doc_id", "text", F.lit(None).cast(spans.schema["spans"].dataType).alias("spans"))
+    return touched.union(whole).mapInArrow(batches, schema)

@@ -62,3 +62,28 @@ def with_row_key(docs: DataFrame, key: str = "row_key") -> DataFrame:
 def keep_rows(docs: DataFrame, kept: DataFrame, key: str = "row_key") -> DataFrame:
     """The rows of ``docs`` whose key is in ``kept``, with the columns of ``docs`` but the key."""
     return docs.join(kept.select(key), key, "left_semi").drop(key)
+
+
+#: Bits of a key filter: 2048 maps of 4 KB, whatever the number of keys.
+FILTER_BITS = 1 << 26
+
+
+def flagged(rows: DataFrame, keys: DataFrame, key: str, flag: str = "maybe") -> DataFrame:
+    """Adds ``flag``: false only if a row's key isn't in ``keys``.
+
+    The keys' hashes set bits in a filter of fixed size (8 MB), which is broadcast. Joins that few rows
+    survive can drop most others before they are shuffled.
+    """
+    place = F.pmod(F.xxhash64(key), F.lit(FILTER_BITS))
+    maps = (keys.select(place.alias("place")).groupBy(F.bitmap_bucket_number("place").alias("map_number"))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("map")))
+    at = F.bitmap_bit_position(place).cast("int")
+    byte = F.conv(F.hex(F.substring("map", F.shiftright(at, 3) + 1, F.lit(1))), 16, 10).cast("int")
+    bit = F.pmod(F.floor(byte / F.pow(F.lit(2), F.pmod(at, F.lit(8)))), F.lit(2)) == 1
+    return (rows.withColumn("map_number", F.bitmap_bucket_number(place)).join(F.broadcast(maps), "map_number", "left")
+            .select(*(rows[f"`{c}`"] for c in rows.columns), F.coalesce(bit, F.lit(False)).alias(flag)))
+
+
+def semi_join(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The rows whose key is in ``keys``; most others are dropped before the shuffle."""
+    return flagged(rows, keys, key).where("maybe").drop("maybe").join(keys, key, "left_semi")
