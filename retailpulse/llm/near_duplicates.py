@@ -6,10 +6,9 @@ signature's coordinates, where only the earliest dart stays. A text takes darts
 yields a few for every coordinate, so long texts cost hardly more than their shingles, and two
 signatures agree in a coordinate as often as the texts' weighted shingle sets are alike.
 
-Texts that agree in all coordinates of a band meet in a bucket. There each is compared with four of
-the bucket's texts only, the first and last in two orders, so the number of pairs grows with the
-texts, not with the square of a bucket. Signatures settle most pairs, the shingles themselves the
-rest. Groups are the connected components of the pairs that are alike enough.
+Texts that agree in all coordinates of a band meet in a bucket. There each is compared with four of the
+bucket's texts only, the first and last in two orders, so the number of pairs grows with the texts,
+not with the square of a bucket. Signatures settle most pairs, the shingles themselves the rest. Groups are the connected components of the pairs that are alike enough.
 """
 
 from __future__ import annotations
@@ -25,12 +24,15 @@ from pyspark.sql import types as T
 from retailpulse.llm import tables
 from retailpulse.operators.rings import ring_labels
 
-BANDS = 32
-BAND_ROWS = 6
+BANDS = 20
+BAND_ROWS = 5
 COORDINATES = BANDS * BAND_ROWS
-#: Estimates scatter by up to 0.035. Pairs so far below the least similarity are dropped, pairs so far
-#: above it are taken, and those between are settled by their shingles.
-BELOW, ABOVE = 0.13, 0.12
+#: Estimates scatter by 0.04. Pairs so far below the least similarity are dropped, pairs so far above it
+#: are taken, and those between are settled by their shingles.
+BELOW, ABOVE = 0.17, 0.14
+
+#: Flips every other bit of a node, which sets a second order.
+TURN = 0x5555555555555555
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -134,21 +136,23 @@ def with_both(pairs: DataFrame, nodes: DataFrame, column: str) -> DataFrame:
 
 def near_pairs(rows: DataFrame, least: float) -> DataFrame:
     """The ``a, b`` of nodes that met in a bucket and are alike, from stored sketches."""
-    members = rows.select("node", F.explode("bands").alias("band")).distinct()
-    turned = F.struct(F.xxhash64("node").alias("order"), "node")
+    members = rows.groupBy("node").agg(F.first("bands").alias("bands")).select("node", F.explode("bands").alias("band"))
+    members = tables.stored(members, "band-members")
+    turned = F.col("node").bitwiseXOR(F.lit(TURN))
     buckets = (members.groupBy("band").agg(F.min("node").alias("first"), F.max("node").alias("last"),
-                                           F.min(turned)["node"].alias("second"), F.max(turned)["node"].alias("third"))
+                                           F.min(turned).bitwiseXOR(F.lit(TURN)).alias("second"), F.max(turned).bitwiseXOR(F.lit(TURN)).alias("third"))
                .where(F.col("first") != F.col("last")))
-    met = (members.join(buckets, "band")
+    buckets = tables.stored(buckets, "buckets")
+    met = (tables.flagged(members, buckets, "band").where("maybe").join(buckets, "band")
            .select(F.col("node").alias("a"), F.explode(F.array_distinct(F.array("first", "last", "second", "third"))).alias("b"))
            .where(F.col("a") != F.col("b")).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     met = tables.stored(met, "bucket-pairs")
     in_pairs = met.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    signed = rows.join(in_pairs, "node", "left_semi").groupBy("node").agg(F.first("signature").alias("signature"))
+    signed = tables.semi_join(rows.select("node", "signature"), in_pairs, "node").groupBy("node").agg(F.first("signature").alias("signature"))
     found = tables.stored(estimated(with_both(met, signed, "signature"), least - BELOW), "estimated-pairs")
     unsure = found.where(F.col("estimate") < least + ABOVE)
     in_unsure = unsure.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    sets = tables.stored(rows.join(in_unsure, "node", "left_semi").groupBy("node").agg(F.first("shingles").alias("shingles")), "shingle-sets")
+    sets = tables.stored(tables.semi_join(rows.select("node", "shingles"), in_unsure, "node").groupBy("node").agg(F.first("shingles").alias("shingles")), "shingle-sets")
     common = F.size(F.array_intersect("one", "other"))
     settled = with_both(unsure, sets, "shingles").where(common >= F.lit(least) * (F.size("one") + F.size("other") - common))
     return found.where(F.col("estimate") >= least + ABOVE).select("a", "b").union(settled.select("a", "b"))
