@@ -49,6 +49,9 @@ class WordEncoder:
     def __init__(self, tokenizer_file: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core already
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        vocabulary = self.tokenizer.get_vocab()
+        self.final = np.zeros(max(vocabulary.values()) + 1, bool)  # ids that end a word
+        self.final[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.forget()
 
     def forget(self) -> None:
@@ -61,7 +64,16 @@ class WordEncoder:
         numbered = [self.known.of(text.split()) for text in texts]
         parts = [self.parts(word) for word in list(self.known)[len(self.ids):]]
         new = list({part for both in parts for part in both if part not in self.stems})
-        for part, coded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+        # A word of letters alone is one match of the split pattern, and its last id ends a word. So
+        # these are encoded as one text and told apart by such ids, which takes half the time.
+        plain, other = [part for part in new if part.isalpha()], [part for part in new if not part.isalpha()]
+        ids = np.array(self.tokenizer.encode(" ".join(plain), add_special_tokens=False).ids, "<u4")
+        ends = ((np.nonzero(self.final[ids])[0] + 1) * 4).tolist() if plain else []
+        if len(ends) != len(plain):
+            plain, other, ends = [], new, []
+        joined = ids.tobytes()
+        self.stems.update(zip(plain, map(joined.__getitem__, map(slice, [0, *ends], ends))))
+        for part, coded in zip(other, self.tokenizer.encode_batch_fast(other, add_special_tokens=False)):
             self.stems[part] = np.array(coded.ids, "<u4").tobytes()
         self.ids += [b"".join(map(self.stems.__getitem__, both)) for both in parts]
         return [b"".join(map(self.ids.__getitem__, words)) + end for words in numbered]
@@ -111,13 +123,13 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, path: str, end_id: int =
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     """The stored rows with ``start``, the number of ids before each document.
 
-    Only the parts' totals, one row per part, are summed up in one place.
+    Only the parts' totals, one row per written part, are summed up in one place and broadcast.
     """
     rows = spark.read.parquet(path)
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = (rows.groupBy("part").agg(F.sum("n_tokens").alias("part_tokens"))
              .select("part", F.coalesce(F.sum("part_tokens").over(before), F.lit(0)).alias("part_start")))
-    return rows.join(parts, "part").withColumn("start", F.col("part_start") + F.col("start_in_part"))
+    return rows.join(F.broadcast(parts), "part").withColumn("start", F.col("part_start") + F.col("start_in_part"))
 
 
 def checksums(rows: DataFrame) -> DataFrame:
