@@ -34,12 +34,15 @@ def read_fields(body: Column, names: list[str]) -> Column:
     """Struct of the named top-level fields as text, read in one streaming pass over the body.
 
     Strings stay as they are, numbers become their decimal text, nested values their JSON
-    text, and JSON null or an absent field gives null. Names match case-sensitively. The
+    text, and JSON null or an absent field gives null. Single quotes, NaN and text behind the
+    object aren't JSON: such a body gives null. Names match case-sensitively. The
     extra field ``_corrupt_record`` holds the body when it is not a JSON object; the whole
     struct is null for an empty body.
     """
     schema = "struct<" + ",".join(f"`{n}`:string" for n in [*names, CORRUPT]) + ">"
-    return F.from_json(body, schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
+    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT,
+               "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    return F.when(body.rlike(r"\}\s*$"), F.from_json(body, schema, options))
 
 
 def is_object_fields(fields: Column) -> Column:

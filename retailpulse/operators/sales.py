@@ -56,11 +56,12 @@ def dedupe_joined_pairs(orders: DataFrame, lines: DataFrame) -> DataFrame:
 
 def order_detail_match_status(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """order_id, order_detail_id, status: 'matched', 'order_only' or 'line_only'."""
-    o = orders.select(F.col("id").alias("o_id"))
-    ln = lines.select(F.col("id").alias("order_detail_id"), F.col("order_id").alias("l_order_id"))
+    # Markers tell which side is there, as an order's own id may be null.
+    o = orders.select(F.col("id").alias("o_id"), F.lit(True).alias("has_order"))
+    ln = lines.select(F.col("id").alias("order_detail_id"), F.col("order_id").alias("l_order_id"), F.lit(True).alias("has_line"))
     j = o.join(ln, o["o_id"] == ln["l_order_id"], "full")
-    status = (F.when(F.col("o_id").isNotNull() & F.col("l_order_id").isNotNull(), F.lit("matched"))
-              .when(F.col("o_id").isNotNull(), F.lit("order_only"))
+    status = (F.when(F.col("has_order") & F.col("has_line"), F.lit("matched"))
+              .when(F.col("has_order"), F.lit("order_only"))
               .otherwise(F.lit("line_only")))
     # A line without an order keeps its own order_id.
     return j.select(F.coalesce("o_id", "l_order_id").alias("order_id"), "order_detail_id",
@@ -122,7 +123,7 @@ def project_sale_detail(status_rows: DataFrame, orders: DataFrame, lines: DataFr
     ln = lines.select(F.col("id").alias("l_id"), "sku_id", "sku_name",
                       F.col("order_price").alias("l_price"))
     j = (status_rows
-         .join(o, (status_rows["order_id"] == o["o_id"]) & (status_rows["status"] != F.lit("line_only")), "left")
+         .join(o, status_rows["order_id"].eqNullSafe(o["o_id"]) & (status_rows["status"] != F.lit("line_only")), "left")
          .join(ln, status_rows["order_detail_id"] == ln["l_id"], "left"))
     price = F.when(F.col("status") == F.lit("order_only"), F.lit(0).cast("decimal(18,2)")) \
         .otherwise(F.col("l_price"))

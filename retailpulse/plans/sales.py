@@ -79,9 +79,10 @@ FROM pairs WHERE abs(po - pl) <= 3"""
 
 ORDER_DETAIL_MATCH_STATUS_SQL = "WITH " + ORDERS_AND_LINES_CTE + """
 SELECT coalesce(o.id, l.order_id) AS order_id, l.id AS order_detail_id,
-       CASE WHEN o.id IS NOT NULL AND l.order_id IS NOT NULL THEN 'matched'
-            WHEN o.id IS NOT NULL THEN 'order_only' ELSE 'line_only' END AS status
-FROM orders o FULL OUTER JOIN lines l ON l.order_id = o.id"""
+       CASE WHEN o.present AND l.present THEN 'matched'
+            WHEN o.present THEN 'order_only' ELSE 'line_only' END AS status
+FROM (SELECT *, true AS present FROM orders) o
+FULL OUTER JOIN (SELECT *, true AS present FROM lines) l ON l.order_id = o.id"""
 
 ORDER_DETAIL_BUFFERED_JOIN_SQL = "WITH " + ORDERS_AND_LINES_CTE + _PAIRS + """
 SELECT order_id, order_detail_id, order_arrived_at, line_arrived_at FROM pairs

@@ -1,17 +1,18 @@
-"""Sinks: keyed tables, topic destinations and a text archive, all written once per batch.
+"""Sinks: keyed tables, topic destinations and a text archive.
 
-Every output is a folder partitioned by ``batch_id`` (below a day or topic column where the
-layout asks for one). A batch is written at most once: when files of its ``batch_id`` already
-exist -- a retried micro-batch or a restart that replays it -- the write is skipped. Nothing is
-ever deleted or overwritten, so a sink never removes files it did not just write.
+Keyed tables take every write. Each gets a ``batch_id`` folder of its own, numbered by the time of the
+write, below a day column where the layout asks for one. Rows of a repeated micro-batch are resolved by
+their key when the table is read (``resolve_latest``), so restarts, half-written batches and new
+checkpoints neither lose nor double anything; ``compact`` folds the writes into one new generation.
 
-Readers resolve the winning row per key (``resolve_latest``), which also makes results
-independent of how input was cut into batches; ``compact`` folds a table's batches into one
-new generation.
+Topics and the archive have no keys. There a stream's batch is written once: its folder names the query
+and the batch, and a repeated batch finds it. Outside a stream the folder names the rows' fingerprint, so
+the same rows are written once and others are added. Nothing is ever deleted or overwritten.
 """
 
 from __future__ import annotations
 
+import time
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,27 +22,33 @@ from pyspark.sql import types as T
 BATCH_COL = "batch_id"
 
 
-def _batch_written(spark: SparkSession, path: str, batch_id: int, nested: bool) -> bool:
-    """True when files of ``batch_id`` exist under ``path`` (any partition)."""
+def _batch_written(spark: SparkSession, path: str, name: str) -> bool:
+    """True when a folder of the batch exists in any partition under ``path``."""
     jvm = spark.sparkContext._jvm
-    pattern = f"{path.rstrip('/')}/{'*/' if nested else ''}{BATCH_COL}={int(batch_id)}"
-    glob = jvm.org.apache.hadoop.fs.Path(pattern)
+    glob = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/*/{BATCH_COL}={name}")
     fs = glob.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     found = fs.globStatus(glob)
     return found is not None and len(found) > 0
 
 
-def _append_once(df: DataFrame, path: str, batch_id: int, outer: str | None, fmt: str) -> None:
-    if _batch_written(df.sparkSession, path, batch_id, outer is not None):
-        return
-    parts = ([outer] if outer else []) + [BATCH_COL]
-    (df.withColumn(BATCH_COL, F.lit(int(batch_id)).cast("long"))
-     .write.mode("append").partitionBy(*parts).format(fmt).save(path))
+def _fingerprint(df: DataFrame) -> str:
+    hashed = df.select(F.xxhash64(*df.columns).alias("h"))
+    found = hashed.agg(F.count("*").alias("n"), F.sum(F.pmod("h", F.lit(1 << 31))).alias("low"), F.bit_xor("h").alias("all")).first()
+    return f"{found['n']}-{found['low'] or 0}-{(found['all'] or 0) & (1 << 64) - 1:x}"
+
+
+def _append_text(df: DataFrame, path: str, batch_id: int | None, outer: str) -> None:
+    query = df.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId") or "batch"
+    name = f"rows-{_fingerprint(df)}" if batch_id is None else f"{query}-{int(batch_id)}"
+    if not _batch_written(df.sparkSession, path, name):
+        df.withColumn(BATCH_COL, F.lit(name)).write.mode("append").partitionBy(outer, BATCH_COL).text(path)
 
 
-def write_keyed_batch(df: DataFrame, path: str, batch_id: int, day_col: str | None = None) -> None:
-    """Adds one micro-batch of keyed rows to the table at ``path`` (at most once per batch id)."""
-    _append_once(df, path, batch_id, day_col, "parquet")
+def write_keyed_batch(df: DataFrame, path: str, day_col: str | None = None) -> None:
+    """Adds rows to the keyed table at ``path``; the same rows may come again."""
+    parts = ([day_col] if day_col else []) + [BATCH_COL]
+    (df.withColumn(BATCH_COL, F.lit(time.time_ns() // 1000).cast("long"))
+     .write.mode("append").partitionBy(*parts).parquet(path))
 
 
 def read_keyed(spark: SparkSession, path: str, schema: T.StructType, day_col: str | None = None) -> DataFrame:
@@ -77,22 +84,22 @@ def compact(spark: SparkSession, path: str, target: str, schema: T.StructType, k
     """Writes the resolved table of ``path`` to a new folder ``target`` as one generation."""
     rows = read_keyed(spark, path, schema, day_col)
     resolved = resolve_latest(rows, keys, order, schema.fieldNames(), smallest)
-    write_keyed_batch(resolved, target, 0, day_col)
+    write_keyed_batch(resolved, target, day_col)
 
 
-def write_topics(messages: DataFrame, path: str, batch_id: int = 0,
+def write_topics(messages: DataFrame, path: str, batch_id: int | None = None,
                  kafka_options: dict[str, str] | None = None) -> None:
     """Publishes ``topic, value`` rows without a key, one destination per topic.
 
     With ``kafka_options`` (at least ``kafka.bootstrap.servers``) the rows go to Kafka topics;
-    otherwise each topic is a folder of JSON-lines text under ``path``. Writing the same batch
-    again adds nothing.
+    otherwise each topic is a folder of JSON-lines text under ``path``. A stream's
+    repeated batch adds nothing.
     """
     msgs = messages.select("topic", "value")
     if kafka_options:
         msgs.write.format("kafka").options(**kafka_options).save()
         return
-    _append_once(msgs, path, batch_id, "topic", "text")
+    _append_text(msgs, path, batch_id, "topic")
 
 
 def read_topics(spark: SparkSession, path: str) -> DataFrame:
@@ -100,9 +107,9 @@ def read_topics(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).select("topic", "value")
 
 
-def write_archive(lines: DataFrame, path: str, batch_id: int = 0) -> None:
-    """JSON lines (``dt, value``) archived in one folder per day; once per batch id."""
-    _append_once(lines.select("dt", "value"), path, batch_id, "dt", "text")
+def write_archive(lines: DataFrame, path: str, batch_id: int | None = None) -> None:
+    """JSON lines (``dt, value``) archived in one folder per day; a stream's batch once."""
+    _append_text(lines.select("dt", "value"), path, batch_id, "dt")
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:

@@ -99,12 +99,12 @@ def start_collect_and_route_logs(posts: DataFrame, folders: Folders, once: bool
         try:
             rejects = parsed.filter(F.col("reason") == F.lit("unparseable")) \
                 .select("post_id", "received_at", "body")
-            sinks.write_keyed_batch(rejects, folders.at("rejects"), batch_id)
+            sinks.write_keyed_batch(rejects, folders.at("rejects"))
             out = ingest.stamped_and_routed(parsed.select("post_id", "received_at", "body"))
             out = out.persist()
             sinks.write_topics(out, folders.at("topics"), batch_id, kafka_options)
             sinks.write_archive(out, folders.at("archive"), batch_id)
-            sinks.write_keyed_batch(out, folders.at("collected"), batch_id)
+            sinks.write_keyed_batch(out, folders.at("collected"))
             out.unpersist()
         finally:
             parsed.unpersist()
@@ -137,7 +137,7 @@ def start_binlog_to_order_messages(entries: DataFrame, folders: Folders, once: b
         msgs = cdc.binlog_to_order_messages(batch).persist()
         try:
             sinks.write_topics(msgs, folders.at("topics"), batch_id, kafka_options)
-            sinks.write_keyed_batch(msgs, folders.at("messages"), batch_id)
+            sinks.write_keyed_batch(msgs, folders.at("messages"))
         finally:
             msgs.unpersist()
 
@@ -191,16 +191,16 @@ def start_dau_stream(posts: DataFrame, folders: Folders, once: bool = False,
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            sinks.write_keyed_batch(batch, folders.at("dau"), batch_id, "log_date")
+            sinks.write_keyed_batch(batch, folders.at("dau"), "log_date")
             if refresh_hourly:
-                _refresh_hourly_dau(batch.sparkSession, folders, batch, batch_id)
+                _refresh_hourly_dau(batch.sparkSession, folders, batch)
         finally:
             batch.unpersist()
 
     def handle_rejects(batch: DataFrame, batch_id: int) -> None:
         rejects = ingest.with_reject_reason(batch).filter(F.col("reason").isNotNull()) \
             .select("post_id", "reason", "received_at", "body")
-        sinks.write_keyed_batch(rejects, folders.at("rejects"), batch_id)
+        sinks.write_keyed_batch(rejects, folders.at("rejects"))
 
     return [_start(first, "dau_stream", folders, handle, once, mode="update"),
             _start(p, "dau_rejects", folders, handle_rejects, once)]
@@ -217,13 +217,13 @@ def _touched_days(batch: DataFrame, col: str) -> list:
     return [r[0] for r in batch.select(col).distinct().collect() if r[0] is not None]
 
 
-def _refresh_hourly_dau(spark: SparkSession, folders: Folders, batch: DataFrame, batch_id: int) -> None:
+def _refresh_hourly_dau(spark: SparkSession, folders: Folders, batch: DataFrame) -> None:
     days = _touched_days(batch, "log_date")
     if not days:
         return
     table = read_dau(spark, folders).filter(F.col("log_date").isin(*days))
     hourly = act.dau_by_day_hour(table).select("log_hour", "dau", "log_date")
-    sinks.write_keyed_batch(hourly, folders.at("dau_hourly"), batch_id, "log_date")
+    sinks.write_keyed_batch(hourly, folders.at("dau_hourly"), "log_date")
 
 
 def read_dau_hourly(spark: SparkSession, folders: Folders) -> DataFrame:
@@ -266,17 +266,17 @@ def start_order_stream(entries: DataFrame, folders: Folders, once: bool = False,
         try:
             rejects = batch.filter(F.col("reason").isNotNull()) \
                 .select("entry_id", "row_index", "id", "reason", "raw_amount", "raw_create_time")
-            sinks.write_keyed_batch(rejects, folders.at("rejects"), batch_id)
+            sinks.write_keyed_batch(rejects, folders.at("rejects"))
             ok = cdc.mask_orders(batch.filter(F.col("reason").isNull()))
             stored = ok.select(*[f.name for f in ORDER_SCHEMA.fields])
-            sinks.write_keyed_batch(stored, folders.at("orders"), batch_id, "create_date")
+            sinks.write_keyed_batch(stored, folders.at("orders"), "create_date")
             if refresh_hourly:
                 days = _touched_days(stored, "create_date")
                 if days:
                     table = read_orders(batch.sparkSession, folders).filter(F.col("create_date").isin(*days))
                     hourly = orders.order_amount_by_day_hour(table) \
                         .select("create_hour", "orders", "total_amount", "create_date")
-                    sinks.write_keyed_batch(hourly, folders.at("orders_hourly"), batch_id, "create_date")
+                    sinks.write_keyed_batch(hourly, folders.at("orders_hourly"), "create_date")
         finally:
             batch.unpersist()
 
@@ -341,7 +341,7 @@ def start_coupon_alert_stream(posts: DataFrame, folders: Folders, once: bool = F
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         docs = alerts.alert_documents(alerts.abuse_filter(batch))
-        sinks.write_keyed_batch(docs, folders.at("alerts"), batch_id)
+        sinks.write_keyed_batch(docs, folders.at("alerts"))
 
     return [_start(profile, "coupon_alert_stream", folders, handle, once, large_state=True)]
 
@@ -390,7 +390,7 @@ def start_sale_detail_stream(entries: DataFrame, load_users, folders: Folders, o
         users = load_users()
         docs = sales.enrich_with_user(batch, users).withColumn("dt", F.col("create_date")) \
             .withColumn("doc_id", F.concat_ws("_", "order_id", "order_detail_id"))
-        sinks.write_keyed_batch(docs.select(*[f.name for f in SALE_SCHEMA.fields]), folders.at("sales"), batch_id)
+        sinks.write_keyed_batch(docs.select(*[f.name for f in SALE_SCHEMA.fields]), folders.at("sales"))
 
     return [_start(pairs, "sale_detail_stream", folders, handle, once)]
 

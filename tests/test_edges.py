@@ -186,14 +186,14 @@ def test_keyed_sink_replay_and_newer_value(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="keyed-"), "t")
     schema = "k string, v long, at timestamp, d date"
     batch = spark.createDataFrame([("a", 1, ts("2025-11-05 10:00:00"), dt.date(2025, 11, 5))], schema)
-    sinks.write_keyed_batch(batch, path, 0, "d")
-    sinks.write_keyed_batch(batch, path, 0, "d")  # a retried batch
-    sinks.write_keyed_batch(batch, path, 1, "d")  # the same row replayed in a later batch
+    sinks.write_keyed_batch(batch, path, "d")
+    sinks.write_keyed_batch(batch, path, "d")  # a retried batch
+    sinks.write_keyed_batch(batch, path, "d")  # the same row replayed in a later batch
     newer = spark.createDataFrame([("a", 2, ts("2025-11-05 11:00:00"), dt.date(2025, 11, 5))], schema)
-    sinks.write_keyed_batch(newer, path, 2, "d")
+    sinks.write_keyed_batch(newer, path, "d")
     st = spark.createDataFrame([], schema).schema
     rows = sinks.read_keyed(spark, path, st, "d")
-    assert rows.count() == 3
+    assert rows.count() == 4  # every write is stored; readers resolve the rows by key
     got = sinks.resolve_latest(rows, ["k"], ["at"], ["k", "v", "at", "d"]).collect()
     assert [(r.k, r.v) for r in got] == [("a", 2)]
 
@@ -261,7 +261,7 @@ def test_compaction_keeps_the_resolved_rows(spark):
     schema = "k string, v long, at timestamp, d date"
     for b, (v, at) in enumerate([(1, "10:00:00"), (3, "12:00:00"), (2, "11:00:00")]):
         rows = [("a", v, ts(f"2025-11-05 {at}"), dt.date(2025, 11, 5)), (f"only{b}", b, ts("2025-11-05 09:00:00"), dt.date(2025, 11, 6))]
-        sinks.write_keyed_batch(spark.createDataFrame(rows, schema), path, b, "d")
+        sinks.write_keyed_batch(spark.createDataFrame(rows, schema), path, "d")
     st = spark.createDataFrame([], schema).schema
     sinks.compact(spark, path, target, st, ["k"], ["at"], "d")
     got = sorted((r.k, r.v) for r in sinks.read_keyed(spark, target, st, "d").collect())
@@ -315,3 +315,30 @@ def test_repeated_order_id_keeps_the_newest_passing_message(spark):
     assert [(r.id, float(r.total_amount), r.consignee) for r in kept] == [("9", 5.0, "王**")]
     # parse_orders types every message and keeps the newest, whatever its checks.
     assert cdc.parse_orders(e).first().total_amount is None
+
+
+def test_order_without_an_id_is_an_order(spark):
+    orders = spark.createDataFrame([(None, "1001", "t", "7", None), (1, "1002", "t", "8", None)],
+                                   "id long, order_status string, create_time string, user_id string, create_date date")
+    lines = spark.createDataFrame([(5, None, 9, "x", None), (6, 1, 9, "y", None)],
+                                  "id long, order_id long, sku_id long, sku_name string, order_price decimal(18,2)")
+    status = sales.order_detail_match_status(orders, lines)
+    assert sorted((r.order_id or 0, r.order_detail_id or 0, r.status) for r in status.collect()) == [
+        (0, 0, "order_only"), (0, 5, "line_only"), (1, 6, "matched")]
+    wide = {r.order_detail_id: r for r in sales.project_sale_detail(status, orders, lines).collect()}
+    assert wide[None].order_status == "1001" and wide[None].sku_price == 0 and wide[5].order_status is None
+
+
+def test_other_messages_join_a_topic(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="topics-"), "t")
+    for values in (["a", "b"], ["c"], ["a", "b"]):  # the last is a repetition
+        sinks.write_topics(spark.createDataFrame([("x", v) for v in values], "topic string, value string"), path)
+    assert sorted(r.value for r in sinks.read_topics(spark, path).collect()) == ["a", "b", "c"]
+
+
+@pytest.mark.parametrize("body", ['{"a": 1} x', "{'a': 1}", '{"a": NaN}', "[1]", '{"a": 1'])
+def test_text_that_is_no_json_object_has_no_fields(spark, body):
+    from retailpulse.functions.jsonlog import is_object_fields, read_fields
+    rows = spark.createDataFrame([(body,), ('{"a": 1}',)], "body string")
+    found = rows.select("body", F.coalesce(is_object_fields(read_fields(F.col("body"), ["a"])), F.lit(False)).alias("ok")).collect()
+    assert [r.ok for r in found] == [False, True]
