@@ -2,7 +2,7 @@
 
 Typed fields are read with one streaming pass (``read_fields``). Stamping the receipt time
 appends a member to the text when the body has no ``ts`` of its own and otherwise parses the
-body into VARIANT, so nested and unknown fields always survive untouched.
+fields into VARIANT, so nested and unknown ones always survive untouched.
 """
 
 from __future__ import annotations
@@ -11,58 +11,37 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def parse_body(body: Column) -> Column:
-    """VARIANT of the body, or null when it is not valid JSON."""
-    return F.try_parse_json(body)
-
-
-def stamp_ts(parsed: Column, ts_millis: Column) -> Column:
-    """JSON text of the object with its top-level ``ts`` set to ``ts_millis``.
-
-    Any ``ts`` the client sent is replaced; every other field keeps its name and value.
-    """
-    fields = F.try_variant_get(parsed, "$", "map<string,variant>")
-    kept = F.map_filter(fields, lambda k, v: k != F.lit("ts"))
-    stamped = F.map_concat(kept, F.create_map(F.lit("ts"), ts_millis.cast("variant")))
-    return F.to_json(stamped)
-
-
-CORRUPT = "_corrupt_record"
+END = "end of body"
 
 
 def read_fields(body: Column, names: list[str]) -> Column:
-    """Struct of the named top-level fields as text, read in one streaming pass over the body.
+    """Struct of the named top-level fields as text; null when the body is not one JSON object.
 
     Strings stay as they are, numbers become their decimal text, nested values their JSON
-    text, and JSON null or an absent field gives null. Single quotes, NaN and text behind the
-    object aren't JSON: such a body gives null. Names match case-sensitively. The
-    extra field ``_corrupt_record`` holds the body when it is not a JSON object; the whole
-    struct is null for an empty body.
+    text, and JSON null or an absent field gives null. Names match case-sensitively. The body is
+    read in one streaming pass as the first of two elements of an array. So text or a second object
+    behind it, which a parser would overlook at the end of its input, makes the body invalid.
     """
-    schema = "struct<" + ",".join(f"`{n}`:string" for n in [*names, CORRUPT]) + ">"
-    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT,
-               "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    return F.when(body.rlike(r"\}\s*$"), F.from_json(body, schema, options))
+    schema = "array<struct<" + ",".join(f"`{n}`:string" for n in [*names, END]) + ">>"
+    options = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    read = F.from_json(F.concat(F.lit("["), body, F.lit(f',{{"{END}":"1"}}]')), schema, options)
+    return F.when((F.size(read) == 2) & (F.get(read, F.lit(1))[END] == F.lit("1")), F.get(read, F.lit(0)))
 
 
 def is_object_fields(fields: Column) -> Column:
     """True when the body read by ``read_fields`` was a JSON object."""
-    return fields.isNotNull() & fields[CORRUPT].isNull()
-
-
-def top_level_keys(body: Column) -> Column:
-    """Top-level field names of a JSON object body; null when the body is not a JSON object."""
-    return F.json_object_keys(body)
+    return fields.isNotNull()
 
 
-def stamp_body(body: Column, keys: Column, ts_millis: Column) -> Column:
-    """The body as JSON text with top-level ``ts`` set to ``ts_millis``.
+def stamp_body(body: Column, own_ts: Column, ts_millis: Column) -> Column:
+    """The JSON object ``body`` as text with its top-level ``ts`` set to ``ts_millis``.
 
-    ``keys`` is ``top_level_keys(body)``. Most bodies carry no ``ts`` of their own; for them the
-    member is appended before the closing brace, leaving the rest of the text as it is. A body
-    that does carry ``ts`` is parsed into VARIANT and re-serialised without it (``stamp_ts``).
+    The member is appended before the closing brace, leaving the rest of the text as it is. Where
+    ``own_ts`` is true the body may carry ``ts`` itself, once or more; it is then written anew
+    without it, every other field keeping its name and value.
     """
-    ms = ts_millis.cast("string")
-    appended = F.when(F.size(keys) == 0, F.concat(F.lit('{"ts":'), ms, F.lit("}"))).otherwise(
-        F.regexp_replace(body, r"\}\s*$", F.concat(F.lit(',"ts":'), ms, F.lit("}"))))
-    return F.when(F.array_contains(keys, "ts"), stamp_ts(parse_body(body), ts_millis)).otherwise(appended)
+    fields = F.from_json(body, "map<string,variant>")
+    others = F.to_json(F.map_filter(fields, lambda name, value: name != F.lit("ts")))
+    text = F.when(own_ts, others).otherwise(body)
+    comma = F.when(text.rlike(r"^\s*\{\s*\}\s*$"), F.lit("")).otherwise(F.lit(","))
+    return F.concat(F.regexp_replace(text, r"\}\s*$", ""), comma, F.lit('"ts":'), ts_millis.cast("string"), F.lit("}"))

@@ -134,11 +134,14 @@ def hourly_active_accounts(activity: DataFrame) -> DataFrame:
             .agg(F.countDistinct("uid").alias("accounts")))
 
 
-def approx_active_devices_by_hour(activity: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """log_date, log_hour, devices: HyperLogLog++ estimate of distinct devices per hour."""
+def approx_active_devices_by_hour(activity: DataFrame, lg_k: int = 14) -> DataFrame:
+    """log_date, log_hour, devices: estimated distinct devices per hour, within about 1%.
+
+    A sketch lists the hashes of its first devices, so small hours are counted, not estimated.
+    """
     return (with_device(activity)
             .groupBy("log_date", "log_hour")
-            .agg(F.approx_count_distinct("mid", rsd).alias("devices")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("mid", lg_k)).alias("devices")))
 
 
 def active_accounts_by_day(activity: DataFrame) -> DataFrame:

@@ -11,9 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from retailpulse.functions.jsonlog import (
-    is_object_fields, read_fields, stamp_body, top_level_keys,
-)
+from retailpulse.functions.jsonlog import is_object_fields, read_fields, stamp_body
 from retailpulse.functions.timeutil import utc_date, utc_hour
 
 STARTUP = "startup"
@@ -35,12 +33,16 @@ def topic_of(log_type: Column) -> Column:
     return F.when(log_type == F.lit(STARTUP), F.lit(STARTUP)).otherwise(F.lit(EVENT))
 
 
+def _has_ts() -> Column:
+    return F.array_contains(F.json_object_keys("body"), "ts")
+
+
 def stamp_ingest_time(posts: DataFrame) -> DataFrame:
     """post_id, value (the body with ts = receipt time in epoch ms), ts; object bodies only."""
     ts = F.unix_millis(F.col("received_at"))
-    p = posts.select("post_id", "body", ts.alias("ts"), top_level_keys(F.col("body")).alias("_k"))
-    out = p.filter(F.col("_k").isNotNull()) \
-        .select("post_id", stamp_body(F.col("body"), F.col("_k"), F.col("ts")).alias("value"), "ts")
+    p = posts.select("post_id", "body", ts.alias("ts"), read_fields(F.col("body"), ["logType"]).alias("_j"))
+    out = p.filter(is_object_fields(F.col("_j"))) \
+        .select("post_id", stamp_body(F.col("body"), _has_ts(), F.col("ts")).alias("value"), "ts")
     return distinct_posts_by_id(out)
 
 
@@ -61,12 +63,11 @@ def stamped_and_routed(posts: DataFrame) -> DataFrame:
     Copies of a post are not dropped here; batch callers drop them, streams use a watermark.
     """
     ts = F.unix_millis(F.col("received_at"))
-    p = posts.select("post_id", "received_at", "body", top_level_keys(F.col("body")).alias("_k"),
-                     read_fields(F.col("body"), ["logType"]).alias("_j"))
-    return p.filter(F.col("_k").isNotNull()).select(
+    p = posts.select("post_id", "received_at", "body", read_fields(F.col("body"), ["logType"]).alias("_j"))
+    return p.filter(is_object_fields(F.col("_j"))).select(
         "post_id",
         topic_of(F.col("_j.logType")).alias("topic"),
-        stamp_body(F.col("body"), F.col("_k"), ts).alias("value"),
+        stamp_body(F.col("body"), _has_ts(), ts).alias("value"),
         "received_at",
         utc_date(F.col("received_at")).alias("dt"),
     )

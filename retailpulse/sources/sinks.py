@@ -5,14 +5,16 @@ write, below a day column where the layout asks for one. Rows of a repeated micr
 their key when the table is read (``resolve_latest``), so restarts, half-written batches and new
 checkpoints neither lose nor double anything; ``compact`` folds the writes into one new generation.
 
-Topics and the archive have no keys. There a stream's batch is written once: its folder names the query
-and the batch, and a repeated batch finds it. Outside a stream the folder names the rows' fingerprint, so
-the same rows are written once and others are added. Nothing is ever deleted or overwritten.
+Topics and the archive have no keys. There a stream's batch is stored once: its folders, one per topic
+or day, name the query and the batch. Each folder appears whole or not at all, and a repeated batch adds
+those that are missing. Outside a stream the folder names the rows' fingerprint, so the same rows are
+stored once and others are added. Nothing stored is ever deleted or overwritten.
 """
 
 from __future__ import annotations
 
 import time
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,13 +24,15 @@ from pyspark.sql import types as T
 BATCH_COL = "batch_id"
 
 
-def _batch_written(spark: SparkSession, path: str, name: str) -> bool:
-    """True when a folder of the batch exists in any partition under ``path``."""
-    jvm = spark.sparkContext._jvm
-    glob = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/*/{BATCH_COL}={name}")
-    fs = glob.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    found = fs.globStatus(glob)
-    return found is not None and len(found) > 0
+def _file_system(spark: SparkSession, path: str):
+    """The file system of ``path``, and a maker of its paths."""
+    make = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    return make(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), make
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, make = _file_system(spark, path)
+    return fs.exists(make(path))
 
 
 def _fingerprint(df: DataFrame) -> str:
@@ -40,8 +44,19 @@ def _fingerprint(df: DataFrame) -> str:
 def _append_text(df: DataFrame, path: str, batch_id: int | None, outer: str) -> None:
     query = df.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId") or "batch"
     name = f"rows-{_fingerprint(df)}" if batch_id is None else f"{query}-{int(batch_id)}"
-    if not _batch_written(df.sparkSession, path, name):
-        df.withColumn(BATCH_COL, F.lit(name)).write.mode("append").partitionBy(outer, BATCH_COL).text(path)
+    # The rows are written aside, out of readers' sight, and their folders moved into place whole.
+    staged = f"{path.rstrip('/')}/_staged-{uuid.uuid4().hex}"
+    df.withColumn(BATCH_COL, F.lit(name)).write.partitionBy(outer, BATCH_COL).text(staged)
+    fs, make = _file_system(df.sparkSession, path)
+    for found in fs.globStatus(make(f"{staged}/*/{BATCH_COL}=*")) or []:
+        folder = found.getPath()
+        place = make(make(path, folder.getParent().getName()), folder.getName())
+        if fs.exists(place):
+            continue
+        fs.mkdirs(place.getParent())
+        if not fs.rename(folder, place):
+            raise OSError(f"can't move {folder} to {place}")
+    fs.delete(make(staged), True)
 
 
 def write_keyed_batch(df: DataFrame, path: str, day_col: str | None = None) -> None:

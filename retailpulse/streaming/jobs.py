@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from retailpulse.functions.timeutil import MICROS_PER_DAY
+from retailpulse.functions.timeutil import MICROS_PER_DAY, utc_date
 from retailpulse.operators import activity as act
 from retailpulse.operators import alerts, cdc, ingest, orders, sales
 from retailpulse.sources import sinks
@@ -74,8 +74,19 @@ def _dedupe_posts(posts: DataFrame, lateness: str) -> DataFrame:
     return posts.withWatermark("received_at", lateness).dropDuplicatesWithinWatermark(["post_id"])
 
 
-def _dedupe_entries(entries: DataFrame, lateness: str) -> DataFrame:
-    return entries.withWatermark("executed_at", lateness).dropDuplicatesWithinWatermark(["entry_id"])
+def _not_stored(rows: DataFrame, table: str, schema: T.StructType, keys: list[str]) -> DataFrame:
+    """The rows of a micro-batch, once per key, that the keyed table at ``table`` doesn't hold yet.
+
+    The table is partitioned by ``dt``, the day of the message's own time. Copies share that time,
+    so only the batch's days are read, and a message counts however late it comes.
+    """
+    once = rows.dropDuplicates(keys)
+    if not sinks.exists(rows.sparkSession, table):
+        return once
+    stored = (sinks.read_keyed(rows.sparkSession, table, schema, "dt")
+              .filter(F.col("dt").isin(*_touched_days(rows, "dt")) | F.col("dt").isNull())
+              .select(*[F.col(k).alias(f"stored_{k}") for k in keys]))
+    return once.join(stored, [F.col(k).eqNullSafe(F.col(f"stored_{k}")) for k in keys], "left_anti")
 
 
 # ---------------------------------------------------------------- collector
@@ -88,12 +99,10 @@ COLLECTED_SCHEMA = T.StructType([
 
 
 def start_collect_and_route_logs(posts: DataFrame, folders: Folders, once: bool = False,
-                                 lateness: str = LATENESS,
                                  kafka_options: dict[str, str] | None = None) -> list[StreamingQuery]:
     """Stamps each log with its receipt time, publishes it to its topic, archives it by day,
-    and sets unparseable bodies aside. Copies of a post within the lateness are dropped."""
-    unique = _dedupe_posts(posts.select("post_id", "received_at", "body"), lateness)
-
+    and sets unparseable bodies aside. Every post is published once, in whatever order posts and
+    their copies arrive: the ``collected`` table, written last, tells which ones have been."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         parsed = ingest.with_reject_reason(batch).persist()
         try:
@@ -101,19 +110,19 @@ def start_collect_and_route_logs(posts: DataFrame, folders: Folders, once: bool
                 .select("post_id", "received_at", "body")
             sinks.write_keyed_batch(rejects, folders.at("rejects"))
             out = ingest.stamped_and_routed(parsed.select("post_id", "received_at", "body"))
-            out = out.persist()
+            out = _not_stored(out, folders.at("collected"), COLLECTED_SCHEMA, ["post_id"]).persist()
             sinks.write_topics(out, folders.at("topics"), batch_id, kafka_options)
             sinks.write_archive(out, folders.at("archive"), batch_id)
-            sinks.write_keyed_batch(out, folders.at("collected"))
+            sinks.write_keyed_batch(out, folders.at("collected"), "dt")
             out.unpersist()
         finally:
             parsed.unpersist()
 
-    return [_start(unique, "collect_and_route_logs", folders, handle, once)]
+    return [_start(posts.select("post_id", "received_at", "body"), "collect_and_route_logs", folders, handle, once)]
 
 
 def read_collected(spark: SparkSession, folders: Folders) -> DataFrame:
-    rows = sinks.read_keyed(spark, folders.at("collected"), COLLECTED_SCHEMA)
+    rows = sinks.read_keyed(spark, folders.at("collected"), COLLECTED_SCHEMA, "dt")
     return sinks.resolve_latest(rows, ["post_id"], ["received_at"], COLLECTED_SCHEMA.fieldNames())
 
 
@@ -122,31 +131,29 @@ def read_collected(spark: SparkSession, folders: Folders) -> DataFrame:
 MESSAGE_SCHEMA = T.StructType([
     T.StructField("entry_id", T.LongType()), T.StructField("row_index", T.IntegerType()),
     T.StructField("topic", T.StringType()), T.StructField("value", T.StringType()),
-    T.StructField("executed_at", T.TimestampType()),
+    T.StructField("executed_at", T.TimestampType()), T.StructField("dt", T.DateType()),
 ])
 
 
 def start_binlog_to_order_messages(entries: DataFrame, folders: Folders, once: bool = False,
-                                   lateness: str = LATENESS,
                                    kafka_options: dict[str, str] | None = None) -> list[StreamingQuery]:
     """Relays inserted order and line rows as JSON messages on the 'order' and 'order_detail'
-    topics. A replayed entry publishes nothing new."""
-    unique = _dedupe_entries(entries, lateness)
-
+    topics. A replayed entry publishes nothing new, and a late one is published all the same."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        msgs = cdc.binlog_to_order_messages(batch).persist()
+        msgs = cdc.binlog_to_order_messages(batch).withColumn("dt", utc_date(F.col("executed_at")))
+        msgs = _not_stored(msgs, folders.at("messages"), MESSAGE_SCHEMA, ["entry_id", "row_index"]).persist()
         try:
             sinks.write_topics(msgs, folders.at("topics"), batch_id, kafka_options)
-            sinks.write_keyed_batch(msgs, folders.at("messages"))
+            sinks.write_keyed_batch(msgs, folders.at("messages"), "dt")
         finally:
             msgs.unpersist()
 
-    return [_start(unique, "binlog_to_order_messages", folders, handle, once)]
+    return [_start(entries, "binlog_to_order_messages", folders, handle, once)]
 
 
 def read_order_messages(spark: SparkSession, folders: Folders) -> DataFrame:
-    rows = sinks.read_keyed(spark, folders.at("messages"), MESSAGE_SCHEMA)
-    return sinks.resolve_latest(rows, ["entry_id", "row_index"], ["executed_at"], MESSAGE_SCHEMA.fieldNames())
+    rows = sinks.read_keyed(spark, folders.at("messages"), MESSAGE_SCHEMA, "dt")
+    return sinks.resolve_latest(rows, ["entry_id", "row_index"], ["executed_at"], MESSAGE_SCHEMA.fieldNames()).drop("dt")
 
 
 # ---------------------------------------------------------------- daily active devices

@@ -10,7 +10,7 @@ from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from retailpulse.operators import activity as act
-from retailpulse.operators import cdc, orders, sales, search
+from retailpulse.operators import alerts, cdc, ingest, orders, sales, search
 from retailpulse.sources import sinks
 from retailpulse.sources.tables import BINLOG_ENTRIES_SCHEMA
 
@@ -336,9 +336,32 @@ def test_other_messages_join_a_topic(spark):
     assert sorted(r.value for r in sinks.read_topics(spark, path).collect()) == ["a", "b", "c"]
 
 
-@pytest.mark.parametrize("body", ['{"a": 1} x', "{'a': 1}", '{"a": NaN}', "[1]", '{"a": 1'])
-def test_text_that_is_no_json_object_has_no_fields(spark, body):
-    from retailpulse.functions.jsonlog import is_object_fields, read_fields
-    rows = spark.createDataFrame([(body,), ('{"a": 1}',)], "body string")
-    found = rows.select("body", F.coalesce(is_object_fields(read_fields(F.col("body"), ["a"])), F.lit(False)).alias("ok")).collect()
-    assert [r.ok for r in found] == [False, True]
+# Bodies made up for the test: none of them is one JSON object.
+@pytest.mark.parametrize("body", ['{"a": 1} x', "{'a': 1}", '{"a": NaN}', "[1]", '{"a": 1', '{"a": 1}{"a": 2}', '{"a": 1},{"a": 2}',
+                                  '{"a": 1}],[{"a": 2}', "null", "", None])
+def test_text_that_is_no_json_object_is_rejected_everywhere(spark, body):
+    posts = spark.createDataFrame([(1, body), (2, '{"logType": "event", "mid": "m"}')], "post_id long, body string") \
+        .withColumn("received_at", F.timestamp_millis(F.lit(1)))
+    assert [r.post_id for r in ingest.stamp_ingest_time(posts).collect()] == [2]
+    assert [r.post_id for r in ingest.route_logs(posts).collect()] == [2]
+    assert [(r.post_id, r.reason) for r in ingest.log_parse_rejects(posts).collect()] == [(1, "unparseable")]
+
+
+def test_stamp_replaces_every_ts_and_keeps_all_else(spark):
+    # A body made up for the test, with ts and another field twice.
+    body = '{"ts": 1, "n": {"ts": 3, "x": null}, "ts": 2, "Ts": 4, "z": null, "a": 1, "a": 1}'
+    posts = spark.createDataFrame([(1, body), (2, " {} ")], "post_id long, body string").withColumn("received_at", F.timestamp_millis(F.lit(7)))
+    values = {r.post_id: json.loads(r.value) for r in ingest.stamp_ingest_time(posts).collect()}
+    assert values == {1: {"n": {"ts": 3, "x": None}, "Ts": 4, "z": None, "a": 1, "ts": 7}, 2: {"ts": 7}}
+
+
+def test_few_accounts_and_devices_are_counted_exactly(spark):
+    events = spark.range(60_000).select(
+        F.concat(F.lit("m"), F.floor(F.col("id") / 3)).alias("mid"), F.col("id").cast("string").alias("uid"),
+        F.lit("coupon").alias("event_id"), F.lit("2025-01-01").cast("date").alias("log_date"))
+    found = alerts.approx_coupon_accounts_per_device(events).groupBy("accounts").count().collect()
+    assert [tuple(r) for r in found] == [(3, 20_000)]
+    hours = spark.range(40_000).select(F.col("id").cast("string").alias("mid"), F.lit("2025-01-01").cast("date").alias("log_date"),
+                                       F.floor(F.col("id") / 20).alias("log_hour"))
+    found = act.approx_active_devices_by_hour(hours).groupBy("devices").count().collect()
+    assert [tuple(r) for r in found] == [(20, 2_000)]

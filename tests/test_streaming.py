@@ -1,11 +1,13 @@
 """Continuous jobs: equal to their batch counterparts whatever the batch cuts, replays or restarts."""
 
 import os
+import shutil
 import tempfile
 
 from pyspark.sql import functions as F
 
 from retailpulse.plans import activity, alerts, cdc, orders, sales
+from retailpulse.sources import sinks
 from retailpulse.sources.tables import (
     BINLOG_ENTRIES_SCHEMA, LOG_POSTS_SCHEMA, read_stream, read_table, user_info,
 )
@@ -108,6 +110,42 @@ def test_collector_archives_each_post_once(spark, sf0001):
     assert collected.select("post_id").distinct().count() == distinct_objects
 
 
+def test_late_messages_are_published(spark, sf0001):
+    """Files that come newest first, each day's with copies of the last one's, lose nothing."""
+    from retailpulse.plans import logs
+    posts, entries = folders(), folders()
+    for name, key, schema, start, f in [
+            ("log_posts", "received_at", LOG_POSTS_SCHEMA, jobs.start_collect_and_route_logs, posts),
+            ("binlog_entries", "executed_at", BINLOG_ENTRIES_SCHEMA, jobs.start_binlog_to_order_messages, entries)]:
+        table = read_table(spark, sf0001, name)
+        low, high = table.agg(F.min(key), F.max(key)).first()
+        middle = low + (high - low) / 2
+        for part in (F.col(key) >= middle, F.col(key) < middle, F.col(key) >= middle):
+            src = tempfile.mkdtemp(prefix="newest-first-")
+            table.filter(part).coalesce(1).write.parquet(f"{src}/part")
+            # Each run has a checkpoint of its own and the output of those before.
+            run = jobs.Folders(out=f.out, checkpoint=tempfile.mkdtemp(prefix="cp-"))
+            jobs.await_all(start(stream_of(spark, src, schema), run, once=True))
+    assert jobs.read_collected(spark, posts).count() == logs.route_logs(spark, sf0001).count()
+    assert spark.read.text(posts.at("topics")).count() == spark.read.text(posts.at("archive")).count() \
+        == logs.route_logs(spark, sf0001).count()
+    assert rows(jobs.read_order_messages(spark, entries)) == rows(cdc.binlog_to_order_messages(spark, sf0001))
+    assert spark.read.text(entries.at("topics")).count() == cdc.binlog_to_order_messages(spark, sf0001).count()
+
+
+def test_restart_completes_a_batch_that_was_not_committed(spark, sf0001):
+    src = split_table(spark, sf0001, "log_posts", "post_id", 1)
+    whole, stopped = folders(), folders()
+    jobs.await_all(jobs.start_collect_and_route_logs(stream_of(spark, src, LOG_POSTS_SCHEMA), whole, once=True))
+    # A copy of what a stop half-way through the batch leaves: one topic is stored, the rest and the commit aren't.
+    shutil.copytree(whole.at("topics/topic=startup"), stopped.at("topics/topic=startup"))
+    shutil.copytree(whole.checkpoint, stopped.checkpoint, ignore=shutil.ignore_patterns("commits"))
+    jobs.await_all(jobs.start_collect_and_route_logs(stream_of(spark, src, LOG_POSTS_SCHEMA), stopped, once=True))
+    expected = rows(sinks.read_topics(spark, whole.at("topics")))
+    assert rows(sinks.read_topics(spark, stopped.at("topics"))) == expected
+    assert jobs.read_collected(spark, stopped).count() == len(expected) == sinks.read_archive(spark, stopped.at("archive")).count()
+
+
 def test_backfills_equal_batch_on_odd_rows(spark, odd_dir):
     from retailpulse.plans import logs
     pairs = [
