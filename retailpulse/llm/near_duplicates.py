@@ -8,7 +8,8 @@ signatures agree in a coordinate as often as the texts' weighted shingle sets ar
 
 Texts that agree in all coordinates of a band meet in a bucket. There each is compared with four of the
 bucket's texts only, the first and last in two orders, so the number of pairs grows with the texts,
-not with the square of a bucket. Signatures settle most pairs, the shingles themselves the rest. Groups are the connected components of the pairs that are alike enough.
+not with the square of a bucket. The second order differs from band to band, so a text that meets the
+same others in several bands is compared with different ones. Signatures settle most pairs, the shingles themselves the rest. Groups are the connected components of the pairs that are alike enough.
 """
 
 from __future__ import annotations
@@ -31,8 +32,8 @@ COORDINATES = BANDS * BAND_ROWS
 #: are taken, and those between are settled by their shingles.
 BELOW, ABOVE = 0.17, 0.14
 
-#: Flips every other bit of a node, which sets a second order.
-TURN = 0x5555555555555555
+#: The second order in a bucket is one of so many, by its band.
+ORDERS = 4
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -138,9 +139,9 @@ def near_pairs(rows: DataFrame, least: float) -> DataFrame:
     """The ``a, b`` of nodes that met in a bucket and are alike, from stored sketches."""
     members = rows.groupBy("node").agg(F.first("bands").alias("bands")).select("node", F.explode("bands").alias("band"))
     members = tables.stored(members, "band-members")
-    turned = F.col("node").bitwiseXOR(F.lit(TURN))
+    order = F.xxhash64("node", F.pmod("band", F.lit(ORDERS)))
     buckets = (members.groupBy("band").agg(F.min("node").alias("first"), F.max("node").alias("last"),
-                                           F.min(turned).bitwiseXOR(F.lit(TURN)).alias("second"), F.max(turned).bitwiseXOR(F.lit(TURN)).alias("third"))
+                                           F.min_by("node", order).alias("second"), F.max_by("node", order).alias("third"))
                .where(F.col("first") != F.col("last")))
     buckets = tables.stored(buckets, "buckets")
     met = (tables.flagged(members, buckets, "band").where("maybe").join(buckets, "band")
