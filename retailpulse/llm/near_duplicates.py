@@ -6,10 +6,13 @@ signature's coordinates, where only the earliest dart stays. A text takes darts
 yields a few for every coordinate, so long texts cost hardly more than their shingles, and two
 signatures agree in a coordinate as often as the texts' weighted shingle sets are alike.
 
-Texts that agree in all coordinates of a band meet in a bucket. There each is compared with four of the
-bucket's texts only, the first and last in two orders, so the number of pairs grows with the texts,
-not with the square of a bucket. The second order differs from band to band, so a text that meets the
-same others in several bands is compared with different ones. Signatures settle most pairs, the shingles themselves the rest. Groups are the connected components of the pairs that are alike enough.
+Texts that agree in all coordinates of a band meet in a bucket. There each is first compared with four of
+the bucket's texts, the first and last in two orders. The second order differs from band to band, so a text
+that meets the same others in several bands is compared with different ones. Signatures settle most pairs,
+the shingles themselves the rest. This joins most of a bucket into few classes. Texts of a bucket that are
+still in different classes are then all compared with each other by their shingles, block by block, so every
+two texts that meet are either compared or already in one class. Groups are the connected components of the
+pairs that are alike enough.
 """
 
 from __future__ import annotations
@@ -35,6 +38,11 @@ BELOW, ABOVE = 0.17, 0.14
 #: The second order in a bucket is one of so many, by its band.
 ORDERS = 4
 
+#: Texts of a bucket are compared with each other in blocks of about so many.
+BLOCK = 128
+#: Shingles whose occurrences are multiplied at once when two blocks are compared.
+COLUMNS = 4096
+
 
 def mixed(x: np.ndarray) -> np.ndarray:
     """Spreads 64-bit keys; the finalizer of the splitmix64 generator."""
@@ -135,15 +143,20 @@ def with_both(pairs: DataFrame, nodes: DataFrame, column: str) -> DataFrame:
             .join(nodes.select(F.col("node").alias("b"), F.col(column).alias("other")), "b"))
 
 
-def near_pairs(rows: DataFrame, least: float) -> DataFrame:
-    """The ``a, b`` of nodes that met in a bucket and are alike, from stored sketches."""
+def band_buckets(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``node, band`` of each node's bands, and the buckets of two or more nodes, from stored sketches."""
     members = rows.groupBy("node").agg(F.first("bands").alias("bands")).select("node", F.explode("bands").alias("band"))
     members = tables.stored(members, "band-members")
     order = F.xxhash64("node", F.pmod("band", F.lit(ORDERS)))
     buckets = (members.groupBy("band").agg(F.min("node").alias("first"), F.max("node").alias("last"),
-                                           F.min_by("node", order).alias("second"), F.max_by("node", order).alias("third"))
+                                           F.min_by("node", order).alias("second"), F.max_by("node", order).alias("third"),
+                                           F.count("*").alias("n_nodes"))
                .where(F.col("first") != F.col("last")))
-    buckets = tables.stored(buckets, "buckets")
+    return members, tables.stored(buckets, "buckets")
+
+
+def near_pairs(rows: DataFrame, members: DataFrame, buckets: DataFrame, least: float) -> DataFrame:
+    """The ``a, b`` of nodes that are alike, of those that are compared with four of their bucket."""
     met = (tables.flagged(members, buckets, "band").where("maybe").join(buckets, "band")
            .select(F.col("node").alias("a"), F.explode(F.array_distinct(F.array("first", "last", "second", "third"))).alias("b"))
            .where(F.col("a") != F.col("b")).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
@@ -159,6 +172,67 @@ def near_pairs(rows: DataFrame, least: float) -> DataFrame:
     return found.where(F.col("estimate") >= least + ABOVE).select("a", "b").union(settled.select("a", "b"))
 
 
+def linked_classes(part: pa.Table, least: float) -> pa.Table:
+    """``a, b``: links that join the classes of ``node_class, shingles`` with texts that are alike."""
+    lists = part.column("shingles").combine_chunks()
+    sizes = np.diff(lists.offsets.to_numpy())
+    owners = np.repeat(np.arange(len(sizes)), sizes)
+    _, place, uses = np.unique(lists.flatten().to_numpy(), return_inverse=True, return_counts=True)
+    several = uses > 1  # others are in no intersection
+    owners, place = owners[several[place]], (np.cumsum(several) - 1)[place[several[place]]]
+    order = np.argsort(place, kind="stable")
+    owners, place = owners[order], place[order]
+    common = np.zeros((len(sizes), len(sizes)))
+    for start in range(0, int(several.sum()), COLUMNS):
+        some = slice(*np.searchsorted(place, [start, start + COLUMNS]))
+        has = np.zeros((len(sizes), COLUMNS), np.float32)
+        has[owners[some], place[some] - start] = 1
+        common += has @ has.T
+    classes = part.column("node_class").to_numpy()
+    linked = (common >= least * (sizes[:, None] + sizes - common)) | (classes[:, None] == classes)
+    lowest, before = np.arange(len(sizes)), None
+    while before is None or (lowest != before).any():
+        before, lowest = lowest, np.where(linked, lowest, len(sizes)).min(axis=1)
+    found = np.unique(np.stack([classes, classes[lowest]], axis=1)[classes != classes[lowest]], axis=0)
+    return pa.table({"a": pa.array(found[:, 0]), "b": pa.array(found[:, 1])})
+
+
+def class_links(rows: DataFrame, members: DataFrame, buckets: DataFrame, labels: DataFrame, least: float) -> DataFrame:
+    """The ``a, b`` of classes with texts that met in a bucket and are alike.
+
+    In buckets of up to three nodes all pairs have been compared. In the others, nodes outside the bucket's
+    largest class are compared with all of the bucket. Both kinds are dealt into blocks, and any two blocks
+    are compared by themselves, so a large bucket is spread over many tasks.
+    """
+    large = buckets.where(F.col("n_nodes") > 3).select("band")
+    placed = (tables.semi_join(members, large, "band").join(labels, "node", "left")
+              .select("node", "band", F.coalesce("label", "node").alias("node_class")))
+    placed = tables.stored(placed, "large-buckets")
+    sizes = (placed.groupBy("band", "node_class").count().groupBy("band")
+             .agg(F.max_by("node_class", F.struct("count", "node_class")).alias("largest"), F.max("count").alias("n_largest"), F.sum("count").alias("n"))
+             .where(F.col("n_largest") < F.col("n"))
+             .select("band", "largest", F.ceil((F.col("n") - F.col("n_largest")) / BLOCK).alias("others"), F.ceil(F.col("n_largest") / BLOCK).alias("blocks")))
+    in_largest = F.col("node_class") == F.col("largest")
+    block = F.when(in_largest, F.col("others") + F.pmod(F.xxhash64("node"), "blocks")).otherwise(F.pmod(F.xxhash64("node"), "others"))
+    last = F.col("others") - 1 + F.when(in_largest, 0).otherwise(F.col("blocks"))
+    dealt = (placed.join(sizes, "band").withColumn("block", block)
+             .select("node", "node_class", "band", "block", F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("other"))
+             .where(F.col("block") != F.col("other"))
+             .select("node", "node_class", "band", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two")))
+    dealt = tables.stored(dealt, "bucket-blocks")
+    sets = (tables.semi_join(rows.select("node", "shingles"), dealt.select("node").distinct(), "node")
+            .groupBy("node").agg(F.first("shingles").alias("shingles")))
+    return (dealt.join(sets, "node").select("band", "one", "two", "node_class", "shingles").groupBy("band", "one", "two")
+            .applyInArrow(lambda part: linked_classes(part, least), "a long, b long").distinct())
+
+
+def components(links: DataFrame) -> DataFrame:
+    """``node, label`` of each node in the links ``a, b``; nodes of a connected component share a label."""
+    # Both ends of a link hang on its second node, which is what links the components.
+    edges = links.select(F.explode(F.array("a", "b")).alias("uid"), F.col("b").alias("mid")).distinct()
+    return ring_labels(links.sparkSession, edges).withColumnRenamed("uid", "node")
+
+
 def duplicate_classes(docs: DataFrame, row_key: Column | None = None, least: float = 0.8) -> DataFrame:
     """The class of near duplicates of each row of ``docs(doc_id, text)``.
 
@@ -169,12 +243,13 @@ def duplicate_classes(docs: DataFrame, row_key: Column | None = None, least: flo
     of their own, null included.
     """
     rows = tables.stored(sketches(docs, row_key), "dart-signatures")
-    links = tables.stored(near_pairs(rows, least), "near-pairs")
-    # Both ends of a link hang on its second text, which is what links the components.
-    edges = links.select(F.explode(F.array("a", "b")).alias("uid"), F.col("b").alias("mid")).distinct()
-    labels = ring_labels(docs.sparkSession, edges).withColumnRenamed("uid", "node")
+    members, buckets = band_buckets(rows)
+    labels = components(tables.stored(near_pairs(rows, members, buckets, least), "near-pairs"))
+    joined = components(tables.stored(class_links(rows, members, buckets, labels, least), "class-links"))
+    joined = joined.select(F.col("node").alias("class"), F.col("label").alias("joined"))
     classed = (rows.select("row_key", "doc_id", "node").join(labels, "node", "left")
-               .select("row_key", "doc_id", F.coalesce("label", "node").alias("class")))
+               .select("row_key", "doc_id", F.coalesce("label", "node").alias("class")).join(joined, "class", "left")
+               .select("row_key", "doc_id", F.coalesce("joined", "class").alias("class")))
     classed = tables.stored(classed, "near-classes")
     best = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key"))
     classes = classed.groupBy("class").agg(best.alias("best"), F.count("*").alias("class_size"))

@@ -58,6 +58,27 @@ def test_near_duplicates(spark):
     assert near_duplicates.duplicate_classes(documents(spark, texts).limit(0)).count() == 0
 
 
+def test_large_groups_lose_no_link(spark):
+    # Made-up copies of one text. Most differ in three words and are alike only through the few that differ in one.
+    rng = np.random.default_rng(7)
+    texts = []
+    for i in range(600):
+        words = [f"w{k}" for k in range(200)]
+        for at in rng.choice(200, 1 if i % 50 == 0 else 3, replace=False):
+            words[at] = f"new{i}x{at}"
+        texts.append(words)
+    sets = [{tuple(t[k:k + 5]) for k in range(196)} for t in texts]
+    label = list(range(len(texts)))
+    for i, a in enumerate(sets):
+        for j in range(i):
+            common = len(a & sets[j])
+            if label[i] != label[j] and common >= 0.8 * (len(a) + len(sets[j]) - common):
+                low, high = sorted((label[i], label[j]))
+                label = [low if x == high else x for x in label]
+    rows = near_duplicates.duplicate_classes(documents(spark, map(" ".join, texts))).collect()
+    assert {r.doc_id: r.class_id for r in rows} == {i: x + 1 for i, x in enumerate(label, 1)}
+
+
 def test_main_text_leaves_the_template_out(spark):
     # Made-up pages of one host; its slogan and its legal line have no telling names.
     page = ('<html><head><title>T</title><script>var a="<p>no</p>"</script></head><body><div><p>Slogan</p></div><nav>Menu</nav>'
