@@ -29,6 +29,8 @@ UNKNOWN = 1e-7
 LONGEST = 12
 #: Words whose scores a task keeps at hand; beyond it starts anew.
 MEMORY = 400_000
+#: Log likelihood per character by which texts of a language differ at least; texts of a few words scatter so far.
+SPREAD = 0.7
 BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -92,7 +94,7 @@ class Scorer:
         marks[self.hashes >> np.uint64(44)] = True
         self.marks = marks  # which leading bits a piece's hash can have
         self.known = Numbering()
-        self.scores = np.zeros((0, log_probability.shape[1]))
+        self.scores = np.zeros((0, log_probability.shape[1] + 1))
 
     @staticmethod
     def hash_of(text: str) -> int:
@@ -129,12 +131,14 @@ class Scorer:
         return result
 
     def score(self, texts: list[str]) -> np.ndarray:
+        """A row for each text: its log likelihood under each language, then its number of characters in words with their marks."""
         if len(self.known) > MEMORY:
             self.known, self.scores = Numbering(), self.scores[:0]
         numbered = [self.known.of(BLOCK.findall(text.lower())) for text in texts]
         new = sorted(list(self.known)[len(self.scores):], key=len)
         if new:
             fresh = np.concatenate([self.forward(new[i:i + 20_000]) for i in range(0, len(new), 20_000)])
+            fresh = np.column_stack([fresh, [len(word) + 1 for word in new]])
             scores = np.zeros((len(self.known), fresh.shape[1]))
             scores[:len(self.scores)] = self.scores
             scores[self.known.of(new)] = fresh
@@ -143,10 +147,11 @@ class Scorer:
 
 
 def identify(docs: DataFrame, langs: list[str], log_probability: np.ndarray, model_file: str, key: str = "doc_id") -> DataFrame:
-    """``key, lang_pred, score`` of each row of ``docs(key, text)``.
+    """``key, lang_pred, score, fit`` of each row of ``docs(key, text)``.
 
-    ``score`` is the language's share of the likelihood, all languages being as likely before. A text
-    that is null or has no letter gets ``und`` and 0, as do all if no language was learned.
+    ``score`` is the language's share of the likelihood, all languages being as likely before. It says
+    nothing of whether the text is in any of them; ``fit`` does, the text's log likelihood per character.
+    A text that is null or has no letter gets ``und`` and 0, as do all if no language was learned.
     """
     model = docs.sparkSession.sparkContext.broadcast(log_probability)  # vocabulary size times languages
 
@@ -156,26 +161,39 @@ def identify(docs: DataFrame, langs: list[str], log_probability: np.ndarray, mod
             for at in range(0, part.num_rows, 1000):
                 some = part.slice(at, 1000)
                 texts = [text or "" for text in some.column(1).to_pylist()]
-                named, sure = ["und"] * len(texts), np.zeros(len(texts))
+                named, sure, fit = ["und"] * len(texts), np.zeros(len(texts)), np.zeros(len(texts))
                 worded = [i for i, text in enumerate(texts) if langs and any(map(str.isalpha, text))]
                 if worded:
-                    scores = scorer.score([texts[i] for i in worded])
+                    found = scorer.score([texts[i] for i in worded])
+                    scores, sizes = found[:, :-1], found[:, -1]
                     best = scores.argmax(axis=1)
                     sure[worded] = 1 / np.exp(scores - scores.max(axis=1, keepdims=True)).sum(axis=1)
+                    fit[worded] = scores.max(axis=1) / np.maximum(sizes, 1)
                     for i, b in zip(worded, best):
                         named[i] = langs[b]
-                yield pa.RecordBatch.from_arrays([some.column(0), pa.array(named), pa.array(sure)], [key, "lang_pred", "score"])
+                yield pa.RecordBatch.from_arrays([some.column(0), pa.array(named), pa.array(sure), pa.array(fit)], [key, "lang_pred", "score", "fit"])
 
     rows = docs.select(key, F.col("text").cast("string").alias("text"))
-    return rows.mapInArrow(batches, rows.select(key).schema.add("lang_pred", "string").add("score", "double"))
+    return rows.mapInArrow(batches, rows.select(key).schema.add("lang_pred", "string").add("score", "double").add("fit", "double"))
 
 
 def drop_unknown_language(docs: DataFrame, model_file: str, least: float = 0.5) -> DataFrame:
-    """``docs`` without rows in none of the learned languages: no letters, or a score below ``least``."""
+    """``docs`` without rows in none of the learned languages.
+
+    These have no letters, a score below ``least``, or a fit that the language's own documents don't have:
+    twice as far below their median as the lowest thousandth of them.
+    """
     langs, log_probability = learn(docs, model_file)
     keyed = tables.with_row_key(docs)
-    found = identify(keyed, langs, log_probability, model_file, key="row_key")
-    return tables.keep_rows(keyed, found.where((F.col("lang_pred") != "und") & (F.col("score") >= least)))
+    labelled = keyed.select(F.struct("row_key", "lang").alias("row"), "text")
+    found = tables.stored(identify(labelled, langs, log_probability, model_file, key="row")
+                          .select("row.row_key", "row.lang", "lang_pred", "score", "fit"), "languages")
+    median, low = F.percentile_approx("fit", 0.5, 10000), F.percentile_approx("fit", 0.001, 10000)
+    limits = (found.where(F.col("lang") == F.col("lang_pred")).groupBy("lang_pred")
+              .agg((median - F.greatest(2 * (median - low), F.lit(SPREAD))).alias("limit")))
+    known = (found.where((F.col("lang_pred") != "und") & (F.col("score") >= least)).join(F.broadcast(limits), "lang_pred")
+             .where(F.col("fit") >= F.col("limit")))
+    return tables.keep_rows(keyed, known)
 
 
 def default_model_file() -> str:

@@ -54,7 +54,8 @@ def test_token_files_hold_whole_documents_in_order(spark, name):
 
 def test_token_files_of_odd_texts(spark, tmp_path):
     tokenizer = Tokenizer.from_file(token_store.default_tokenizer_file())
-    texts = [*ODD_TEXTS, "<|endoftext|>x <|startoftext|>", "ΑΣ ΑΣ. É́ x"]
+    texts = [*ODD_TEXTS, "<|endoftext|>x <|startoftext|>",
+             "ΑΣ ΑΣ. É́ x"]
     docs = documents(spark, texts)
     token_store.write_tokens(docs, token_store.default_tokenizer_file(), f"{tmp_path}/some")
     rows = {r.doc_id: r for r in token_store.checksums(token_store.read_tokens(spark, f"{tmp_path}/some")).collect()}
@@ -97,3 +98,16 @@ def test_languages_of_odd_texts(spark):
     assert {r.lang_pred for r in language_id.identify(docs, [], np.zeros((0, 0)), model).collect()} == {"und"}
     kept = language_id.drop_unknown_language(docs, model)
     assert kept.columns == docs.columns and not {1, 2, 3, 13} & {r.doc_id for r in kept.collect()}
+
+
+def test_texts_in_unlearned_languages_are_dropped(spark):
+    # Made-up sentences in languages that no document of the table is labelled with.
+    foreign = ["Wczoraj wieczorem poszliśmy na długi spacer wzdłuż rzeki. Potem wróciliśmy do domu i zjedliśmy kolację.",
+               "Eilen illalla kävelimme pitkään joen rannalla. Sitten palasimme kotiin ja söimme lämpimän illallisen.",
+               "Вчера вечером мы долго гуляли вдоль реки. Потом мы вернулись домой и съели тёплый ужин.",
+               "昨天晚上我们沿着河边散步了很久。然后我们回到家里吃了一顿热饭。", "xqzv kjwpt bnmgh qwrtz plkjh vcxzb"]
+    docs = spark.read.parquet(f"{folder('sf0.01')}/documents.parquet").select("doc_id", "text", "lang")
+    added = spark.createDataFrame([(-1 - i, text, None) for i, text in enumerate(foreign)], docs.schema)
+    kept = {r.doc_id for r in language_id.drop_unknown_language(docs.union(added), language_id.default_model_file()).collect()}
+    named = {r.doc_id for r in docs.collect() if r.lang and any(map(str.isalpha, r.text or ""))}
+    assert not {i for i in kept if i is not None and i < 0} and len(named - kept) <= 0.002 * len(named)
