@@ -34,6 +34,9 @@ LAYOUT = {
 MEMORY = 400_000
 
 
+#: The tokenizer's words. U+001C to U+001F are white space to Python but not to the tokenizer, which has ids for them.
+WORD = re.compile(r"[\S\x1c-\x1f]+")
+SEPARATORS = re.compile(r"[\x1c-\x1f]")
 #: A letter or digit, then ASCII punctuation to the end but no apostrophe or underscore: two tokens' border.
 PUNCTUATED = re.compile(r"(.*[^\W_])([!-&(-/:-@\[-^`{-~]+)")
 
@@ -61,7 +64,7 @@ class WordEncoder:
         """Little-endian 32-bit ids of each text, with ``end`` behind them."""
         if len(self.known) > MEMORY:
             self.forget()
-        numbered = [self.known.of(text.split()) for text in texts]
+        numbered = [self.known.of(WORD.findall(text) if SEPARATORS.search(text) else text.split()) for text in texts]
         parts = [self.parts(word) for word in list(self.known)[len(self.ids):]]
         new = list({part for both in parts for part in both if part not in self.stems})
         # A word of letters alone is one match of the split pattern, and its last id ends a word. So

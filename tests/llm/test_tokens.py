@@ -55,6 +55,7 @@ def test_token_files_hold_whole_documents_in_order(spark, name):
 def test_token_files_of_odd_texts(spark, tmp_path):
     tokenizer = Tokenizer.from_file(token_store.default_tokenizer_file())
     texts = [*ODD_TEXTS, "<|endoftext|>x <|startoftext|>",
+             "alpha\x1cbeta", "\x1d one \x1e\x1f two.\x1c \x1c", "a\x85b\u2028c\u3000d\xa0e\x1f\x0b\x1fF",  # made-up control characters
              "ΑΣ ΑΣ. É́ x"]
     docs = documents(spark, texts)
     token_store.write_tokens(docs, token_store.default_tokenizer_file(), f"{tmp_path}/some")
