@@ -4,7 +4,7 @@ Pages of one host share a template. Each page's DOM tree is reduced to an outlin
 like siblings is one node, and aligned with the outline of the host's reference page by simple tree
 matching. A node whose text is the same on all pages of the host belongs to the template; the slots
 that vary hold content. Of those, elements that say they are no content (menus, adverts, forms and so
-on) are left out as well.
+on) are left out as well, unless they hold the article or most of the text that varies.
 """
 
 from __future__ import annotations
@@ -26,7 +26,9 @@ from retailpulse.llm import tables
 TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(script|style|template|noscript|svg|iframe|textarea|select|title)\b[^>]*>.*?(?:</\1\s*>|$)"
                    r"|<(/?)([a-z][a-z0-9-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|$)|<[!?/][^>]*(?:>|$)|([^<]+|<)", re.I | re.S)
 ATTRIBUTE = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
-HIDDEN = re.compile(r"\bhidden\b(?!\s*=\s*[\"']?false)|display\s*:\s*none", re.I)
+#: An attribute's name and value.
+ANY_ATTRIBUTE = re.compile(r"([^\s=\"'/>]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?")
+HIDING_STYLE = re.compile(r"(?:^|[;\s])(?:display\s*:\s*none|visibility\s*:\s*hidden)\b", re.I)
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
@@ -36,7 +38,7 @@ ENDED = frozenset("p h1 h2 h3 h4 h5 h6".split())
 REPEATED = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
 ASIDE = frozenset("nav footer aside form button menu dialog head".split())
-#: Names in class, id or role of elements that hold no main text.
+#: Whole names in class, id or role of elements that hold no main text.
 ASIDE_NAMES = frozenset("""ad ads advert advertisement adverts advertising sponsor sponsored promo promotion banner cookie cookies consent
     gdpr notice notices alert popup modal overlay nav navbar navigation menu menubar breadcrumb breadcrumbs pagination pager sidebar aside
     complementary contentinfo footer header masthead comment comments disqus reply replies respond share sharing social related recommended
@@ -44,13 +46,22 @@ ASIDE_NAMES = frozenset("""ad ads advert advertisement adverts advertising spons
 MAIN = frozenset(("article", "main"))
 
 
+def hidden(attributes: str) -> bool:
+    """Whether a tag has the attribute ``hidden`` or a style that hides its element."""
+    for name, *values in ANY_ATTRIBUTE.findall(attributes):
+        value = next(filter(None, values), "")
+        if name.lower() == "hidden" and value.lower() != "false" or name.lower() == "style" and HIDING_STYLE.search(value):
+            return True
+    return False
+
+
 class Element:
     __slots__ = ("tag", "names", "aside", "children")
 
     def __init__(self, tag: str, attributes: str = ""):
         self.tag = tag
         self.names = " ".join(next(filter(None, m), "") for m in ATTRIBUTE.findall(attributes)) if "=" in attributes else ""
-        self.aside = tag in ASIDE or bool(ASIDE_NAMES & set(re.split(r"[^a-z]+", self.names.lower()))) or bool(attributes and HIDDEN.search(attributes))
+        self.aside = tag in ASIDE or not ASIDE_NAMES.isdisjoint(self.names.lower().split()) or bool(attributes) and hidden(attributes)
         self.children: list[Element | str] = []
 
 
@@ -151,17 +162,45 @@ def numbered(node: Outline, inside: bool = False) -> Iterator[tuple[Outline, boo
         yield from numbered(child, inside)
 
 
-def blocks(element: Element, skipped: set[int]) -> Iterator[str]:
-    """The text of each block in page order, its white space as it stands."""
+def holders(tree: Element, skipped: set[int]) -> set[int]:
+    """Elements that are or hold the page's longest article, or have more than half of its text outside ``skipped``."""
+    parents: dict[int, Element] = {}
+    sizes: dict[int, int] = {}
+    articles: list[Element] = []
+
+    def measure(element: Element) -> int:
+        size = 0
+        for child in element.children:
+            if isinstance(child, str):
+                size += len("".join(child.split()))
+            elif id(child) not in skipped:
+                parents[id(child)] = element
+                size += measure(child)
+        sizes[id(element)] = size
+        if element.tag in MAIN and size:
+            articles.append(element)
+        return size
+
+    total = measure(tree)
+    found = {key for key, size in sizes.items() if 2 * size > total}
+    at = max(articles, key=lambda article: sizes[id(article)], default=None)
+    while at is not None:
+        found.add(id(at))
+        at = parents.get(id(at))
+    return found
+
+
+def blocks(element: Element, skipped: set[int], held: set[int]) -> Iterator[str]:
+    """The text of each block in page order, its white space as it stands; elements in ``held`` are never aside."""
     for child in element.children:
         if isinstance(child, str):
             yield child
         elif child.tag == "br":
             yield " "
-        elif not child.aside and id(child) not in skipped:
+        elif id(child) not in skipped and (not child.aside or id(child) in held):
             edge = () if child.tag in INLINE else ("\x00",)
             yield from edge
-            yield from blocks(child, skipped)
+            yield from blocks(child, skipped, held)
             yield from edge
 
 
@@ -174,7 +213,7 @@ def main_text(page: str, reference: Outline | None = None, constant: frozenset[i
         for node, known in match(outline(tree), reference)[1]:
             if number[id(known)] in constant:
                 skipped.update(map(id, node.elements))
-    texts = (" ".join(block.split()) for block in "".join(x.replace("\x00", "") if x != "\x00" else x for x in blocks(tree, skipped)).split("\x00"))
+    texts = (" ".join(block.split()) for block in "".join(x.replace("\x00", "") if x != "\x00" else x for x in blocks(tree, skipped, holders(tree, skipped))).split("\x00"))
     return "\n".join(filter(None, texts))
 
 

@@ -91,6 +91,18 @@ def test_main_text_leaves_the_template_out(spark):
     assert html_extraction.extract(pages.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("page", [
+    '<div class="content has-sidebar"><p>{}</p></div>', '<article class="post no-comments"><p>{}</p></article>',
+    '<div style="overflow:hidden"><p>{}</p></div>', '<form><nav>Menu</nav><p>{}</p></form>',
+    '<div class="widget"><main>{}</main></div><div>Some more text, which is longer than the article of this page is</div>'])
+def test_elements_that_hold_the_article_stay(page):
+    text = "The ferry waited until the evening bell"
+    assert html_extraction.main_text(page.format(text)).split("\n")[0] == text
+    header = '<header class="entry-header"><h1>Title</h1></header>'
+    aside = '<p hidden>No</p><p style="color:red; visibility:hidden">No</p><p style="display:none">No</p><div class="box ad">No</div>'
+    assert html_extraction.main_text(f"{header}<p>{text}</p>{aside}") == f"Title\n{text}"
+
+
 def test_passages_of_the_sample_tables(spark):
     texts = [(r["doc_id"], (r["text"] or "").encode()) for r in table(spark, "odd")]
     expected = Counter((i, len(t), n, spans, hashlib.sha256(kept).hexdigest())
