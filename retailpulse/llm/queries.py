@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailpulse.llm import (bpe, exact_dedup, html_extraction, language_id, line_templates, mixing, near_duplicates, quality_rules,
-                             repeated_passages, tables, token_store)
+from retailpulse.llm import (bpe, centroid_clusters, exact_dedup, filter_audit, html_extraction, language_id, licence_scan, line_templates,
+                             mixing, near_duplicates, quality_rules, repeated_passages, tables, token_store)
 from retailpulse.sources.storage import job_folder
 
 #: Source weights of the default mix, in turn over the sources in code point order.
@@ -77,3 +77,27 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without strings of 400 bytes that occur elsewhere too."""
     rows = repeated_passages.remove_repeats(tables.documents(spark, data_dir))
     return rows.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document names a licence, by the base phrases and by the wordings of licences."""
+    places = F.filter("spans", lambda span: span["phrase"])
+    return (licence_scan.scan(tables.documents(spark, data_dir))
+            .select("doc_id", "n_words", F.size(places).cast("long").alias("n_base"),
+                    F.array_min(F.transform(places, lambda span: span["first"])).cast("long").alias("first_word"),
+                    F.array_max(F.transform(places, lambda span: span["first"])).cast("long").alias("last_word"),
+                    licence_scan.labels(phrases_only=True).alias("base_labels"), licence_scan.labels().alias("labels"),
+                    F.coalesce(F.array_max(F.transform("spans", lambda span: span["share"])), F.lit(0.0)).alias("score"),
+                    "spans"))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of every whole vector, and how close the vectors lie to their centroids."""
+    vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet").select(F.col("vec_id").alias("id"), "embedding")
+    return centroid_clusters.cluster(vectors).withColumnRenamed("id", "vec_id")
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five filters removes from every source, in every order of the filters."""
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
+    return filter_audit.audit(tables.documents(spark, data_dir), labels)
