@@ -8,6 +8,8 @@ table_name, event_type, executed_at, row_images`` where ``row_images`` holds one
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -97,6 +99,19 @@ def binlog_to_order_messages(entries: DataFrame) -> DataFrame:
                 F.to_json(F.map_from_entries("image")).alias("value"), "executed_at")
 
 
+def inserted_images(entries: DataFrame) -> DataFrame:
+    """topic, entry_id, row_index, executed_at, image of every inserted order and line row, copies of entries included."""
+    return functools.reduce(DataFrame.unionByName, (
+        insert_messages(entries, table, distinct=False).withColumn("topic", F.lit(topic)) for table, topic in INSERT_TOPICS.items()))
+
+
+def message_images(messages: DataFrame) -> DataFrame:
+    """The same from messages of the order and line topics; ``image`` is null where the text is no JSON object."""
+    columns = F.map_entries(F.from_json("value", "map<string,string>"))
+    image = F.transform(columns, lambda e: F.struct(e["key"].alias("name"), e["value"].alias("value")))
+    return messages.select("topic", F.col("position").alias("entry_id"), "row_index", F.col("happened_at").alias("executed_at"), image.alias("image"))
+
+
 def order_message_fields(msgs: DataFrame) -> DataFrame:
     """Typed order fields from order message images (one row per message)."""
     text = [image_value(F.col("image"), c).alias(c) for c in ORDER_TEXT_COLUMNS]
@@ -147,12 +162,17 @@ def order_reject_reason(typed: DataFrame) -> Column:
     return F.when(F.size(parts) > 0, F.array_join(parts, ","))
 
 
-def typed_order_messages(entries: DataFrame, distinct: bool = True) -> DataFrame:
-    """Every order message with its typed fields and ``reason`` (null when it passes)."""
-    typed = order_message_fields(insert_messages(entries, ORDER_TABLE, distinct))
+def checked_orders(msgs: DataFrame) -> DataFrame:
+    """Order messages with their typed fields and ``reason`` (null when they pass)."""
+    typed = order_message_fields(msgs)
     return typed.withColumn("reason", order_reject_reason(typed))
 
 
+def typed_order_messages(entries: DataFrame, distinct: bool = True) -> DataFrame:
+    """Every order message of the change log with its typed fields and ``reason``."""
+    return checked_orders(insert_messages(entries, ORDER_TABLE, distinct))
+
+
 def order_parse_rejects(entries: DataFrame) -> DataFrame:
     """entry_id, row_index, id, reason, raw_amount, raw_create_time of failing order messages."""
     return typed_order_messages(entries).filter(F.col("reason").isNotNull()) \

@@ -31,12 +31,12 @@ def coupon_abuse_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_throttle(spark: SparkSession, data_dir: str) -> DataFrame:
     """At most one alert document per device and clock minute."""
-    return alerts.alert_throttle(alerts.coupon_abuse_alerts(_events(spark, data_dir)))
+    return alerts.last_alerts(alerts.with_blocks(_events(spark, data_dir))).select(*alerts.DOC_COLUMNS)
 
 
 def coupon_alerts_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert documents and alerting devices per day, to watch the abuse rule's volume."""
-    return alerts.coupon_alerts_by_day(alerts.alert_throttle(alerts.coupon_abuse_alerts(_events(spark, data_dir))))
+    return alerts.coupon_alerts_by_day(alert_throttle(spark, data_dir))
 
 
 def approx_coupon_accounts_per_device(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Batch jobs that publish stamped logs to topic destinations and to the day archive.
 
 Both write under a new folder below the session's ``spark.checkpoint.dir`` (or a folder the
-caller names) and return what was written, read back from storage. A destination holds one
-publication: running a job again into the same destination adds nothing.
+caller names) and return what was written, read back from storage. Running a job again over the same logs
+into the same destination adds nothing.
 """
 
 from __future__ import annotations
@@ -19,12 +19,12 @@ from retailpulse.sources.topics import multi_topic_source
 
 def _stamped(spark: SparkSession, data_dir: str) -> DataFrame:
     posts = log_posts(spark, data_dir).select("post_id", "received_at", "body")
-    return ingest.stamped_and_routed(posts).dropDuplicates(["post_id"])
+    return ingest.stamped_and_routed(posts).dropDuplicates(["post_id"]).withColumnsRenamed({"post_id": "position", "received_at": "happened_at"})
 
 
 def topic_sink(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Publishes each stamped log, without a key, to its topic's destination and reads the
-    messages back (topic, value). Re-running over the same input replaces, never adds."""
+    messages back (topic, value). Only messages that the destination doesn't hold yet are added."""
     path = destination or job_folder(spark, "topic_sink")
     sinks.write_topics(_stamped(spark, data_dir), path)
     return sinks.read_topics(spark, path)

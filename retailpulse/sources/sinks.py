@@ -1,62 +1,38 @@
-"""Sinks: keyed tables, topic destinations and a text archive.
+"""Sinks: keyed tables, message topics and a text archive, all plain partitioned Spark writes.
 
 Keyed tables take every write. Each gets a ``batch_id`` folder of its own, numbered by the time of the
 write, below a day column where the layout asks for one. Rows of a repeated micro-batch are resolved by
 their key when the table is read (``resolve_latest``), so restarts, half-written batches and new
 checkpoints neither lose nor double anything; ``compact`` folds the writes into one new generation.
 
-Topics and the archive have no keys. There a stream's batch is stored once: its folders, one per topic
-or day, name the query and the batch. Each folder appears whole or not at all, and a repeated batch adds
-those that are missing. Outside a stream the folder names the rows' fingerprint, so the same rows are
-stored once and others are added. Nothing stored is ever deleted or overwritten.
+Topics and the archive have no keys. There the query and batch that write a row are a partition of the
+destination, and a write replaces the partitions that it fills. A repeated batch so replaces itself only.
 """
 
 from __future__ import annotations
 
 import time
-import uuid
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BATCH_COL = "batch_id"
 
+#: A message as topics hold it: its text, and where and when the logged row arose. Messages from elsewhere may lack the latter three.
+MESSAGE_SCHEMA = (T.StructType().add("value", "string").add("position", "long").add("row_index", "integer").add("happened_at", "timestamp"))
 
-def _file_system(spark: SparkSession, path: str):
-    """The file system of ``path``, and a maker of its paths."""
-    make = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    return make(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), make
 
-
-def exists(spark: SparkSession, path: str) -> bool:
-    fs, make = _file_system(spark, path)
-    return fs.exists(make(path))
-
-
-def _fingerprint(df: DataFrame) -> str:
-    hashed = df.select(F.xxhash64(*df.columns).alias("h"))
-    found = hashed.agg(F.count("*").alias("n"), F.sum(F.pmod("h", F.lit(1 << 31))).alias("low"), F.bit_xor("h").alias("all")).first()
-    return f"{found['n']}-{found['low'] or 0}-{(found['all'] or 0) & (1 << 64) - 1:x}"
-
-
-def _append_text(df: DataFrame, path: str, batch_id: int | None, outer: str) -> None:
-    query = df.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId") or "batch"
-    name = f"rows-{_fingerprint(df)}" if batch_id is None else f"{query}-{int(batch_id)}"
-    # The rows are written aside, out of readers' sight, and their folders moved into place whole.
-    staged = f"{path.rstrip('/')}/_staged-{uuid.uuid4().hex}"
-    df.withColumn(BATCH_COL, F.lit(name)).write.partitionBy(outer, BATCH_COL).text(staged)
-    fs, make = _file_system(df.sparkSession, path)
-    for found in fs.globStatus(make(f"{staged}/*/{BATCH_COL}=*")) or []:
-        folder = found.getPath()
-        place = make(make(path, folder.getParent().getName()), folder.getName())
-        if fs.exists(place):
-            continue
-        fs.mkdirs(place.getParent())
-        if not fs.rename(folder, place):
-            raise OSError(f"can't move {folder} to {place}")
-    fs.delete(make(staged), True)
+def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A stored table; one that no batch has written to yet is empty."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def write_keyed_batch(df: DataFrame, path: str, day_col: str | None = None) -> None:
@@ -70,8 +46,7 @@ def read_keyed(spark: SparkSession, path: str, schema: T.StructType, day_col: st
     """All stored rows of a keyed table, with their ``batch_id``."""
     if day_col and day_col not in schema.fieldNames():
         raise ValueError(f"{day_col} must be in the schema")
-    full = T.StructType(list(schema.fields) + [T.StructField(BATCH_COL, T.LongType())])
-    return spark.read.schema(full).parquet(path)
+    return _read_or_empty(spark, path, T.StructType(list(schema.fields) + [T.StructField(BATCH_COL, T.LongType())]))
 
 
 def resolve_latest(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
@@ -88,10 +63,10 @@ def resolve_latest(rows: DataFrame, keys: Sequence[str], order: Sequence[Column
         .select(*columns)
 
 
-def latest_snapshot(rows: DataFrame, part_col: str) -> DataFrame:
-    """Rows of a per-batch snapshot table: for each ``part_col`` value, those of its latest batch."""
-    latest = rows.groupBy(part_col).agg(F.max(BATCH_COL).alias("_latest"))
-    return rows.join(latest, part_col).filter(F.col(BATCH_COL) == F.col("_latest")).drop("_latest")
+def latest_snapshot(rows: DataFrame, *part_cols: str) -> DataFrame:
+    """Rows of a per-batch snapshot table: for each value of ``part_cols``, those of its latest batch."""
+    latest = rows.groupBy(*part_cols).agg(F.max(BATCH_COL).alias("_latest"))
+    return rows.join(latest, [*part_cols]).filter(F.col(BATCH_COL) == F.col("_latest")).drop("_latest")
 
 
 def compact(spark: SparkSession, path: str, target: str, schema: T.StructType, keys: Sequence[str],
@@ -102,29 +77,51 @@ def compact(spark: SparkSession, path: str, target: str, schema: T.StructType, k
     write_keyed_batch(resolved, target, day_col)
 
 
-def write_topics(messages: DataFrame, path: str, batch_id: int | None = None,
+def _replace_run(df: DataFrame, run: str, *outer: str):
+    """A writer that replaces what the same run has written before."""
+    return (df.withColumn("run", F.lit(run)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy(*outer, "run"))
+
+
+def _message_key() -> Column:
+    """What a message is known by: the row it stands for, or its text."""
+    row = F.concat_ws("-", "position", F.coalesce("row_index", F.lit(0)))
+    return F.when(F.col("position").isNull(), F.concat(F.lit("text "), "value")).otherwise(row)
+
+
+def write_topics(messages: DataFrame, path: str, run: str | None = None,
                  kafka_options: dict[str, str] | None = None) -> None:
-    """Publishes ``topic, value`` rows without a key, one destination per topic.
+    """Publishes ``topic`` and the columns of MESSAGE_SCHEMA, as far as given, one destination per topic.
 
-    With ``kafka_options`` (at least ``kafka.bootstrap.servers``) the rows go to Kafka topics;
-    otherwise each topic is a folder of JSON-lines text under ``path``. A stream's
-    repeated batch adds nothing.
+    With ``kafka_options`` (at least ``kafka.bootstrap.servers``) the rows go to Kafka topics without a key,
+    and where they arose to headers; otherwise each topic is a folder under ``path``. There ``run`` names
+    the query and batch that publish, and replaces what they have published before. Without it, messages
+    are added that the topic doesn't hold yet.
     """
-    msgs = messages.select("topic", "value")
+    missing = {f.name: F.lit(None).cast(f.dataType) for f in MESSAGE_SCHEMA if f.name not in messages.columns}
+    messages = messages.withColumns(missing).select("topic", *MESSAGE_SCHEMA.names)
     if kafka_options:
-        msgs.write.format("kafka").options(**kafka_options).save()
-        return
-    _append_text(msgs, path, batch_id, "topic")
+        sources = {"position": F.col("position"), "row_index": F.col("row_index"), "happened_at": F.unix_micros("happened_at")}
+        headers = F.array(*(F.struct(F.lit(name).alias("key"), value.cast("string").cast("binary").alias("value")) for name, value in sources.items()))
+        messages.select("topic", "value", headers.alias("headers")).write.format("kafka").options(**kafka_options).save()
+    elif run is not None:
+        _replace_run(messages, run, "topic").parquet(path)
+    else:
+        spark = messages.sparkSession
+        held = _read_or_empty(spark, path, T.StructType([*MESSAGE_SCHEMA.fields, T.StructField("topic", T.StringType())]))
+        held = held.select("topic", _message_key().alias("key")).distinct()
+        new = messages.withColumn("key", _message_key()).join(held, ["topic", "key"], "left_anti").drop("key")
+        new.withColumn("run", F.lit("batch")).write.mode("append").partitionBy("topic", "run").parquet(path)
 
 
 def read_topics(spark: SparkSession, path: str) -> DataFrame:
     """topic, value of every message in the topic folders under ``path``."""
-    return spark.read.text(path).select("topic", "value")
+    return _read_or_empty(spark, path, T.StructType([*MESSAGE_SCHEMA.fields, T.StructField("topic", T.StringType())])).select("topic", "value")
 
 
-def write_archive(lines: DataFrame, path: str, batch_id: int | None = None) -> None:
-    """JSON lines (``dt, value``) archived in one folder per day; a stream's batch once."""
-    _append_text(lines.select("dt", "value"), path, batch_id, "dt")
+def write_archive(lines: DataFrame, path: str, run: str = "batch") -> None:
+    """JSON lines (``dt, value``) archived in one folder per day; ``run`` replaces what it has archived of these days before."""
+    _replace_run(lines.select("dt", "value"), run, "dt").text(path)
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:

@@ -10,27 +10,29 @@
 * ``sale_detail_stream``      orders joined to lines and buyers, upserted by pair
 
 Each ``start_*`` function returns the started queries; each ``read_*`` function returns the
-resolved output table.
+resolved output table. Jobs read the raw log or change log, or the messages of its topics.
+
+What a job has to remember stands in its tables, not in streaming state: a batch adds its rows, and
+whatever depends on them is worked out anew from the stored rows with the same keys. So the tables end up
+the same however late or often a message comes, and wherever batches are cut.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from retailpulse.functions.timeutil import MICROS_PER_DAY, utc_date
+from retailpulse.functions.timeutil import utc_date
 from retailpulse.operators import activity as act
 from retailpulse.operators import alerts, cdc, ingest, orders, sales
 from retailpulse.sources import sinks
 
-LATENESS = "12 hours"          # how late a log may arrive and still count
-STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-DAY_STATE_DELAY = "36 hours"   # a day's first-launch state lives a day plus the lateness
+LATENESS = "12 hours"  # how long an alert waits for logs that come late
 TRIGGER = "3 seconds"
 
 
@@ -48,45 +50,47 @@ class Folders:
         return f"{self.checkpoint.rstrip('/')}/{name}"
 
 
-def _start(df: DataFrame, name: str, folders: Folders, handler, once: bool,
-           mode: str = "append", large_state: bool = False) -> StreamingQuery:
+def _start(df: DataFrame, name: str, folders: Folders, handler: Callable[[DataFrame, str], None], once: bool) -> StreamingQuery:
+    """Starts a query that gives each batch to ``handler``, with a name for the batch that it keeps when it is repeated."""
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        batch = batch.persist()
+        try:
+            handler(batch, f"{query}-{batch_id}")
+        finally:
+            batch.unpersist()
+
     w = (df.writeStream.queryName(f"{name}-{abs(hash(folders.checkpoint)) % 10**8}")
-         .outputMode(mode).option("checkpointLocation", folders.cp(name)).foreachBatch(handler))
+         .option("checkpointLocation", folders.cp(name)).foreachBatch(handle))
     w = w.trigger(availableNow=True) if once else w.trigger(processingTime=TRIGGER)
-    if large_state:
-        use_rocksdb_state(df.sparkSession)
     return w.start()
 
 
-def use_rocksdb_state(spark: SparkSession) -> None:
-    """Keeps streaming state in RocksDB (off the JVM heap, spilled to local disk and
-    checkpointed with the query) unless the session already names a provider of its own.
+def _posts(source: DataFrame) -> DataFrame:
+    """Received posts, from the log itself or from messages of its topics."""
+    if "body" in source.columns:
+        return source.select("post_id", "received_at", "body")
+    return source.select(F.col("position").alias("post_id"), F.col("happened_at").alias("received_at"), F.col("value").alias("body"))
 
-    A query records its provider in its checkpoint on the first start and keeps it on
-    restarts; the setting stays on the session for the queries started after it.
-    """
-    current = spark.conf.get(STATE_PROVIDER_CONF, None)
-    if current is None or current.endswith("HDFSBackedStateStoreProvider"):
-        spark.conf.set(STATE_PROVIDER_CONF, ROCKSDB_PROVIDER)
 
+def _inserts(source: DataFrame) -> DataFrame:
+    """Inserted order and line rows, from the change log itself or from messages of its topics."""
+    return cdc.inserted_images(source) if "row_images" in source.columns else cdc.message_images(source)
 
-def _dedupe_posts(posts: DataFrame, lateness: str) -> DataFrame:
-    return posts.withWatermark("received_at", lateness).dropDuplicatesWithinWatermark(["post_id"])
 
+def _days(rows: DataFrame, col: str) -> list:
+    """The days of a micro-batch: a handful of values, bounded by the stream's time span."""
+    return [r[0] for r in rows.select(col).distinct().collect() if r[0] is not None]
 
-def _not_stored(rows: DataFrame, table: str, schema: T.StructType, keys: list[str]) -> DataFrame:
-    """The rows of a micro-batch, once per key, that the keyed table at ``table`` doesn't hold yet.
 
-    The table is partitioned by ``dt``, the day of the message's own time. Copies share that time,
-    so only the batch's days are read, and a message counts however late it comes.
+def _with_ids(stored: DataFrame, key: str, ids: DataFrame) -> DataFrame:
+    """The stored rows whose ``key`` is one of ``ids(key)``.
+
+    The smallest and largest id bound the scan. Ids of one batch lie close together, so most files of a
+    large table are skipped by their statistics.
     """
-    once = rows.dropDuplicates(keys)
-    if not sinks.exists(rows.sparkSession, table):
-        return once
-    stored = (sinks.read_keyed(rows.sparkSession, table, schema, "dt")
-              .filter(F.col("dt").isin(*_touched_days(rows, "dt")) | F.col("dt").isNull())
-              .select(*[F.col(k).alias(f"stored_{k}") for k in keys]))
-    return once.join(stored, [F.col(k).eqNullSafe(F.col(f"stored_{k}")) for k in keys], "left_anti")
+    low, high = ids.agg(F.min(key), F.max(key)).first()
+    return stored.filter(F.col(key).between(F.lit(low), F.lit(high))).join(ids.select(key).distinct(), key, "left_semi")
 
 
 # ---------------------------------------------------------------- collector
@@ -98,25 +102,31 @@ COLLECTED_SCHEMA = T.StructType([
 ])
 
 
+def _not_stored(rows: DataFrame, table: str, schema: T.StructType, keys: list[str], run: str) -> DataFrame:
+    """The rows of a micro-batch, once per key, that no other batch has stored in the table at ``table``.
+
+    The table is partitioned by ``dt``, the day of the message's own time. Copies share that time,
+    so only the batch's days are read, and a message counts however late it comes.
+    """
+    once = rows.dropDuplicates(keys)
+    stored = (sinks.read_keyed(rows.sparkSession, table, T.StructType([*schema.fields, T.StructField("run", T.StringType())]), "dt")
+              .filter((F.col("dt").isin(*_days(rows, "dt")) | F.col("dt").isNull()) & (F.col("run") != F.lit(run))))
+    return once.join(_with_ids(stored, keys[0], once).select(*keys), keys, "left_anti")
+
+
 def start_collect_and_route_logs(posts: DataFrame, folders: Folders, once: bool = False,
                                  kafka_options: dict[str, str] | None = None) -> list[StreamingQuery]:
     """Stamps each log with its receipt time, publishes it to its topic, archives it by day,
     and sets unparseable bodies aside. Every post is published once, in whatever order posts and
     their copies arrive: the ``collected`` table, written last, tells which ones have been."""
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = ingest.with_reject_reason(batch).persist()
-        try:
-            rejects = parsed.filter(F.col("reason") == F.lit("unparseable")) \
-                .select("post_id", "received_at", "body")
-            sinks.write_keyed_batch(rejects, folders.at("rejects"))
-            out = ingest.stamped_and_routed(parsed.select("post_id", "received_at", "body"))
-            out = _not_stored(out, folders.at("collected"), COLLECTED_SCHEMA, ["post_id"]).persist()
-            sinks.write_topics(out, folders.at("topics"), batch_id, kafka_options)
-            sinks.write_archive(out, folders.at("archive"), batch_id)
-            sinks.write_keyed_batch(out, folders.at("collected"), "dt")
-            out.unpersist()
-        finally:
-            parsed.unpersist()
+    def handle(batch: DataFrame, run: str) -> None:
+        rejects = ingest.with_reject_reason(batch).filter(F.col("reason") == F.lit("unparseable"))
+        sinks.write_keyed_batch(rejects.select("post_id", "received_at", "body"), folders.at("rejects"))
+        out = _not_stored(ingest.stamped_and_routed(batch), folders.at("collected"), COLLECTED_SCHEMA, ["post_id"], run).persist()
+        sinks.write_topics(out.withColumnsRenamed({"post_id": "position", "received_at": "happened_at"}), folders.at("topics"), run, kafka_options)
+        sinks.write_archive(out, folders.at("archive"), run)
+        sinks.write_keyed_batch(out.withColumn("run", F.lit(run)), folders.at("collected"), "dt")
+        out.unpersist()
 
     return [_start(posts.select("post_id", "received_at", "body"), "collect_and_route_logs", folders, handle, once)]
 
@@ -139,14 +149,12 @@ def start_binlog_to_order_messages(entries: DataFrame, folders: Folders, once: b
                                    kafka_options: dict[str, str] | None = None) -> list[StreamingQuery]:
     """Relays inserted order and line rows as JSON messages on the 'order' and 'order_detail'
     topics. A replayed entry publishes nothing new, and a late one is published all the same."""
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def handle(batch: DataFrame, run: str) -> None:
         msgs = cdc.binlog_to_order_messages(batch).withColumn("dt", utc_date(F.col("executed_at")))
-        msgs = _not_stored(msgs, folders.at("messages"), MESSAGE_SCHEMA, ["entry_id", "row_index"]).persist()
-        try:
-            sinks.write_topics(msgs, folders.at("topics"), batch_id, kafka_options)
-            sinks.write_keyed_batch(msgs, folders.at("messages"), "dt")
-        finally:
-            msgs.unpersist()
+        msgs = _not_stored(msgs, folders.at("messages"), MESSAGE_SCHEMA, ["entry_id", "row_index"], run).persist()
+        sinks.write_topics(msgs.withColumnsRenamed({"entry_id": "position", "executed_at": "happened_at"}), folders.at("topics"), run, kafka_options)
+        sinks.write_keyed_batch(msgs.withColumn("run", F.lit(run)), folders.at("messages"), "dt")
+        msgs.unpersist()
 
     return [_start(entries, "binlog_to_order_messages", folders, handle, once)]
 
@@ -176,63 +184,33 @@ REJECT_SCHEMA = T.StructType([
 ])
 
 
-def start_dau_stream(posts: DataFrame, folders: Folders, once: bool = False,
-                     day_state_delay: str = DAY_STATE_DELAY, refresh_hourly: bool = True) -> list[StreamingQuery]:
-    """Keeps each device's first launch per UTC day in streaming state (watermarked on the day,
-    so a day's state lives the whole day plus the lateness) and upserts every change into a
-    day-partitioned table keyed by (mid, log_date). With ``refresh_hourly`` the hourly DAU of
-    the days a batch touched is recomputed from that table and stored as that batch's snapshot
-    of those days. Unusable posts go to ``rejects``."""
-    p = posts.select("post_id", "received_at", "body")
-    launches = act.with_device(ingest.parse_startup_logs(p, distinct=False))
-    day_ts = F.timestamp_micros(F.floor(F.unix_micros("ts") / F.lit(MICROS_PER_DAY)).cast("long")
-                                * F.lit(MICROS_PER_DAY))
-    first = (launches.withColumn("day_ts", day_ts)
-             .withWatermark("day_ts", day_state_delay)
-             .groupBy("mid", "day_ts", "log_date")
-             .agg(F.min(F.struct("ts", "post_id", "uid", "area", "os", "channel", "version",
-                                 "log_hour")).alias("f"))
-             .select("mid", "f.uid", "f.area", "f.os", "f.channel", "f.version", "f.ts", "f.post_id",
-                     "f.log_hour", "log_date"))
+def start_dau_stream(posts: DataFrame, folders: Folders, once: bool = False, refresh_hourly: bool = True) -> list[StreamingQuery]:
+    """Adds each batch's first launch per device and UTC day to a day-partitioned table keyed by
+    (mid, log_date), where the earliest one counts, however late it comes. With ``refresh_hourly``
+    the hourly DAU of the days a batch touched is recomputed from that table and stored as that
+    batch's snapshot of those days. Unusable posts go to ``rejects``."""
+    def handle(batch: DataFrame, run: str) -> None:
+        rejects = ingest.with_reject_reason(batch).filter(F.col("reason").isNotNull())
+        sinks.write_keyed_batch(rejects.select(*REJECT_SCHEMA.names), folders.at("rejects"))
+        first = act.first_launch_per_day(ingest.parse_startup_logs(batch, distinct=False)).persist()
+        sinks.write_keyed_batch(first.select(*DAU_SCHEMA.names), folders.at("dau"), "log_date")
+        days = _days(first, "log_date") if refresh_hourly else []
+        if days:
+            hourly = act.dau_by_day_hour(read_dau(batch.sparkSession, folders, days)).select(*HOURLY_DAU_SCHEMA.names)
+            sinks.write_keyed_batch(hourly, folders.at("dau_hourly"), "log_date")
+        first.unpersist()
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            sinks.write_keyed_batch(batch, folders.at("dau"), "log_date")
-            if refresh_hourly:
-                _refresh_hourly_dau(batch.sparkSession, folders, batch)
-        finally:
-            batch.unpersist()
+    return [_start(_posts(posts), "dau_stream", folders, handle, once)]
 
-    def handle_rejects(batch: DataFrame, batch_id: int) -> None:
-        rejects = ingest.with_reject_reason(batch).filter(F.col("reason").isNotNull()) \
-            .select("post_id", "reason", "received_at", "body")
-        sinks.write_keyed_batch(rejects, folders.at("rejects"))
 
-    return [_start(first, "dau_stream", folders, handle, once, mode="update"),
-            _start(p, "dau_rejects", folders, handle_rejects, once)]
-
-
-def read_dau(spark: SparkSession, folders: Folders) -> DataFrame:
+def read_dau(spark: SparkSession, folders: Folders, days: list | None = None) -> DataFrame:
+    """Each device's first launch of every day, or of ``days``, whose partitions alone are then read."""
     rows = sinks.read_keyed(spark, folders.at("dau"), DAU_SCHEMA, "log_date")
+    rows = rows if days is None else rows.filter(F.col("log_date").isin(*days))
     return sinks.resolve_latest(rows, ["mid", "log_date"], ["ts", "post_id"],
                                 DAU_SCHEMA.fieldNames(), smallest=True).select(*DAU_COLUMNS)
 
 
-def _touched_days(batch: DataFrame, col: str) -> list:
-    # The days of one micro-batch: a handful of values, bounded by the stream's time span.
-    return [r[0] for r in batch.select(col).distinct().collect() if r[0] is not None]
-
-
-def _refresh_hourly_dau(spark: SparkSession, folders: Folders, batch: DataFrame) -> None:
-    days = _touched_days(batch, "log_date")
-    if not days:
-        return
-    table = read_dau(spark, folders).filter(F.col("log_date").isin(*days))
-    hourly = act.dau_by_day_hour(table).select("log_hour", "dau", "log_date")
-    sinks.write_keyed_batch(hourly, folders.at("dau_hourly"), "log_date")
-
-
 def read_dau_hourly(spark: SparkSession, folders: Folders) -> DataFrame:
     rows = sinks.read_keyed(spark, folders.at("dau_hourly"), HOURLY_DAU_SCHEMA, "log_date")
     return sinks.latest_snapshot(rows, "log_date").select("log_date", "log_hour", "dau")
@@ -240,6 +218,7 @@ def read_dau_hourly(spark: SparkSession, folders: Folders) -> DataFrame:
 
 # ---------------------------------------------------------------- orders
 
+#: ``gone`` marks a day that an order has left, as a newer message gives it another creation day.
 ORDER_SCHEMA = T.StructType([
     T.StructField("id", T.StringType()), T.StructField("user_id", T.StringType()),
     T.StructField("province_id", T.StringType()), T.StructField("order_status", T.StringType()),
@@ -247,8 +226,9 @@ ORDER_SCHEMA = T.StructType([
     T.StructField("total_amount", T.DecimalType(18, 2)), T.StructField("create_time", T.TimestampType()),
     T.StructField("create_hour", T.StringType()), T.StructField("arrived_at", T.TimestampType()),
     T.StructField("entry_id", T.LongType()), T.StructField("row_index", T.IntegerType()),
-    T.StructField("create_date", T.DateType()),
+    T.StructField("gone", T.BooleanType()), T.StructField("create_date", T.DateType()),
 ])
+ORDER_VERSION = ["arrived_at", "entry_id", "row_index"]
 ORDER_REJECT_SCHEMA = T.StructType([
     T.StructField("entry_id", T.LongType()), T.StructField("row_index", T.IntegerType()),
     T.StructField("id", T.StringType()), T.StructField("reason", T.StringType()),
@@ -260,45 +240,53 @@ HOURLY_ORDER_SCHEMA = T.StructType([
 ])
 
 
+def _newest(columns: list[str]) -> Column:
+    """The newest version of an order or line; a marker of the same version yields to the row itself."""
+    return F.max(F.struct(*ORDER_VERSION, (~F.col("gone")).alias("here"), *columns))
+
+
+def _orders_by_day(versions: DataFrame) -> DataFrame:
+    """For each order in ``versions`` and each day it has had, a row: the newest version, ``gone`` from all days but its own."""
+    payload = [c for c in ORDER_SCHEMA.names if c not in ("id", "gone", *ORDER_VERSION)]
+    return (versions.groupBy("id").agg(_newest(payload).alias("o"), F.collect_set("create_date").alias("days"))
+            .select("id", "o.*", F.explode("days").alias("day"))
+            .withColumn("gone", F.col("day") != F.col("create_date"))
+            .withColumn("create_date", F.col("day")).select(*ORDER_SCHEMA.names))
+
+
 def start_order_stream(entries: DataFrame, folders: Folders, once: bool = False,
                        refresh_hourly: bool = True) -> list[StreamingQuery]:
     """Types new orders, sets rejected messages aside, masks name and phone before storage and
     upserts by order id into a table partitioned by creation day. With ``refresh_hourly``
     the hourly order count and amount of the touched days are recomputed from that table."""
-    typed = cdc.typed_order_messages(entries.select("entry_id", "entry_type", "table_name",
-                                                    "event_type", "executed_at", "row_images"))
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            rejects = batch.filter(F.col("reason").isNotNull()) \
-                .select("entry_id", "row_index", "id", "reason", "raw_amount", "raw_create_time")
-            sinks.write_keyed_batch(rejects, folders.at("rejects"))
-            ok = cdc.mask_orders(batch.filter(F.col("reason").isNull()))
-            stored = ok.select(*[f.name for f in ORDER_SCHEMA.fields])
-            sinks.write_keyed_batch(stored, folders.at("orders"), "create_date")
-            if refresh_hourly:
-                days = _touched_days(stored, "create_date")
-                if days:
-                    table = read_orders(batch.sparkSession, folders).filter(F.col("create_date").isin(*days))
-                    hourly = orders.order_amount_by_day_hour(table) \
-                        .select("create_hour", "orders", "total_amount", "create_date")
-                    sinks.write_keyed_batch(hourly, folders.at("orders_hourly"), "create_date")
-        finally:
-            batch.unpersist()
-
-    return [_start(typed, "order_stream", folders, handle, once)]
+    def handle(batch: DataFrame, run: str) -> None:
+        typed = cdc.checked_orders(batch.filter(F.col("topic") == F.lit(cdc.INSERT_TOPICS[cdc.ORDER_TABLE]))).persist()
+        sinks.write_keyed_batch(typed.filter(F.col("reason").isNotNull()).select(*ORDER_REJECT_SCHEMA.names), folders.at("rejects"))
+        new = cdc.mask_orders(typed.filter(F.col("reason").isNull())).withColumn("gone", F.lit(False)).select(*ORDER_SCHEMA.names)
+        known = _with_ids(sinks.read_keyed(batch.sparkSession, folders.at("orders"), ORDER_SCHEMA, "create_date"), "id", new)
+        stored = _orders_by_day(new.unionByName(known.select(*ORDER_SCHEMA.names))).persist()
+        sinks.write_keyed_batch(stored, folders.at("orders"), "create_date")
+        days = _days(stored, "create_date") if refresh_hourly else []
+        if days:
+            table = read_order_table(batch.sparkSession, folders.at("orders"), days)
+            # A day that its last order has left keeps one row, without an hour.
+            hourly = (orders.order_amount_by_day_hour(table).select(*HOURLY_ORDER_SCHEMA.names)
+                      .unionByName(stored.select("create_date").distinct(), allowMissingColumns=True))
+            sinks.write_keyed_batch(hourly, folders.at("orders_hourly"), "create_date")
+        stored.unpersist()
+        typed.unpersist()
+
+    return [_start(_inserts(entries), "order_stream", folders, handle, once)]
 
 
 def read_order_table(spark: SparkSession, path: str, days: list | None = None) -> DataFrame:
     """The resolved order table stored at ``path``; with ``days`` only those creation-day
-    partitions are listed and read. An order id never changes its creation day, so resolving
-    within the chosen partitions gives the same rows as resolving the whole table."""
+    partitions are listed and read."""
     rows = sinks.read_keyed(spark, path, ORDER_SCHEMA, "create_date")
     if days is not None:
         rows = rows.filter(F.col("create_date").isin(*days))
-    return sinks.resolve_latest(rows, ["id"], ["arrived_at", "entry_id", "row_index"],
-                                ORDER_SCHEMA.fieldNames()).select(*cdc.STORED_ORDER_COLUMNS)
+    return (sinks.resolve_latest(rows, ["id", "create_date"], ORDER_VERSION, ORDER_SCHEMA.fieldNames())
+            .filter(~F.col("gone")).select(*cdc.STORED_ORDER_COLUMNS))
 
 
 def read_orders(spark: SparkSession, folders: Folders) -> DataFrame:
@@ -312,100 +300,153 @@ def read_order_rejects(spark: SparkSession, folders: Folders) -> DataFrame:
 
 def read_orders_hourly(spark: SparkSession, folders: Folders) -> DataFrame:
     rows = sinks.read_keyed(spark, folders.at("orders_hourly"), HOURLY_ORDER_SCHEMA, "create_date")
-    return sinks.latest_snapshot(rows, "create_date").select("create_date", "create_hour", "orders", "total_amount")
+    return (sinks.latest_snapshot(rows, "create_date").filter(F.col("create_hour").isNotNull())
+            .select("create_date", "create_hour", "orders", "total_amount"))
 
 
 # ---------------------------------------------------------------- coupon alerts
 
+EVENT_SCHEMA = T.StructType([
+    T.StructField("post_id", T.LongType()), T.StructField("mid", T.StringType()),
+    T.StructField("uid", T.StringType()), T.StructField("event_id", T.StringType()),
+    T.StructField("item_id", T.StringType()), T.StructField("ts", T.TimestampType()),
+    T.StructField("event_hour", T.LongType()),
+])
+PROGRESS_SCHEMA = T.StructType().add("run", "string").add("latest", "timestamp")
 ALERT_SCHEMA = T.StructType([
     T.StructField("doc_id", T.StringType()), T.StructField("mid", T.StringType()),
     T.StructField("alert_minute", T.LongType()), T.StructField("alert_time", T.TimestampType()),
     T.StructField("uids", T.ArrayType(T.StringType())), T.StructField("item_ids", T.ArrayType(T.StringType())),
     T.StructField("events", T.ArrayType(T.StringType())), T.StructField("window_end", T.TimestampType()),
+    T.StructField("block", T.LongType()), T.StructField("dt", T.DateType()),
 ])
 
 
-def start_coupon_alert_stream(posts: DataFrame, folders: Folders, once: bool = False,
-                              lateness: str = LATENESS) -> list[StreamingQuery]:
-    """Profiles every device in five-minute windows sliding by three seconds on event time.
-    Events are first folded per device and three-second slide (a tumbling window), and the
-    slides then into the sliding windows, so a burst of a hot device adds at most one state
-    row per slide to each window. Windows are emitted only once the watermark passes their
-    end, so a late clickItem still cancels them. Alerting windows become documents keyed
-    'mid:minute'; a rewrite of a key keeps the window that ends last."""
-    p = _dedupe_posts(posts.select("post_id", "received_at", "body"), lateness)
-    events = alerts.device_events(ingest.parse_event_logs(p, distinct=False))
-    # ts is received_at, which carries the watermark set before the de-duplication.
-    slides = (events
-              .groupBy("mid", F.window("ts", alerts.SLIDE).alias("pw"))
-              .agg(*alerts.pane_aggregates())
-              .select("mid", F.window_time("pw").alias("slide_time"), "_n", "_uids", "_items", "_acts", "_click"))
-    profile = (slides
-               .groupBy("mid", F.window("slide_time", alerts.WINDOW, alerts.SLIDE).alias("w"))
-               .agg(*alerts.merged_profile_aggregates())
-               .select("mid", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                       "uids", "item_ids", "events", "browsed"))
+HOUR_MS = 3_600_000
+BEFORE_ALL = -(1 << 40)  # a block before all others
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        docs = alerts.alert_documents(alerts.abuse_filter(batch))
-        sinks.write_keyed_batch(docs, folders.at("alerts"))
 
-    return [_start(profile, "coupon_alert_stream", folders, handle, once, large_state=True)]
+def start_coupon_alert_stream(posts: DataFrame, folders: Folders, once: bool = False,
+                              lateness: str = LATENESS) -> list[StreamingQuery]:
+    """Stores device events by hour, and judges each five-minute block of windows once it is final: when logs
+    received ``lateness`` after its last window have come, so that a late clickItem still cancels its alerts.
+    If an event comes even later, its blocks are judged again. Alerting windows become documents keyed
+    'mid:minute'; of a minute's windows the one that ends last counts. A block's documents are stored
+    together, and its latest storing holds."""
+    def handle(batch: DataFrame, run: str) -> None:
+        spark = batch.sparkSession
+        events = alerts.device_events(ingest.parse_event_logs(batch, distinct=False))
+        events = events.withColumn("event_hour", F.floor(F.unix_millis("ts") / F.lit(HOUR_MS))).distinct().persist()
+        sinks.write_keyed_batch(events, folders.at("events"), "event_hour")
+
+        def last_final(received: DataFrame, col: str) -> int | None:
+            """The last block whose windows have all ended ``lateness`` before the latest log."""
+            ready = alerts.block_of(F.unix_millis(F.max(col) - F.expr(f"INTERVAL {lateness}")))
+            return received.agg((ready - F.lit(2)).alias("block")).first()["block"]
+
+        progress = sinks.read_keyed(spark, folders.at("progress"), PROGRESS_SCHEMA)
+        was = last_final(progress.filter(F.col("run") != F.lit(run)), "latest")
+        was = BEFORE_ALL if was is None else was
+        now = max(was, last_final(batch, "received_at") or was)
+        late = alerts.with_blocks(events).filter(F.col("_block") <= F.lit(was)).select("mid", "_block").distinct().persist()
+        late_hours = [row[0] for row in late.select(F.floor(F.col("_block") * F.lit(alerts.WINDOW_MS) / F.lit(HOUR_MS))).distinct().collect()]
+        if now > was or late_hours:
+            hour = F.col("event_hour")
+            hours = hour.between(was * alerts.WINDOW_MS // HOUR_MS, (now + 2) * alerts.WINDOW_MS // HOUR_MS)
+            hours = hours | hour.isin(*late_hours, *(h + 1 for h in late_hours))
+            stored = sinks.read_keyed(spark, folders.at("events"), EVENT_SCHEMA, "event_hour").filter(hours).dropDuplicates(["post_id"])
+            tagged = alerts.with_blocks(stored).join(late.withColumn("again", F.lit(True)), ["mid", "_block"], "left")
+            due = tagged.filter(F.col("again") | ((F.col("_block") > F.lit(was)) & (F.col("_block") <= F.lit(now))))
+            start = F.unix_millis("window_end") - F.lit(alerts.WINDOW_MS)
+            docs = alerts.last_alerts(due).withColumn("block", alerts.block_of(start))
+            # A block that is judged again may have no alert left, which a row without a document says.
+            docs = docs.unionByName(late.select("mid", F.col("_block").alias("block")), allowMissingColumns=True)
+            day = utc_date(F.timestamp_millis(F.col("block") * F.lit(alerts.WINDOW_MS)))
+            sinks.write_keyed_batch(docs.withColumn("dt", day).select(*ALERT_SCHEMA.names), folders.at("alerts"), "dt")
+        if now > was:
+            sinks.write_keyed_batch(batch.agg(F.lit(run).alias("run"), F.max("received_at").alias("latest")), folders.at("progress"))
+        late.unpersist()
+        events.unpersist()
+
+    return [_start(_posts(posts), "coupon_alert_stream", folders, handle, once)]
 
 
 def read_alerts(spark: SparkSession, folders: Folders) -> DataFrame:
-    rows = sinks.read_keyed(spark, folders.at("alerts"), ALERT_SCHEMA)
-    return sinks.resolve_latest(rows, ["doc_id"], ["window_end"], ALERT_SCHEMA.fieldNames()) \
-        .select(*alerts.DOC_COLUMNS)
+    rows = sinks.read_keyed(spark, folders.at("alerts"), ALERT_SCHEMA, "dt")
+    docs = sinks.latest_snapshot(rows, "mid", "block").filter(F.col("doc_id").isNotNull())
+    return sinks.resolve_latest(docs, ["doc_id"], ["window_end"], ALERT_SCHEMA.fieldNames()).select(*alerts.DOC_COLUMNS)
 
 
 # ---------------------------------------------------------------- sales
 
+SEEN_ORDER_SCHEMA = T.StructType([ORDER_SCHEMA[c] for c in ("id", "order_status", "create_time", "user_id", "create_date", *ORDER_VERSION)])
+SEEN_LINE_SCHEMA = T.StructType([
+    T.StructField("id", T.StringType()), T.StructField("order_id", T.StringType()),
+    T.StructField("sku_id", T.StringType()), T.StructField("sku_name", T.StringType()),
+    T.StructField("order_price", T.DecimalType(18, 2)), *(ORDER_SCHEMA[c] for c in ORDER_VERSION),
+])
+#: ``gone`` marks a pair that has come apart, or left the day, as a newer message changes its order or line.
 SALE_SCHEMA = T.StructType([
-    T.StructField("doc_id", T.StringType()),
     T.StructField("order_detail_id", T.StringType()), T.StructField("order_id", T.StringType()),
     T.StructField("order_status", T.StringType()), T.StructField("create_time", T.TimestampType()),
     T.StructField("user_id", T.StringType()), T.StructField("sku_id", T.StringType()),
     T.StructField("sku_name", T.StringType()), T.StructField("sku_price", T.DecimalType(18, 2)),
     T.StructField("user_gender", T.StringType()), T.StructField("user_level", T.StringType()),
-    T.StructField("user_age", T.IntegerType()), T.StructField("o_at", T.TimestampType()),
-    T.StructField("l_at", T.TimestampType()), T.StructField("dt", T.DateType()),
+    T.StructField("user_age", T.IntegerType()), T.StructField("doc_id", T.StringType()),
+    T.StructField("gone", T.BooleanType()), T.StructField("dt", T.DateType()),
 ])
 
 
-def start_sale_detail_stream(entries: DataFrame, load_users, folders: Folders, once: bool = False,
-                             lateness: str = LATENESS) -> list[StreamingQuery]:
+def start_sale_detail_stream(entries: DataFrame, load_users: Callable[[], DataFrame], folders: Folders,
+                             once: bool = False) -> list[StreamingQuery]:
     """Joins new orders with their lines across batches (a line may come up to an hour before
     its order and up to 30 minutes after), adds the buyer from the current user table, read
-    again for every batch by ``load_users()``, and upserts sale documents keyed
-    '<order_id>_<order_detail_id>'. Watermarks bound the join state."""
-    e = entries.select("entry_id", "entry_type", "table_name", "event_type", "executed_at", "row_images")
-    typed_orders = cdc.typed_order_messages(e).filter(F.col("reason").isNull())
-    o = (typed_orders.select(F.col("id").alias("order_id"), "order_status", "create_time", "user_id",
-                             "create_date", F.col("arrived_at").alias("o_at"))
-         .withWatermark("o_at", lateness))
-    ln = (cdc.line_message_fields(cdc.insert_messages(e, cdc.LINE_TABLE))
-          .select(F.col("id").alias("order_detail_id"), F.col("order_id").alias("l_order_id"), "sku_id",
-                  "sku_name", F.col("order_price").alias("sku_price"), F.col("arrived_at").alias("l_at"))
-          .withWatermark("l_at", lateness))
-    cond = ((F.col("l_order_id") == F.col("order_id"))
-            & (F.col("l_at") >= F.col("o_at") - F.expr(f"INTERVAL {sales.LINE_WAIT}"))
-            & (F.col("l_at") <= F.col("o_at") + F.expr(f"INTERVAL {sales.ORDER_WAIT}")))
-    pairs = o.join(ln, cond, "inner").drop("l_order_id")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        users = load_users()
-        docs = sales.enrich_with_user(batch, users).withColumn("dt", F.col("create_date")) \
+    again for every batch by ``load_users()`` for the buyers at hand, and upserts sale documents keyed
+    '<order_id>_<order_detail_id>' in a table by day. Orders and lines are stored as they come. A batch works
+    out the sales of all orders that it touches, also of those that one of its lines has left."""
+    def handle(batch: DataFrame, run: str) -> None:
+        spark = batch.sparkSession
+        typed = cdc.checked_orders(batch.filter(F.col("topic") == F.lit(cdc.INSERT_TOPICS[cdc.ORDER_TABLE])))
+        new_orders = typed.filter(F.col("reason").isNull()).select(*SEEN_ORDER_SCHEMA.names).persist()
+        new_lines = cdc.line_message_fields(batch.filter(F.col("topic") == F.lit(cdc.INSERT_TOPICS[cdc.LINE_TABLE]))) \
+            .select(*SEEN_LINE_SCHEMA.names).persist()
+        sinks.write_keyed_batch(new_orders, folders.at("seen_orders"))
+        sinks.write_keyed_batch(new_lines, folders.at("seen_lines"))
+        seen_orders = sinks.read_keyed(spark, folders.at("seen_orders"), SEEN_ORDER_SCHEMA)
+        seen_lines = sinks.read_keyed(spark, folders.at("seen_lines"), SEEN_LINE_SCHEMA)
+
+        touched = (new_orders.select(F.col("id").alias("order_id")).union(_with_ids(seen_lines, "id", new_lines).select("order_id"))
+                   .filter(F.col("order_id").isNotNull()).distinct().persist())
+        versions = _with_ids(seen_orders, "id", touched.withColumnRenamed("order_id", "id")).persist()
+        ever = _with_ids(seen_lines, "order_id", touched).select("order_id", "id").distinct().persist()
+        lines = cdc.latest_per_id(_with_ids(seen_lines, "id", ever), SEEN_LINE_SCHEMA.names)  # some now belong to other orders
+        current = cdc.latest_per_id(versions, SEEN_ORDER_SCHEMA.names)
+        buyers = cdc.users_for_orders(load_users(), current)
+        found = sales.sale_details(current, lines, buyers).join(touched, "order_id", "left_semi").withColumn("gone", F.lit(False))
+        # Every pair that may have been stored before, on each day that its order has had.
+        days = versions.select(F.col("id").alias("order_id"), F.col("create_date").alias("dt")).distinct()
+        pairs = days.join(ever.withColumnRenamed("id", "order_detail_id"), "order_id")
+        keys = ["order_id", "order_detail_id", "dt"]
+        docs = pairs.join(found, keys, "left").withColumn("gone", F.col("gone").isNull()) \
             .withColumn("doc_id", F.concat_ws("_", "order_id", "order_detail_id"))
-        sinks.write_keyed_batch(docs.select(*[f.name for f in SALE_SCHEMA.fields]), folders.at("sales"))
+        sinks.write_keyed_batch(docs.select(*SALE_SCHEMA.names), folders.at("sales"), "dt")
+        for held in (new_orders, new_lines, touched, versions, ever):
+            held.unpersist()
 
-    return [_start(pairs, "sale_detail_stream", folders, handle, once)]
+    return [_start(_inserts(entries), "sale_detail_stream", folders, handle, once)]
+
+
+def read_sale_table(spark: SparkSession, path: str, days: list | None = None) -> DataFrame:
+    """The sale documents stored at ``path``; with ``days`` only those partitions are read."""
+    rows = sinks.read_keyed(spark, path, SALE_SCHEMA, "dt")
+    if days is not None:
+        rows = rows.filter(F.col("dt").isin(*days))
+    return (sinks.resolve_latest(rows, ["doc_id", "dt"], [], SALE_SCHEMA.fieldNames())
+            .filter(~F.col("gone")).select(*sales.SALE_COLUMNS))
 
 
 def read_sales(spark: SparkSession, folders: Folders) -> DataFrame:
-    rows = sinks.read_keyed(spark, folders.at("sales"), SALE_SCHEMA)
-    return sinks.resolve_latest(rows, ["doc_id"], ["o_at", "l_at"], SALE_SCHEMA.fieldNames()) \
-        .select(*sales.SALE_COLUMNS)
+    return read_sale_table(spark, folders.at("sales"))
 
 
 def preview(df: DataFrame, rows: int = 10, once: bool = False) -> StreamingQuery:
