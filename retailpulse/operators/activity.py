@@ -148,3 +148,29 @@ def active_accounts_by_day(activity: DataFrame) -> DataFrame:
     """log_date, accounts: distinct non-empty uid per UTC day over launches and events."""
     return (activity.filter(F.col("uid").isNotNull() & (F.col("uid") != F.lit("")))
             .groupBy("log_date").agg(F.countDistinct("uid").alias("accounts")))
+
+
+def device_retention(launches: DataFrame) -> DataFrame:
+    """cohort_date, days_since, cohort_devices, devices, share: how many of a day's new devices launch again on later days.
+
+    Each device is reduced to the days on which it was active, as bits of one number for every 64 days. Devices
+    with the same days are counted together, so few rows are left to spread over the days.
+    """
+    day = F.unix_date("log_date")
+    blocks = (with_device(launches).groupBy("mid", F.floor(day / F.lit(64)).alias("block"))
+              .agg(F.bit_or(F.expr("shiftleft(1L, pmod(unix_date(log_date), 64))")).alias("days"), F.min(day).alias("first")))
+    patterns = (blocks.groupBy("mid").agg(F.min("first").alias("cohort"), F.array_sort(F.collect_list(F.struct("block", "days"))).alias("pattern"))
+                .groupBy("cohort", "pattern").agg(F.count(F.lit(1)).alias("n")))
+    active = (patterns.select("cohort", "n", F.explode("pattern").alias("p"))
+              .select("cohort", "n", "p.*", F.explode(F.sequence(F.lit(0), F.lit(63))).alias("bit"))
+              .filter(F.expr("getbit(days, bit) = 1"))
+              .groupBy("cohort", (F.col("block") * F.lit(64) + F.col("bit") - F.col("cohort")).cast("int").alias("days_since"))
+              .agg(F.sum("n").alias("devices")))
+    # A row for each pair of days at most is left here, so one task can see the last day.
+    last = F.max(F.col("cohort") + F.col("days_since")).over(Window.partitionBy(F.lit(1)))
+    cohorts = (active.withColumn("last", last).filter(F.col("days_since") == 0)
+               .select("cohort", F.col("devices").alias("cohort_devices"), F.explode(F.sequence(F.lit(0), (F.col("last") - F.col("cohort")).cast("int"))).alias("days_since")))
+    devices = F.coalesce("devices", F.lit(0))
+    return cohorts.join(active, ["cohort", "days_since"], "left").select(
+        F.date_from_unix_date("cohort").alias("cohort_date"), "days_since", "cohort_devices", devices.alias("devices"),
+        (devices / F.col("cohort_devices")).alias("share"))

@@ -19,6 +19,8 @@ from retailpulse.functions.timeutil import parse_iso_date, parse_utc_datetime, u
 ORDER_TABLE = "order_info"
 LINE_TABLE = "order_detail"
 USER_TABLE = "user_info"
+PAYMENT_TABLE = "payment_info"
+PAID_STATUSES = ("1002", "1004")  # paid, and shipped since
 # Change-log table -> message topic for new orders and new order lines.
 INSERT_TOPICS = {ORDER_TABLE: "order", LINE_TABLE: "order_detail"}
 
@@ -232,8 +234,12 @@ def parse_order_details(entries: DataFrame) -> DataFrame:
     return latest_per_id(typed, LINE_COLUMNS).select(*LINE_COLUMNS)
 
 
-def order_state_upsert(entries: DataFrame) -> DataFrame:
-    """Current state per order id after applying inserts, updates and deletes in change order."""
+ORDER_STATE_VERSION = ["changed_at", "entry_id", "row_index"]
+ORDER_STATE_COLUMNS = ["id", "order_status", "user_id", "operate_time", "total_amount", "changed_at"]
+
+
+def last_order_changes(entries: DataFrame) -> DataFrame:
+    """The last change of every order in ``entries``, with its place in the change log and whether it is a deletion."""
     # Copies of an entry are identical, so they cannot change the last change per id.
     changes = rowdata(entries, ORDER_TABLE, ("INSERT", "UPDATE", "DELETE")) \
         .select("entry_id", "event_type", "executed_at", "row_images")
@@ -241,17 +247,43 @@ def order_state_upsert(entries: DataFrame) -> DataFrame:
                           F.posexplode("row_images").alias("row_index", "image"))
     img = F.col("image")
     last = F.max(F.struct(
-        F.col("executed_at"), F.col("entry_id"), F.col("row_index"), F.col("event_type"),
+        F.col("executed_at").alias("changed_at"), F.col("entry_id"), F.col("row_index"),
+        (F.col("event_type") == F.lit("DELETE")).alias("deleted"),
         image_value(img, "order_status").alias("order_status"),
         image_value(img, "user_id").alias("user_id"),
         image_value(img, "operate_time").alias("operate_time"),
         parse_decimal2(image_value(img, "total_amount")).alias("total_amount"),
     )).alias("c")
-    return (rows.withColumn("id", image_value(img, "id"))
-            .groupBy("id").agg(last)
-            .filter(F.col("c.event_type") != F.lit("DELETE"))
-            .select("id", "c.order_status", "c.user_id", "c.operate_time", "c.total_amount",
-                    F.col("c.executed_at").alias("changed_at")))
+    return rows.withColumn("id", image_value(img, "id")).groupBy("id").agg(last).select("id", "c.*")
+
+
+def order_state_upsert(entries: DataFrame) -> DataFrame:
+    """Current state per order id after applying inserts, updates and deletes in change order."""
+    return last_order_changes(entries).filter(~F.col("deleted")).select(*ORDER_STATE_COLUMNS)
+
+
+def payment_reconciliation(entries: DataFrame) -> DataFrame:
+    """order_id, order_status, order_amount, payments, paid_amount, result for every order that is paid or should be.
+
+    Payments are summed by order before they meet the orders. Payments without an order id form one row.
+    """
+    images = insert_messages(entries, PAYMENT_TABLE, distinct=False).dropDuplicates(["entry_id", "row_index"])
+    amount = parse_decimal2(image_value(F.col("image"), "total_amount"))
+    paid = (images.select(image_value(F.col("image"), "order_id").alias("order_id"), amount.alias("amount"))
+            .groupBy("order_id").agg(F.count(F.lit(1)).alias("payments"), F.sum("amount").alias("sum"), F.count("amount").alias("readable"))
+            .select("order_id", "payments", F.when(F.col("readable") == F.col("payments"), F.col("sum")).cast("decimal(28,2)").alias("paid_amount")))
+    orders = (order_state_upsert(entries).filter(F.col("id").isNotNull())
+              .select(F.col("id").alias("o_id"), "order_status", F.col("total_amount").alias("order_amount")))
+    settled = F.coalesce(F.col("order_status").isin(*PAID_STATUSES), F.lit(False))
+    result = (F.when(F.col("o_id").isNull(), F.lit("no_order"))
+              .when(F.col("payments").isNull(), F.lit("no_payment"))
+              .when(~settled, F.lit("not_marked_paid"))
+              .when(F.col("order_amount").isNull() | F.col("paid_amount").isNull(), F.lit("amount_unknown"))
+              .when(F.col("order_amount") != F.col("paid_amount"), F.lit("amount_differs"))
+              .otherwise(F.lit("ok")))
+    return (orders.join(paid, orders["o_id"] == paid["order_id"], "full").filter(F.col("payments").isNotNull() | settled)
+            .select(F.coalesce("order_id", "o_id").alias("order_id"), "order_status", "order_amount",
+                    F.coalesce("payments", F.lit(0)).alias("payments"), "paid_amount", result.alias("result")))
 
 
 def decimal_id(text: Column) -> Column:
@@ -260,20 +292,18 @@ def decimal_id(text: Column) -> Column:
     return F.when(as_long.cast("string") == text, as_long)
 
 
-def user_dimension_refresh(users: DataFrame, entries: DataFrame) -> DataFrame:
-    """user_info snapshot with user changes from the change log applied (id, level, gender, birthday).
+def user_versions(users: DataFrame, entries: DataFrame) -> DataFrame:
+    """Every known version of every user: id, rank, executed_at, entry_id, row_index, deleted, user_level, gender, birthday.
 
-    The snapshot and the changes are unioned and the last state per id wins; the snapshot ranks
-    before any change. This is one shuffle on id with map-side combining.
+    The snapshot's rows have rank 0 and no time; changes from the change log have rank 1.
     """
     changes = rowdata(entries, USER_TABLE, ("INSERT", "UPDATE", "DELETE")) \
         .select("entry_id", "event_type", "executed_at", "row_images")
     rows = changes.select("entry_id", "event_type", "executed_at",
                           F.posexplode("row_images").alias("row_index", "image"))
     img = F.col("image")
-    id_text = image_value(img, "id")
     change_rows = rows.select(
-        decimal_id(id_text).alias("id"),
+        decimal_id(image_value(img, "id")).alias("id"),
         F.lit(1).alias("rank"), "executed_at", "entry_id", "row_index",
         (F.col("event_type") == F.lit("DELETE")).alias("deleted"),
         image_value(img, "user_level").alias("user_level"),
@@ -284,7 +314,16 @@ def user_dimension_refresh(users: DataFrame, entries: DataFrame) -> DataFrame:
         "id", F.lit(0).alias("rank"), F.lit(None).cast("timestamp").alias("executed_at"),
         F.lit(None).cast("long").alias("entry_id"), F.lit(None).cast("int").alias("row_index"),
         F.lit(False).alias("deleted"), "user_level", "gender", "birthday")
-    state = snap.unionByName(change_rows).groupBy("id").agg(
+    return snap.unionByName(change_rows)
+
+
+def user_dimension_refresh(users: DataFrame, entries: DataFrame) -> DataFrame:
+    """user_info snapshot with user changes from the change log applied (id, level, gender, birthday).
+
+    The last version per id wins; the snapshot ranks before any change. This is one shuffle on id with
+    map-side combining.
+    """
+    state = user_versions(users, entries).groupBy("id").agg(
         F.max(F.struct("rank", "executed_at", "entry_id", "row_index", "deleted",
                        "user_level", "gender", "birthday")).alias("s"))
     return state.filter(~F.col("s.deleted")).select("id", "s.user_level", "s.gender", "s.birthday")

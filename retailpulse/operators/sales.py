@@ -80,17 +80,18 @@ def order_detail_buffered_join(orders: DataFrame, lines: DataFrame,
 
 
 def order_line_arrival_lag(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """order_detail_id, order_id, lag_ms, status ('orphan', 'early', 'on_time', 'late')."""
+    """order_detail_id, order_id, lag_ms, status ('orphan', 'early', 'on_time', 'late').
+
+    lag_ms drops fractions of a millisecond; status follows the lag to the microsecond."""
     o = orders.select(F.col("id").alias("o_id"), F.col("arrived_at").alias("o_at"))
     ln = lines.select(F.col("id").alias("order_detail_id"), "order_id", F.col("arrived_at").alias("l_at"))
     j = ln.join(o, ln["order_id"] == o["o_id"], "left")
-    lag = ((F.unix_micros("l_at") - F.unix_micros("o_at")) / F.lit(1000)).cast("long")
+    lag = F.unix_micros("l_at") - F.unix_micros("o_at")
     status = (F.when(F.col("o_id").isNull(), F.lit("orphan"))
-              .when(F.col("lag_ms") < 0, F.lit("early"))
-              .when(F.col("lag_ms") <= F.lit(ON_TIME_MS), F.lit("on_time"))
+              .when(lag < 0, F.lit("early"))
+              .when(lag <= F.lit(ON_TIME_MS * 1000), F.lit("on_time"))
               .otherwise(F.lit("late")))
-    return j.select("order_detail_id", "order_id", lag.alias("lag_ms"), "o_id") \
-        .select("order_detail_id", "order_id", "lag_ms", status.alias("status"))
+    return j.select("order_detail_id", "order_id", (lag / F.lit(1000)).cast("long").alias("lag_ms"), status.alias("status"))
 
 
 def user_age(birthday: Column, as_of: Column) -> Column:
@@ -146,3 +147,23 @@ def sale_details(orders: DataFrame, lines: DataFrame, users: DataFrame,
     hi = F.col("o_at") + F.expr(f"INTERVAL {order_wait}")
     wide = o.join(ln, "order_id").filter((F.col("l_at") >= lo) & (F.col("l_at") <= hi))
     return enrich_with_user(wide, users).withColumn("dt", F.col("create_date")).select(*SALE_COLUMNS)
+
+
+def buyer_product_day_sales(orders: DataFrame, lines: DataFrame, users: DataFrame, products: DataFrame) -> DataFrame:
+    """What each buyer bought of each product on each day, with the buyer's profile and the product's brand and category.
+
+    Lines are summed up by day, buyer and product before users and products are added.
+    """
+    o = orders.select(F.col("id").alias("order_id"), F.col("create_date").alias("dt"), "user_id")
+    amount = F.col("order_price").cast("decimal(20,2)") * F.col("sku_num").cast("decimal(10,0)")
+    bought = (lines.join(o, "order_id").groupBy("dt", "user_id", "sku_id")
+              .agg(F.sum("sku_num").alias("sku_num"), F.countDistinct("order_id").alias("order_count"),
+                   F.sum(amount).cast("decimal(38,2)").alias("order_amount")))
+    p = products.select(F.col("id").cast("string").alias("p_id"), "sku_name", "spu_id", F.col("tm_id").alias("sku_tm_id"),
+                        F.col("category3_id").alias("sku_category3_id"))
+    wide = enrich_with_user(bought.withColumn("create_date", F.col("dt")), users)
+    return wide.join(p, wide["sku_id"] == p["p_id"], "left").select(*BUYER_PRODUCT_COLUMNS)
+
+
+BUYER_PRODUCT_COLUMNS = ["dt", "user_id", "sku_id", "user_gender", "user_age", "user_level", "sku_name", "spu_id", "sku_tm_id",
+                         "sku_category3_id", "sku_num", "order_count", "order_amount"]

@@ -100,6 +100,11 @@ def approx_active_devices_by_hour(spark: SparkSession, data_dir: str) -> DataFra
     return act.approx_active_devices_by_hour(_activity(spark, data_dir))
 
 
+def device_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each day's new devices launch the app again on each later day."""
+    return act.device_retention(_launches(spark, data_dir))
+
+
 FIRST_LAUNCH_PER_DAY_SQL = "WITH " + LAUNCHES_CTE + """
 SELECT mid, log_date, post_id, uid, area, os, channel, version, ts, log_hour FROM first_launch"""
 
@@ -167,3 +172,12 @@ ACTIVE_ACCOUNTS_BY_DAY_SQL = "WITH " + POSTS_CTE + f""",
 act AS (SELECT {body_field('uid')} AS uid, log_date FROM parsed WHERE log_type IN ('startup', 'event'))
 SELECT log_date, count(DISTINCT uid) AS accounts FROM act
 WHERE uid IS NOT NULL AND uid <> '' GROUP BY log_date"""
+
+
+DEVICE_RETENTION_SQL = "WITH " + LAUNCHES_CTE + """,
+cohorts AS (SELECT mid, min(log_date) AS cohort_date FROM first_launch GROUP BY mid),
+sizes AS (SELECT cohort_date, count(*) AS cohort_devices FROM cohorts GROUP BY cohort_date),
+days AS (SELECT cohort_date, cohort_devices, unnest(range(0, date_diff('day', cohort_date, (SELECT max(log_date) FROM first_launch)) + 1)) AS days_since FROM sizes),
+active AS (SELECT cohort_date, date_diff('day', cohort_date, log_date) AS days_since, count(*) AS n FROM first_launch JOIN cohorts USING (mid) GROUP BY ALL)
+SELECT cohort_date, CAST(days_since AS INTEGER) AS days_since, cohort_devices, coalesce(n, 0) AS devices, coalesce(n, 0) / cohort_devices AS share
+FROM days LEFT JOIN active USING (cohort_date, days_since)"""

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailpulse.operators import cdc
+from retailpulse.operators import accounts, cdc
 from retailpulse.plans.common import as_date
-from retailpulse.sources.tables import binlog_entries, user_info
+from retailpulse.sources import sinks
+from retailpulse.sources.storage import job_folder
+from retailpulse.sources.tables import BINLOG_ENTRIES_SCHEMA, binlog_entries, user_info
 
 
 def _entries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,9 +56,34 @@ def order_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return cdc.order_table(_entries(spark, data_dir))
 
 
-def order_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current state of every order after its inserts, updates and deletes."""
-    return cdc.order_state_upsert(_entries(spark, data_dir))
+def merge_order_changes(entries: DataFrame, table: str) -> None:
+    """Merges the order changes in ``entries`` into the order-state table at ``table``; changes may come again, or late."""
+    sinks.write_keyed_batch(cdc.last_order_changes(entries), table)
+
+
+def read_order_state(spark: SparkSession, table: str) -> DataFrame:
+    """The current orders of an order-state table; deleted ones are kept there as markers only."""
+    schema = cdc.last_order_changes(spark.createDataFrame([], BINLOG_ENTRIES_SCHEMA)).schema
+    rows = sinks.read_keyed(spark, table, schema)
+    return (sinks.resolve_latest(rows, ["id"], cdc.ORDER_STATE_VERSION, schema.names)
+            .filter(~F.col("deleted")).select(*cdc.ORDER_STATE_COLUMNS))
+
+
+def order_state_upsert(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Current state of every order after its inserts, updates and deletes, merged into the table at ``table``."""
+    path = table or job_folder(spark, "order_state")
+    merge_order_changes(_entries(spark, data_dir), path)
+    return read_order_state(spark, path)
+
+
+def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Captured payments checked against the current orders."""
+    return cdc.payment_reconciliation(_entries(spark, data_dir))
+
+
+def user_dimension_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods in which each user's level, gender and birthday stayed the same."""
+    return accounts.user_dimension_history(cdc.user_versions(user_info(spark, data_dir), _entries(spark, data_dir)))
 
 
 def user_dimension_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,7 +215,7 @@ changes AS (
 SELECT id, order_status, user_id, operate_time, total_amount, executed_at AS changed_at
 FROM changes WHERE event_type <> 'DELETE'"""
 
-USER_DIMENSION_REFRESH_SQL = "WITH " + ENTRIES_CTE + f""",
+USER_VERSIONS_CTE = ENTRIES_CTE + f""",
 changes AS (
   SELECT TRY_CAST({image_sql('id')} AS BIGINT) AS id, {image_sql('id')} AS id_text, event_type,
          executed_at, entry_id, row_index,
@@ -203,7 +230,9 @@ all_rows AS (
   UNION ALL
   SELECT id, 1, executed_at, entry_id, row_index, event_type = 'DELETE', user_level, gender, birthday
   FROM changes WHERE id IS NOT NULL AND CAST(id AS VARCHAR) = id_text
-),
+)"""
+
+USER_DIMENSION_REFRESH_SQL = "WITH " + USER_VERSIONS_CTE + """,
 last AS (
   SELECT * FROM all_rows
   QUALIFY row_number() OVER (PARTITION BY id ORDER BY rnk DESC, executed_at DESC NULLS LAST,
@@ -214,3 +243,35 @@ SELECT id, user_level, gender, birthday FROM last WHERE NOT deleted"""
 JDBC_DIMENSION_SCAN_SQL = "WITH " + ORDER_MSGS_CTE + """
 SELECT id, login_name, user_level, birthday, gender FROM user_info
 WHERE CAST(id AS VARCHAR) IN (SELECT user_id FROM orders WHERE create_date = DATE '2025-11-05')"""
+
+
+USER_DIMENSION_HISTORY_SQL = "WITH " + USER_VERSIONS_CTE + """,
+at_once AS (
+  SELECT id, rnk, executed_at, deleted, CASE WHEN NOT deleted THEN user_level END AS user_level,
+         CASE WHEN NOT deleted THEN gender END AS gender, CASE WHEN NOT deleted THEN birthday END AS birthday
+  FROM all_rows QUALIFY row_number() OVER (PARTITION BY id, rnk, executed_at ORDER BY entry_id DESC, row_index DESC) = 1
+),
+changed AS (
+  SELECT *, row_number() OVER w = 1 OR deleted <> lag(deleted) OVER w OR user_level IS DISTINCT FROM lag(user_level) OVER w
+            OR gender IS DISTINCT FROM lag(gender) OVER w OR birthday IS DISTINCT FROM lag(birthday) OVER w AS begins
+  FROM at_once WINDOW w AS (PARTITION BY id ORDER BY rnk, executed_at)
+)
+SELECT id, user_level, gender, birthday, valid_from, valid_to FROM (
+  SELECT *, executed_at AS valid_from, lead(executed_at) OVER (PARTITION BY id ORDER BY rnk, executed_at) AS valid_to
+  FROM changed WHERE begins)
+WHERE NOT deleted"""
+
+PAYMENT_RECONCILIATION_SQL = f"""
+WITH state AS ({ORDER_STATE_UPSERT_SQL}),
+payment AS (WITH {ENTRIES_CTE} SELECT {image_sql('order_id')} AS order_id, {_dec2(image_sql('total_amount'))} AS amount
+            FROM images WHERE table_name = 'payment_info' AND event_type = 'INSERT'),
+paid AS (SELECT order_id, count(*) AS payments, CASE WHEN count(*) = count(amount) THEN CAST(sum(amount) AS DECIMAL(28,2)) END AS paid_amount
+         FROM payment GROUP BY order_id),
+joined AS (SELECT coalesce(p.order_id, o.id) AS order_id, o.id, order_status, total_amount AS order_amount, payments, paid_amount
+           FROM (SELECT * FROM state WHERE id IS NOT NULL) o FULL OUTER JOIN paid p ON p.order_id = o.id)
+SELECT order_id, order_status, order_amount, coalesce(payments, 0) AS payments, paid_amount,
+       CASE WHEN id IS NULL THEN 'no_order' WHEN payments IS NULL THEN 'no_payment'
+            WHEN order_status IS NULL OR order_status NOT IN ('1002', '1004') THEN 'not_marked_paid'
+            WHEN order_amount IS NULL OR paid_amount IS NULL THEN 'amount_unknown'
+            WHEN order_amount <> paid_amount THEN 'amount_differs' ELSE 'ok' END AS result
+FROM joined WHERE payments IS NOT NULL OR order_status IN ('1002', '1004')"""

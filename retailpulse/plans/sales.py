@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from retailpulse.operators import cdc, sales
 from retailpulse.plans.cdc import ORDERS_AND_LINES_CTE
-from retailpulse.sources.tables import binlog_entries, user_info
+from retailpulse.sources import sinks
+from retailpulse.sources.storage import job_folder
+from retailpulse.sources.tables import binlog_entries, sku_info, user_info
 
 
 def _orders_lines(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -61,6 +63,19 @@ def sale_details(spark: SparkSession, data_dir: str) -> DataFrame:
                               user_info(spark, data_dir))
 
 
+def buyer_product_day_sales(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """What each buyer bought of each product per day, kept in a table by day.
+
+    ``table`` names its folder. Days that a run has rows for are stored anew, and readers see their latest
+    storing; other days stay as they are.
+    """
+    entries = binlog_entries(spark, data_dir)
+    path = table or job_folder(spark, "buyer_product_day_sales")
+    rows = sales.buyer_product_day_sales(cdc.order_table(entries), cdc.parse_order_details(entries), user_info(spark, data_dir), sku_info(spark, data_dir))
+    sinks.write_keyed_batch(rows, path, "dt")
+    return sinks.latest_snapshot(sinks.read_keyed(spark, path, rows.schema, "dt"), "dt").select(*sales.BUYER_PRODUCT_COLUMNS)
+
+
 _PAIRS = """,
 pairs AS (
   SELECT o.id AS order_id, l.id AS order_detail_id, o.arrived_at AS order_arrived_at,
@@ -89,12 +104,12 @@ SELECT order_id, order_detail_id, order_arrived_at, line_arrived_at FROM pairs
 WHERE line_arrived_at BETWEEN order_arrived_at - INTERVAL 1 HOUR AND order_arrived_at + INTERVAL 30 MINUTE"""
 
 ORDER_LINE_ARRIVAL_LAG_SQL = "WITH " + ORDERS_AND_LINES_CTE + """,
-j AS (SELECT l.id AS order_detail_id, l.order_id, o.id AS o_id,
+j AS (SELECT l.id AS order_detail_id, l.order_id, o.id AS o_id, epoch_us(l.arrived_at) - epoch_us(o.arrived_at) AS lag_us,
              CAST(trunc((epoch_us(l.arrived_at) - epoch_us(o.arrived_at)) / 1000.0) AS BIGINT) AS lag_ms
       FROM lines l LEFT JOIN orders o ON o.id = l.order_id)
 SELECT order_detail_id, order_id, lag_ms,
-       CASE WHEN o_id IS NULL THEN 'orphan' WHEN lag_ms < 0 THEN 'early'
-            WHEN lag_ms <= 1800000 THEN 'on_time' ELSE 'late' END AS status
+       CASE WHEN o_id IS NULL THEN 'orphan' WHEN lag_us < 0 THEN 'early'
+            WHEN lag_us <= 1800000000 THEN 'on_time' ELSE 'late' END AS status
 FROM j"""
 
 ENRICH_WITH_USER_SQL = "WITH " + ORDERS_AND_LINES_CTE + _PAIRS + """
@@ -127,3 +142,13 @@ sales AS (
 
 SALE_DETAILS_SQL = "WITH " + SALES_CTE + """
 SELECT * FROM sales"""
+
+
+BUYER_PRODUCT_DAY_SALES_SQL = "WITH " + ORDERS_AND_LINES_CTE + """,
+bought AS (
+  SELECT o.create_date AS dt, o.user_id, l.sku_id, CAST(sum(l.sku_num) AS BIGINT) AS sku_num, count(DISTINCT o.id) AS order_count,
+         CAST(sum(l.order_price * l.sku_num) AS DECIMAL(38,2)) AS order_amount
+  FROM order_table o JOIN lines l ON l.order_id = o.id GROUP BY ALL)
+SELECT dt, user_id, sku_id, u.gender AS user_gender, CAST(floor(date_diff('day', u.birthday, dt) / 365) AS INTEGER) AS user_age,
+       u.user_level, p.sku_name, p.spu_id, p.tm_id AS sku_tm_id, p.category3_id AS sku_category3_id, sku_num, order_count, order_amount
+FROM bought JOIN user_info u ON CAST(u.id AS VARCHAR) = user_id LEFT JOIN sku_info p ON CAST(p.id AS VARCHAR) = sku_id"""

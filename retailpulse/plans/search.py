@@ -1,4 +1,8 @@
-"""Batch jobs for keyword search over one day's sales, with facets and paging."""
+"""Batch jobs for keyword search over one day's sales, with facets and paging.
+
+Sales come from the table by day that the continuous sale job keeps, if ``sale_table`` names its folder: only
+the day's partition is then read. Otherwise they are worked out from the change log.
+"""
 
 from __future__ import annotations
 
@@ -8,57 +12,59 @@ from retailpulse.operators import search
 from retailpulse.plans import sales as sale_plans
 from retailpulse.plans.common import DEFAULT_KEYWORD, as_date
 from retailpulse.plans.sales import SALES_CTE
+from retailpulse.streaming.jobs import read_sale_table
 
 
-def _matches(spark: SparkSession, data_dir: str, date, keyword: str | None) -> DataFrame:
+def _matches(spark: SparkSession, data_dir: str, date, keyword: str | None, sale_table: str | None) -> DataFrame:
     kw = DEFAULT_KEYWORD if keyword is None else keyword
-    return search.sale_keyword_filter(sale_plans.sale_details(spark, data_dir), as_date(date), kw)
+    found = read_sale_table(spark, sale_table, [as_date(date)]) if sale_table else sale_plans.sale_details(spark, data_dir)
+    return search.sale_keyword_filter(found, as_date(date), kw)
 
 
-def sale_keyword_filter(spark: SparkSession, data_dir: str, date=None, keyword: str | None = None) -> DataFrame:
+def sale_keyword_filter(spark: SparkSession, data_dir: str, date=None, keyword: str | None = None, sale_table: str | None = None) -> DataFrame:
     """One day's sales whose product name holds every word of the keyword."""
-    return _matches(spark, data_dir, date, keyword)
+    return _matches(spark, data_dir, date, keyword, sale_table)
 
 
-def sale_match_count(spark: SparkSession, data_dir: str, date=None, keyword: str | None = None) -> DataFrame:
+def sale_match_count(spark: SparkSession, data_dir: str, date=None, keyword: str | None = None, sale_table: str | None = None) -> DataFrame:
     """Number of matching sale rows."""
-    return search.sale_match_count(_matches(spark, data_dir, date, keyword))
+    return search.sale_match_count(_matches(spark, data_dir, date, keyword, sale_table))
 
 
-def sale_gender_facet(spark: SparkSession, data_dir: str, date=None, keyword: str | None = None) -> DataFrame:
+def sale_gender_facet(spark: SparkSession, data_dir: str, date=None, keyword: str | None = None, sale_table: str | None = None) -> DataFrame:
     """Matches of the two most frequent buyer genders, labelled."""
-    return search.sale_gender_facet(_matches(spark, data_dir, date, keyword))
+    return search.sale_gender_facet(_matches(spark, data_dir, date, keyword, sale_table))
 
 
-def sale_age_facet(spark: SparkSession, data_dir: str, date=None, keyword: str | None = None) -> DataFrame:
+def sale_age_facet(spark: SparkSession, data_dir: str, date=None, keyword: str | None = None, sale_table: str | None = None) -> DataFrame:
     """Matches of the hundred most frequent buyer ages."""
-    return search.sale_age_facet(_matches(spark, data_dir, date, keyword))
+    return search.sale_age_facet(_matches(spark, data_dir, date, keyword, sale_table))
 
 
-def sale_age_bands(spark: SparkSession, data_dir: str, date=None, keyword: str | None = None) -> DataFrame:
+def sale_age_bands(spark: SparkSession, data_dir: str, date=None, keyword: str | None = None, sale_table: str | None = None) -> DataFrame:
     """The age facet in three bands."""
-    return search.sale_age_bands(spark, sale_age_facet(spark, data_dir, date, keyword))
+    return search.sale_age_bands(spark, sale_age_facet(spark, data_dir, date, keyword, sale_table))
 
 
-def sale_facet_shares(spark: SparkSession, data_dir: str, date=None, keyword: str | None = None) -> DataFrame:
+def sale_facet_shares(spark: SparkSession, data_dir: str, date=None, keyword: str | None = None, sale_table: str | None = None) -> DataFrame:
     """Percent shares of the gender buckets and age bands."""
-    m = _matches(spark, data_dir, date, keyword)
+    m = _matches(spark, data_dir, date, keyword, sale_table)
     return search.sale_facet_shares(search.sale_gender_facet(m),
                                     search.sale_age_bands(spark, search.sale_age_facet(m)))
 
 
 def sale_page(spark: SparkSession, data_dir: str, date=None, keyword: str | None = None,
-              page: int = 1, size: int = 20) -> DataFrame:
+              page: int = 1, size: int = 20, sale_table: str | None = None) -> DataFrame:
     """One page of the matches, ordered by creation time and ids."""
     search.check_page(page, size)
-    return search.sale_page(_matches(spark, data_dir, date, keyword), page, size)
+    return search.sale_page(_matches(spark, data_dir, date, keyword, sale_table), page, size)
 
 
 def sale_search_report(spark: SparkSession, data_dir: str, date=None, keyword: str | None = None,
-                       page: int = 1, size: int = 20) -> DataFrame:
+                       page: int = 1, size: int = 20, sale_table: str | None = None) -> DataFrame:
     """The whole search answer in one row: total, gender and age statistics, and one page."""
     search.check_page(page, size)
-    return search.sale_search_report(spark, _matches(spark, data_dir, date, keyword), page, size)
+    return search.sale_search_report(_matches(spark, data_dir, date, keyword, sale_table), page, size)
 
 
 MATCHES_CTE = SALES_CTE + """,

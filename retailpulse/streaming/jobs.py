@@ -29,7 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from retailpulse.functions.timeutil import utc_date
 from retailpulse.operators import activity as act
-from retailpulse.operators import alerts, cdc, ingest, orders, sales
+from retailpulse.operators import accounts, alerts, cdc, ingest, orders, sales
 from retailpulse.sources import sinks
 
 LATENESS = "12 hours"  # how long an alert waits for logs that come late
@@ -449,6 +449,26 @@ def read_sales(spark: SparkSession, folders: Folders) -> DataFrame:
     return read_sale_table(spark, folders.at("sales"))
 
 
+def rebuild_sale_table(entries: DataFrame, users: DataFrame, path: str, report: str) -> DataFrame:
+    """Works out all sales anew and stores them in the sale table at ``path``, each under its day.
+
+    Lines count whenever they came, and buyers are described as they were when they ordered. Sales that the
+    table has besides are marked as gone. Returns the sales with ``added``, whether the table lacked them, from
+    the folder ``report``, where they are written first.
+    """
+    spark = entries.sparkSession
+    history = accounts.user_dimension_history(cdc.user_versions(users, entries))
+    found = accounts.sales_as_ordered(cdc.order_table(entries), cdc.parse_order_details(entries), history)
+    stored = read_sale_table(spark, path)
+    pair = ["order_id", "order_detail_id"]
+    found.join(stored.select(*pair, F.lit(False).alias("added")), pair, "left").withColumn("added", F.coalesce("added", F.lit(True))).write.parquet(report)
+    rebuilt = spark.read.schema(T.StructType([*(SALE_SCHEMA[c] for c in sales.SALE_COLUMNS), T.StructField("added", T.BooleanType())])).parquet(report)
+    gone = stored.join(rebuilt, [*pair, "dt"], "left_anti").withColumn("gone", F.lit(True))
+    docs = rebuilt.drop("added").withColumn("gone", F.lit(False)).unionByName(gone).withColumn("doc_id", F.concat_ws("_", *pair))
+    sinks.write_keyed_batch(docs.select(*SALE_SCHEMA.names), path, "dt")
+    return rebuilt
+
+
 def preview(df: DataFrame, rows: int = 10, once: bool = False) -> StreamingQuery:
     """Prints the first ``rows`` rows of every micro-batch to the console."""
     w = df.writeStream.format("console").option("numRows", rows).option("truncate", "false")

@@ -82,7 +82,7 @@ def test_order_messages_published_once(spark, sf0001):
     f = folders()
     jobs.await_all(jobs.start_binlog_to_order_messages(stream_of(spark, src, BINLOG_ENTRIES_SCHEMA), f, once=True))
     assert rows(jobs.read_order_messages(spark, f)) == rows(cdc.binlog_to_order_messages(spark, sf0001))
-    topics = spark.read.text(f.at("topics"))
+    topics = sinks.read_topics(spark, f.at("topics"))
     assert topics.count() == cdc.binlog_to_order_messages(spark, sf0001).count()
 
 
@@ -106,7 +106,7 @@ def test_collector_archives_each_post_once(spark, sf0001):
     distinct_objects = collected.count()
     archived = spark.read.text(f.at("archive"))
     assert archived.count() == distinct_objects
-    assert spark.read.text(f.at("topics")).count() == distinct_objects
+    assert sinks.read_topics(spark, f.at("topics")).count() == distinct_objects
     assert collected.select("post_id").distinct().count() == distinct_objects
 
 
@@ -127,10 +127,10 @@ def test_late_messages_are_published(spark, sf0001):
             run = jobs.Folders(out=f.out, checkpoint=tempfile.mkdtemp(prefix="cp-"))
             jobs.await_all(start(stream_of(spark, src, schema), run, once=True))
     assert jobs.read_collected(spark, posts).count() == logs.route_logs(spark, sf0001).count()
-    assert spark.read.text(posts.at("topics")).count() == spark.read.text(posts.at("archive")).count() \
+    assert sinks.read_topics(spark, posts.at("topics")).count() == spark.read.text(posts.at("archive")).count() \
         == logs.route_logs(spark, sf0001).count()
     assert rows(jobs.read_order_messages(spark, entries)) == rows(cdc.binlog_to_order_messages(spark, sf0001))
-    assert spark.read.text(entries.at("topics")).count() == cdc.binlog_to_order_messages(spark, sf0001).count()
+    assert sinks.read_topics(spark, entries.at("topics")).count() == cdc.binlog_to_order_messages(spark, sf0001).count()
 
 
 def test_restart_completes_a_batch_that_was_not_committed(spark, sf0001):
