@@ -4,11 +4,13 @@ Pages of one host share a template. Each page's DOM tree is reduced to an outlin
 like siblings is one node, and aligned with the outline of the host's reference page by simple tree
 matching. A node whose text is the same on all pages of the host belongs to the template; the slots
 that vary hold content. Of those, elements that say they are no content (menus, adverts, forms and so
-on) are left out as well, unless they hold the article or most of the text that varies.
+on) are left out as well, unless they hold the article or most of the text that varies. Headers and
+footers are left out around the article, but not in it.
 """
 
 from __future__ import annotations
 
+import functools
 import html
 import json
 import re
@@ -37,13 +39,36 @@ ENDED = frozenset("p h1 h2 h3 h4 h5 h6".split())
 #: Elements that end an open one of the same kind.
 REPEATED = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
-ASIDE = frozenset("nav footer aside form button menu dialog head".split())
-#: Whole names in class, id or role of elements that hold no main text.
+ASIDE = frozenset("nav aside form button menu dialog head".split())
+#: Names in class, id or role of elements that hold no main text, whole or as their first or last part (site-menu, ad_box).
 ASIDE_NAMES = frozenset("""ad ads advert advertisement adverts advertising sponsor sponsored promo promotion banner cookie cookies consent
     gdpr notice notices alert popup modal overlay nav navbar navigation menu menubar breadcrumb breadcrumbs pagination pager sidebar aside
-    complementary contentinfo footer header masthead comment comments disqus reply replies respond share sharing social related recommended
+    complementary share sharing social related recommended
     newsletter subscribe subscription signup login search toolbar widget copyright""".split())
+#: The same for readers' comments, and for what is left out around the article only.
+TALK_NAMES = frozenset("comment comments disqus reply replies respond".split())
+EDGE_NAMES = frozenset("header footer masthead contentinfo".split())
+#: First parts of names that speak of the page (has-sidebar, no-comments), or of the article's own header and footer.
+ABOUT_PAGE = frozenset("has no with without is".split())
+ABOUT_ARTICLE = frozenset("entry post article content story".split())
 MAIN = frozenset(("article", "main"))
+#: Elements nested deeper are taken as if they stood at this depth, as browsers do.
+DEEPEST = 150
+
+
+@functools.lru_cache(maxsize=10_000)
+def kinds(tag: str, names: str) -> tuple[bool, bool, bool]:
+    """Whether an element is no content, comments, or a header or footer other than the article's, by its tag and names."""
+    aside, talk, edge = tag in ASIDE, False, tag in EDGE_NAMES
+    for name in names.lower().split():
+        parts = re.split("[-_]+", name)
+        if parts[0] in ABOUT_PAGE:
+            continue
+        ends = {name, parts[0], parts[-1]}
+        aside = aside or not ASIDE_NAMES.isdisjoint(ends)
+        talk = talk or not TALK_NAMES.isdisjoint(ends)
+        edge = (edge or not EDGE_NAMES.isdisjoint(ends)) and parts[0] not in ABOUT_ARTICLE
+    return aside or talk, talk, edge
 
 
 def hidden(attributes: str) -> bool:
@@ -56,12 +81,13 @@ def hidden(attributes: str) -> bool:
 
 
 class Element:
-    __slots__ = ("tag", "names", "aside", "children")
+    __slots__ = ("tag", "names", "aside", "talk", "edge", "children")
 
     def __init__(self, tag: str, attributes: str = ""):
         self.tag = tag
         self.names = " ".join(next(filter(None, m), "") for m in ATTRIBUTE.findall(attributes)) if "=" in attributes else ""
-        self.aside = tag in ASIDE or not ASIDE_NAMES.isdisjoint(self.names.lower().split()) or bool(attributes) and hidden(attributes)
+        aside, self.talk, self.edge = kinds(tag, self.names)
+        self.aside = aside or bool(attributes) and hidden(attributes)
         self.children: list[Element | str] = []
 
 
@@ -69,9 +95,18 @@ def parse(page: str) -> Element:
     """The element tree of a page, however incomplete; character references are decoded."""
     root = Element("html")
     open_ = [root]
+    last_deep = held = None
     for token in TOKEN.finditer(page):
-        if token[5]:
+        deep = len(open_) > DEEPEST
+        if token[5] and not deep:
             open_[-1].children.append(html.unescape(token[5]))
+        elif token[5]:  # each block's text in an element beside those before it
+            block = next(element for element in reversed(open_) if element.tag not in INLINE or element is root)
+            if block is not last_deep:
+                last_deep = block
+                open_[DEEPEST - 1].children.append(held := Element("div"))
+                held.aside = any(element.aside for element in open_[DEEPEST:])
+            held.children.append(html.unescape(token[5]))
         elif token[3]:
             tag = token[3].lower()
             if token[2]:
@@ -91,7 +126,8 @@ def parse(page: str) -> Element:
                     if open_[i].tag not in INLINE:
                         break
             element = Element(tag, token[4])
-            open_[-1].children.append(element)
+            if not deep:
+                open_[-1].children.append(element)
             if tag not in VOID and not token[4].endswith("/"):
                 open_.append(element)
     return root
@@ -163,9 +199,10 @@ def numbered(node: Outline, inside: bool = False) -> Iterator[tuple[Outline, boo
 
 
 def holders(tree: Element, skipped: set[int]) -> set[int]:
-    """Elements that are or hold the page's longest article, or have more than half of its text outside ``skipped``."""
+    """Elements that are or hold the page's longest article, or have more than half of its text outside ``skipped`` and comments."""
     parents: dict[int, Element] = {}
     sizes: dict[int, int] = {}
+    talks: dict[int, bool] = {}
     articles: list[Element] = []
 
     def measure(element: Element) -> int:
@@ -176,13 +213,13 @@ def holders(tree: Element, skipped: set[int]) -> set[int]:
             elif id(child) not in skipped:
                 parents[id(child)] = element
                 size += measure(child)
-        sizes[id(element)] = size
+        sizes[id(element)], talks[id(element)] = size, element.talk
         if element.tag in MAIN and size:
             articles.append(element)
-        return size
+        return 0 if element.talk else size
 
     total = measure(tree)
-    found = {key for key, size in sizes.items() if 2 * size > total}
+    found = {key for key, size in sizes.items() if 2 * size > total and not talks[key]}
     at = max(articles, key=lambda article: sizes[id(article)], default=None)
     while at is not None:
         found.add(id(at))
@@ -190,17 +227,18 @@ def holders(tree: Element, skipped: set[int]) -> set[int]:
     return found
 
 
-def blocks(element: Element, skipped: set[int], held: set[int]) -> Iterator[str]:
+def blocks(element: Element, skipped: set[int], held: set[int], inside: bool = False) -> Iterator[str]:
     """The text of each block in page order, its white space as it stands; elements in ``held`` are never aside."""
+    inside = inside or element.tag in MAIN
     for child in element.children:
         if isinstance(child, str):
             yield child
         elif child.tag == "br":
             yield " "
-        elif id(child) not in skipped and (not child.aside or id(child) in held):
+        elif id(child) not in skipped and (not (child.aside or child.edge and not inside) or id(child) in held):
             edge = () if child.tag in INLINE else ("\x00",)
             yield from edge
-            yield from blocks(child, skipped, held)
+            yield from blocks(child, skipped, held, inside)
             yield from edge
 
 

@@ -103,6 +103,24 @@ def test_elements_that_hold_the_article_stay(page):
     assert html_extraction.main_text(f"{header}<p>{text}</p>{aside}") == f"Title\n{text}"
 
 
+ARTICLE = "<article><h1>Rivers</h1><p>The river rose in the night and fell again by noon.</p></article>"
+TEXT = "Rivers\nThe river rose in the night and fell again by noon."
+
+
+@pytest.mark.parametrize("page, text", [
+    ("<header>My Site</header>" + ARTICLE, TEXT),
+    ('<div class="site-header">My Site</div>' + ARTICLE + '<div class="site-footer">Imprint</div>', TEXT),
+    ('<div class="cookie-banner">We use cookies</div>' + ARTICLE, TEXT),
+    (ARTICLE + '<div class="comments-area"><p>' + "Well said, I think so too. " * 20 + "</p></div>", TEXT),
+    ('<div class="content">' + ARTICLE + '</div><div class="comments">' + "Well said, I think so too. " * 20 + "</div>", TEXT),
+    (ARTICLE.replace("<h1>Rivers</h1>", '<header class="header"><h1>Rivers</h1></header>'), TEXT),
+    ('<div class="content has-sidebar no-comments">' + ARTICLE + "</div>", TEXT),
+    ("<div>" * 5000 + "deep <b>down</b><p>below</p>" + "</div>" * 5000, "deep down\nbelow"),
+])
+def test_parts_around_the_article_are_left_out(page, text):
+    assert html_extraction.main_text(page) == text
+
+
 def test_passages_of_the_sample_tables(spark):
     texts = [(r["doc_id"], (r["text"] or "").encode()) for r in table(spark, "odd")]
     expected = Counter((i, len(t), n, spans, hashlib.sha256(kept).hexdigest())
