@@ -76,7 +76,8 @@ def lines_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without strings of 400 bytes that occur elsewhere too."""
     rows = repeated_passages.remove_repeats(tables.documents(spark, data_dir))
-    return rows.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    return rows.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"),
+                       F.length("kept").cast("long").alias("n_kept"), (F.col("n_removed") > 0).alias("repeated"))
 
 
 def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:
