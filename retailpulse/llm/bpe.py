@@ -126,36 +126,53 @@ def int_arrays(column: pa.ListArray) -> Iterator[np.ndarray]:
     return (values[a:b] for a, b in zip(ends[:-1], ends[1:]))
 
 
+Batches = Iterator[pa.RecordBatch]
+
+
+def encoded(parts: Batches, rank_file: str, leaf: int) -> Batches:
+    """``doc_id, ids`` of batches ``doc_id, text``."""
+    codec = Codec(rank_file, leaf)
+    for part in parts:
+        for at in range(0, part.num_rows, 1000):
+            some = part.slice(at, 1000)
+            ids = int_lists([codec.encode(text.as_py()) for text in some.column(1)])
+            yield pa.RecordBatch.from_arrays([some.column(0), ids], ["doc_id", "ids"])
+
+
+def decoded(parts: Batches, rank_file: str, leaf: int) -> Batches:
+    """``doc_id, ids, decoded`` of batches ``doc_id, ids``."""
+    codec = Codec(rank_file, leaf)
+    for part in parts:
+        for at in range(0, part.num_rows, 1000):
+            some = part.slice(at, 1000)
+            texts = pa.array([codec.decode(ids) for ids in int_arrays(some.column(1))], pa.binary())
+            yield pa.RecordBatch.from_arrays([some.column(0), some.column(1), texts], ["doc_id", "ids", "decoded"])
+
+
+IDS = T.StructField("ids", T.ArrayType(T.IntegerType()))
+DECODED = T.StructField("decoded", T.BinaryType())
+
+
 def encode(docs: DataFrame, rank_file: str, leaf: int = LEAF) -> DataFrame:
     """``doc_id, ids`` of each row of ``docs(doc_id, text)``; a null or empty text has no ids.
 
     Each match of the split pattern is encoded by itself; names of special tokens are plain text.
     Other columns are not read. Repeated rows stay repeated.
     """
-    def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = Codec(rank_file, leaf)
-        for part in parts:
-            for at in range(0, part.num_rows, 1000):
-                some = part.slice(at, 1000)
-                ids = int_lists([codec.encode(text.as_py()) for text in some.column(1)])
-                yield pa.RecordBatch.from_arrays([some.column(0), ids], ["doc_id", "ids"])
-
     texts = docs.select("doc_id", tables.whole_text().alias("text"))
-    return texts.mapInArrow(batches, T.StructType([texts.schema["doc_id"], T.StructField("ids", T.ArrayType(T.IntegerType()))]))
+    return texts.mapInArrow(lambda parts: encoded(parts, rank_file, leaf), T.StructType([texts.schema["doc_id"], IDS]))
 
 
-def decode(encoded: DataFrame, rank_file: str, leaf: int = LEAF) -> DataFrame:
+def decode(ids: DataFrame, rank_file: str, leaf: int = LEAF) -> DataFrame:
     """``doc_id, ids`` with ``decoded``, the bytes that the ids stand for; null ids count as none."""
-    def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = Codec(rank_file, leaf)
-        for part in parts:
-            for at in range(0, part.num_rows, 1000):
-                some = part.slice(at, 1000)
-                decoded = pa.array([codec.decode(ids) for ids in int_arrays(some.column(1))], pa.binary())
-                yield pa.RecordBatch.from_arrays([some.column(0), some.column(1), decoded], ["doc_id", "ids", "decoded"])
-
-    lists = encoded.select("doc_id", F.coalesce("ids", F.array().cast("array<int>")).alias("ids"))
-    return lists.mapInArrow(batches, T.StructType([*lists.schema, T.StructField("decoded", T.BinaryType())]))
+    lists = ids.select("doc_id", F.coalesce("ids", F.array().cast("array<int>")).alias("ids"))
+    return lists.mapInArrow(lambda parts: decoded(parts, rank_file, leaf), T.StructType([*lists.schema, DECODED]))
+
+
+def round_trip(docs: DataFrame, rank_file: str, leaf: int = LEAF) -> DataFrame:
+    """``decode`` of ``encode``, in one Python worker for each task instead of two."""
+    texts = docs.select("doc_id", tables.whole_text().alias("text"))
+    return texts.mapInArrow(lambda parts: decoded(encoded(parts, rank_file, leaf), rank_file, leaf), T.StructType([texts.schema["doc_id"], IDS, DECODED]))
 
 
 def default_rank_file() -> str:

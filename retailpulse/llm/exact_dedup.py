@@ -47,6 +47,7 @@ def duplicate_groups(docs: DataFrame, row_key: Column | None = None) -> DataFram
                     (F.col("row_key") == F.col("keep_key")).alias("kept"), "text_sha256"))
 
 
+@tables.carrying_columns
 def drop_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of each group of equal texts, all columns as they were."""
     keyed = tables.with_row_key(docs)

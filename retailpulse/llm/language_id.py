@@ -177,6 +177,7 @@ def identify(docs: DataFrame, langs: list[str], log_probability: np.ndarray, mod
     return rows.mapInArrow(batches, rows.select(key).schema.add("lang_pred", "string").add("score", "double").add("fit", "double"))
 
 
+@tables.carrying_columns
 def drop_unknown_language(docs: DataFrame, model_file: str, least: float = 0.5) -> DataFrame:
     """``docs`` without rows in none of the learned languages.
 

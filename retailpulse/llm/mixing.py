@@ -80,6 +80,7 @@ def mix(docs: DataFrame, weights: list[float], share: float = 1.5, max_epochs: i
             .select("row_key", "doc_id", "size", "source_size", "target", "times", (F.col("times") * F.col("size")).alias("taken")))
 
 
+@tables.carrying_columns
 def repeat_documents(docs: DataFrame, weights: list[float], **options) -> DataFrame:
     """The mix itself: each row of ``docs`` as often as the mix takes it, all columns as they were."""
     keyed = tables.with_row_key(docs)

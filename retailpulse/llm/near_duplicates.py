@@ -99,8 +99,8 @@ def sketches(docs: DataFrame, row_key: Column | None = None) -> DataFrame:
     """
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
-            for at in range(0, part.num_rows, 500):
-                some = part.slice(at, 500)
+            for at in range(0, part.num_rows, 100):
+                some = part.slice(at, 100)
                 lists = some.column("shingles")
                 sizes = np.diff(lists.offsets.to_numpy())
                 elements = lists.flatten().to_numpy(zero_copy_only=False).view(np.uint64)
@@ -258,6 +258,7 @@ def duplicate_classes(docs: DataFrame, row_key: Column | None = None, least: flo
                     (F.col("row_key") == F.col("best.row_key")).alias("kept")))
 
 
+@tables.carrying_columns
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of each class of near duplicates, all columns as they were."""
     keyed = tables.with_row_key(docs)

@@ -35,8 +35,7 @@ def quality_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the bytes that they decode to."""
-    ranks = bpe.default_rank_file()
-    coded = bpe.decode(bpe.encode(tables.documents(spark, data_dir), ranks), ranks)
+    coded = bpe.round_trip(tables.documents(spark, data_dir), bpe.default_rank_file())
     return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
                         F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import functools
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,6 +62,23 @@ def with_row_key(docs: DataFrame, key: str = "row_key") -> DataFrame:
         return keyed(stored(docs, "numbered-rows"))
 
 
+#: Columns of a documents table that operators read.
+READ_COLUMNS = ("doc_id", "text", "lang", "source")
+
+
+def carrying_columns(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Lets an operator that returns rows of its first argument work with any further columns, whatever their names.
+
+    While it works these have names of their own, so none can clash with those that the operator adds.
+    """
+    @functools.wraps(operator)
+    def run(docs: DataFrame, *args, **options) -> DataFrame:
+        names = [c if c in READ_COLUMNS else f"carried_{i}" for i, c in enumerate(docs.columns)]
+        return operator(docs.toDF(*names), *args, **options).toDF(*docs.columns)
+
+    return run
+
+
 def keep_rows(docs: DataFrame, kept: DataFrame, key: str = "row_key") -> DataFrame:
     """The rows of ``docs`` whose key is in ``kept``, with the columns of ``docs`` but the key."""
     return docs.join(kept.select(key), key, "left_semi").drop(key)
