@@ -33,8 +33,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``doc_id, ids, decoded``: each document's token ids, and the bytes that they stand for."""
-    ranks = bpe.default_rank_file()
-    return bpe.decode(bpe.encode(docs, ranks), ranks)
+    return bpe.round_trip(docs, bpe.default_rank_file())
 
 
 STAGES = [
