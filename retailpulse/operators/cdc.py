@@ -8,8 +8,6 @@ table_name, event_type, executed_at, row_images`` where ``row_images`` holds one
 
 from __future__ import annotations
 
-import functools
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -101,10 +99,12 @@ def binlog_to_order_messages(entries: DataFrame) -> DataFrame:
                 F.to_json(F.map_from_entries("image")).alias("value"), "executed_at")
 
 
-def inserted_images(entries: DataFrame) -> DataFrame:
-    """topic, entry_id, row_index, executed_at, image of every inserted order and line row, copies of entries included."""
-    return functools.reduce(DataFrame.unionByName, (
-        insert_messages(entries, table, distinct=False).withColumn("topic", F.lit(topic)) for table, topic in INSERT_TOPICS.items()))
+def inserted_images(entries: DataFrame, tables: tuple[str, ...] = tuple(INSERT_TOPICS)) -> DataFrame:
+    """topic, entry_id, row_index, executed_at, image of every row inserted into ``tables``, copies of entries included."""
+    topic = F.coalesce(*(F.when(F.col("table_name") == F.lit(table), F.lit(INSERT_TOPICS[table])) for table in tables))
+    return (rowdata(entries, events=("INSERT",)).filter(F.col("table_name").isin(*tables))
+            .select(topic.alias("topic"), "entry_id", "executed_at", F.posexplode("row_images").alias("row_index", "image"))
+            .withColumn("row_index", F.col("row_index").cast("int")))
 
 
 def message_images(messages: DataFrame) -> DataFrame:

@@ -73,9 +73,9 @@ def _posts(source: DataFrame) -> DataFrame:
     return source.select(F.col("position").alias("post_id"), F.col("happened_at").alias("received_at"), F.col("value").alias("body"))
 
 
-def _inserts(source: DataFrame) -> DataFrame:
-    """Inserted order and line rows, from the change log itself or from messages of its topics."""
-    return cdc.inserted_images(source) if "row_images" in source.columns else cdc.message_images(source)
+def _inserts(source: DataFrame, *tables: str) -> DataFrame:
+    """Rows inserted into ``tables``, from the change log itself or from messages of their topics."""
+    return cdc.inserted_images(source, tables) if "row_images" in source.columns else cdc.message_images(source)
 
 
 def _days(rows: DataFrame, col: str) -> list:
@@ -276,7 +276,7 @@ def start_order_stream(entries: DataFrame, folders: Folders, once: bool = False,
         stored.unpersist()
         typed.unpersist()
 
-    return [_start(_inserts(entries), "order_stream", folders, handle, once)]
+    return [_start(_inserts(entries, cdc.ORDER_TABLE), "order_stream", folders, handle, once)]
 
 
 def read_order_table(spark: SparkSession, path: str, days: list | None = None) -> DataFrame:
@@ -433,7 +433,7 @@ def start_sale_detail_stream(entries: DataFrame, load_users: Callable[[], DataFr
         for held in (new_orders, new_lines, touched, versions, ever):
             held.unpersist()
 
-    return [_start(_inserts(entries), "sale_detail_stream", folders, handle, once)]
+    return [_start(_inserts(entries, cdc.ORDER_TABLE, cdc.LINE_TABLE), "sale_detail_stream", folders, handle, once)]
 
 
 def read_sale_table(spark: SparkSession, path: str, days: list | None = None) -> DataFrame:

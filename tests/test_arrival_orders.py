@@ -121,3 +121,16 @@ def test_dashboard_from_topics_across_restarts_and_arrival_orders(spark, sf0001,
     assert rows(report) == rows(search_plans.sale_search_report(spark, data_dir))
     plan = search._facets(search_plans._matches(spark, data_dir, None, None, stored))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("FileScan") == 1 and "PartitionFilters: [isnotnull(dt" in plan
+
+
+def test_jobs_run_from_the_command_line(spark, sf0001):
+    from retailpulse.streaming.__main__ import main
+    root = tempfile.mkdtemp(prefix="command-line-")
+    run = ["--checkpoint", f"{root}/checkpoints", "--once"]
+    main(["binlog_to_order_messages", "--source", f"{sf0001}/binlog_entries.parquet", "--out", f"{root}/changes", *run])
+    main(["sale_detail_stream", "--topics", f"{root}/changes/topics", "--users", f"{sf0001}/user_info.parquet", "--out", f"{root}/sales", *run])
+    with pytest.raises(SystemExit):
+        main(["order_stream", "--out", f"{root}/orders", *run])
+    expected = sales.sale_details(cdc.accepted_orders(read_table(spark, sf0001, "binlog_entries")), cdc.parse_order_details(read_table(spark, sf0001, "binlog_entries")),
+                                  user_info(spark, sf0001))
+    assert rows(jobs.read_sale_table(spark, f"{root}/sales/sales")) == rows(expected)
