@@ -161,8 +161,8 @@ def near_pairs(rows: DataFrame, members: DataFrame, buckets: DataFrame, least: f
            .select(F.col("node").alias("a"), F.explode(F.array_distinct(F.array("first", "last", "second", "third"))).alias("b"))
            .where(F.col("a") != F.col("b")).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     met = tables.stored(met, "bucket-pairs")
-    in_pairs = met.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    signed = tables.semi_join(rows.select("node", "signature"), in_pairs, "node").groupBy("node").agg(F.first("signature").alias("signature"))
+    compared = tables.semi_join(members, buckets.select("band"), "band").select("node").distinct()
+    signed = tables.semi_join(rows.select("node", "signature"), compared, "node").groupBy("node").agg(F.first("signature").alias("signature"))
     found = tables.stored(estimated(with_both(met, signed, "signature"), least - BELOW), "estimated-pairs")
     unsure = found.where(F.col("estimate") < least + ABOVE)
     in_unsure = unsure.select(F.explode(F.array("a", "b")).alias("node")).distinct()
