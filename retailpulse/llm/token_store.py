@@ -37,8 +37,9 @@ MEMORY = 400_000
 #: The tokenizer's words. U+001C to U+001F are white space to Python but not to the tokenizer, which has ids for them.
 WORD = re.compile(r"[\S\x1c-\x1f]+")
 SEPARATORS = re.compile(r"[\x1c-\x1f]")
-#: A letter or digit, then ASCII punctuation to the end but no apostrophe or underscore: two tokens' border.
-PUNCTUATED = re.compile(r"(.*[^\W_])([!-&(-/:-@\[-^`{-~]+)")
+#: An ASCII letter or digit, then ASCII punctuation to the end but no apostrophe or underscore: two tokens' border.
+#: Other letters may come apart into a letter and a mark, which the tokenizer splits elsewhere.
+PUNCTUATED = re.compile(r"(.*[0-9A-Za-z])([!-&(-/:-@\[-^`{-~]+)")
 
 
 class WordEncoder:

@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import random
 import zlib
 from collections import Counter
 
@@ -65,6 +66,17 @@ def test_token_files_of_odd_texts(spark, tmp_path):
     assert token_store.read_tokens(spark, f"{tmp_path}/none").count() == 0
 
 
+def test_word_ids_equal_the_tokenizer_on_random_texts():
+    draw = random.Random(7)
+    # Made-up fragments: letters that decompose, marks, separators, punctuation and names of special tokens.
+    pieces = ["TATİLİ.", "İ.", "é.", "Å)", "が", "か\u3099.", "\u0301", "한", "中", "ß", "ﬁ", "½", "Ⅷ", "a", "b", "Z", "9", ".", ",", "!", "'s", "_", " ", " ", "\n",
+              "\x00", "\x1c", "\x1f", "\x7f", "\x85", "\u200b", "<|", "|>", "<|endoftext|>"]
+    texts = ["".join(draw.choice(pieces) if draw.random() < 0.9 else chr(draw.randrange(1, 0x3000)) for _ in range(draw.randrange(25))) for _ in range(5000)]
+    file = token_store.default_tokenizer_file()
+    whole = Tokenizer.from_file(file).encode_batch(texts, add_special_tokens=False)
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in token_store.WordEncoder(file).encode(texts, b"")] == [ids.ids for ids in whole]
+
+
 def test_languages_of_held_out_documents(spark):
     lang = {r["doc_id"]: r["lang"] for r in table(spark, "sf0.01")}
     rows = [r for r in queries.document_languages(spark, folder("sf0.01")).collect() if r.held_out]
