@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from retailpulse.llm import tables
-from retailpulse.llm.bpe import Numbering, int_arrays
+from retailpulse.llm.bpe import int_arrays
 
 LAYOUT = {
     "compression": "zstd",
@@ -30,8 +30,8 @@ LAYOUT = {
     "parquet.page.size": str(256 << 10),
 }
 
-#: Words whose ids a task keeps at hand; beyond it starts anew.
-MEMORY = 400_000
+#: Words, and words without their punctuation, whose ids a worker keeps at hand; beyond it starts anew with either.
+WORDS_KEPT, STEMS_KEPT = 500_000, 400_000
 
 
 #: The tokenizer's words. U+001C to U+001F are white space to Python but not to the tokenizer, which has ids for them.
@@ -56,17 +56,17 @@ class WordEncoder:
         vocabulary = self.tokenizer.get_vocab()
         self.final = np.zeros(max(vocabulary.values()) + 1, bool)  # ids that end a word
         self.final[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-        self.forget()
-
-    def forget(self) -> None:
-        self.known, self.ids, self.stems = Numbering(), [], {}
+        self.known, self.stems = {}, {}
 
     def encode(self, texts: list[str], end: bytes) -> list[bytes]:
         """Little-endian 32-bit ids of each text, with ``end`` behind them."""
-        if len(self.known) > MEMORY:
-            self.forget()
-        numbered = [self.known.of(WORD.findall(text) if SEPARATORS.search(text) else text.split()) for text in texts]
-        parts = [self.parts(word) for word in list(self.known)[len(self.ids):]]
+        if len(self.known) > WORDS_KEPT:
+            self.known = {}
+        if len(self.stems) > STEMS_KEPT:
+            self.stems = {}
+        found = [WORD.findall(text) if SEPARATORS.search(text) else text.split() for text in texts]
+        unknown = list(set().union(*found).difference(self.known))
+        parts = [self.parts(word) for word in unknown]
         new = list({part for both in parts for part in both if part not in self.stems})
         # A word of letters alone is one match of the split pattern, and its last id ends a word. So
         # these are encoded as one text and told apart by such ids, which takes half the time.
@@ -79,8 +79,8 @@ class WordEncoder:
         self.stems.update(zip(plain, map(joined.__getitem__, map(slice, [0, *ends], ends))))
         for part, coded in zip(other, self.tokenizer.encode_batch_fast(other, add_special_tokens=False)):
             self.stems[part] = np.array(coded.ids, "<u4").tobytes()
-        self.ids += [b"".join(map(self.stems.__getitem__, both)) for both in parts]
-        return [b"".join(map(self.ids.__getitem__, words)) + end for words in numbered]
+        self.known.update(zip(unknown, (b"".join(map(self.stems.__getitem__, both)) for both in parts)))
+        return [b"".join(map(self.known.__getitem__, words)) + end for words in found]
 
     @staticmethod
     def parts(word: str) -> tuple[str, ...]:
