@@ -8,7 +8,7 @@ table_name, event_type, executed_at, row_images`` where ``row_images`` holds one
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailpulse.functions.text import is_decimal2, mask_name, mask_phone, parse_decimal2, parse_int
@@ -18,6 +18,7 @@ ORDER_TABLE = "order_info"
 LINE_TABLE = "order_detail"
 USER_TABLE = "user_info"
 PAYMENT_TABLE = "payment_info"
+UNPAID_STATUS = "1001"  # created
 PAID_STATUSES = ("1002", "1004")  # paid, and shipped since
 # Change-log table -> message topic for new orders and new order lines.
 INSERT_TOPICS = {ORDER_TABLE: "order", LINE_TABLE: "order_detail"}
@@ -262,6 +263,41 @@ def order_state_upsert(entries: DataFrame) -> DataFrame:
     return last_order_changes(entries).filter(~F.col("deleted")).select(*ORDER_STATE_COLUMNS)
 
 
+PLACED_COLUMNS = ["user_id", "total_amount", "create_time", "expire_time"]
+
+
+def order_changes(entries: DataFrame) -> DataFrame:
+    """Every change of an order: id, changed_at, entry_id, row_index, deleted, order_status, accepted, and PLACED_COLUMNS.
+
+    ``accepted`` is true for new orders that pass every check.
+    """
+    img = F.col("image")
+    raw = {name: image_value(img, name) for name in ("id", "order_status", "user_id", "create_time", "total_amount", "expire_time")}
+    rows = exploded_images(rowdata(entries, ORDER_TABLE, ("INSERT", "UPDATE", "DELETE"))).select(
+        "entry_id", F.col("row_index").cast("int").alias("row_index"), "event_type", F.col("executed_at").alias("changed_at"),
+        raw["id"].alias("id"), raw["order_status"].alias("order_status"), raw["user_id"].alias("user_id"),
+        raw["total_amount"].alias("raw_amount"), parse_decimal2(raw["total_amount"]).alias("total_amount"),
+        parse_utc_datetime(raw["create_time"]).alias("create_time"), parse_utc_datetime(raw["expire_time"]).alias("expire_time"))
+    accepted = (F.col("event_type") == F.lit("INSERT")) & order_reject_reason(rows).isNull()
+    return rows.select("id", *ORDER_STATE_VERSION, (F.col("event_type") == F.lit("DELETE")).alias("deleted"), "order_status",
+                       accepted.alias("accepted"), *PLACED_COLUMNS)
+
+
+def unpaid_at_expiry(changes: DataFrame, until: Column) -> DataFrame:
+    """id and PLACED_COLUMNS of orders that were still unpaid when their time for payment ran out, at or before ``until``.
+
+    ``changes`` are all of ``order_changes`` for the orders in question. The newest accepted message sets an
+    order's time; what counts is the last change by then, whatever followed.
+    """
+    placed = F.max(F.when(F.col("accepted"), F.struct(*ORDER_STATE_VERSION, *PLACED_COLUMNS))).over(Window.partitionBy("id"))
+    last = F.max(F.struct(*ORDER_STATE_VERSION, "deleted", "order_status"))
+    return (changes.withColumn("placed", placed)
+            .filter((F.col("changed_at") <= F.col("placed.expire_time")) & (F.col("placed.expire_time") <= until))
+            .groupBy("id").agg(last.alias("last"), F.max("placed").alias("placed"))
+            .filter(~F.col("last.deleted") & (F.col("last.order_status") == F.lit(UNPAID_STATUS)))
+            .select("id", *(f"placed.{c}" for c in PLACED_COLUMNS)))
+
+
 def payment_reconciliation(entries: DataFrame) -> DataFrame:
     """order_id, order_status, order_amount, payments, paid_amount, result for every order that is paid or should be.
 

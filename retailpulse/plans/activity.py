@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailpulse.operators import activity as act
-from retailpulse.operators import ingest
+from retailpulse.operators import ingest, visits
 from retailpulse.plans.common import as_date, day_start, days_after
-from retailpulse.plans.sql_fragments import LAUNCHES_CTE, POSTS_CTE, body_field
+from retailpulse.plans.sql_fragments import EVENTS_CTE, LAUNCHES_CTE, POSTS_CTE, body_field
 from retailpulse.sources.tables import log_posts
 
 
@@ -105,6 +105,11 @@ def device_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return act.device_retention(_launches(spark, data_dir))
 
 
+def app_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits of every device: how long they last and what is done in them."""
+    return visits.app_visits(log_posts(spark, data_dir))
+
+
 FIRST_LAUNCH_PER_DAY_SQL = "WITH " + LAUNCHES_CTE + """
 SELECT mid, log_date, post_id, uid, area, os, channel, version, ts, log_hour FROM first_launch"""
 
@@ -181,3 +186,13 @@ days AS (SELECT cohort_date, cohort_devices, unnest(range(0, date_diff('day', co
 active AS (SELECT cohort_date, date_diff('day', cohort_date, log_date) AS days_since, count(*) AS n FROM first_launch JOIN cohorts USING (mid) GROUP BY ALL)
 SELECT cohort_date, CAST(days_since AS INTEGER) AS days_since, cohort_devices, coalesce(n, 0) AS devices, coalesce(n, 0) / cohort_devices AS share
 FROM days LEFT JOIN active USING (cohort_date, days_since)"""
+
+APP_VISITS_SQL = f"""
+WITH starts AS (WITH {LAUNCHES_CTE} SELECT mid, uid, ts, 1 AS launch, NULL AS item FROM launches),
+acts AS (WITH {EVENTS_CTE} SELECT mid, uid, ts, 0 AS launch, CASE WHEN event_id = 'clickItem' THEN item_id END AS item FROM events),
+device_posts AS (SELECT * FROM (SELECT * FROM starts UNION ALL SELECT * FROM acts) WHERE mid <> ''),
+marked AS (SELECT *, coalesce(ts - lag(ts) OVER (PARTITION BY mid ORDER BY ts) > INTERVAL 30 MINUTE, true) AS begins FROM device_posts),
+numbered AS (SELECT *, sum(begins::INT) OVER (PARTITION BY mid ORDER BY ts) AS visit FROM marked)
+SELECT mid, min(ts) AS visit_start, max(ts) AS visit_end, CAST(sum(launch) AS BIGINT) AS launches, CAST(sum(1 - launch) AS BIGINT) AS events,
+       count(DISTINCT nullif(uid, '')) AS accounts, count(DISTINCT item) AS items_viewed
+FROM numbered GROUP BY mid, visit"""

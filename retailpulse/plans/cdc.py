@@ -275,3 +275,15 @@ SELECT order_id, order_status, order_amount, coalesce(payments, 0) AS payments,
             WHEN order_amount IS NULL OR paid_amount IS NULL THEN 'amount_unknown'
             WHEN order_amount <> paid_amount THEN 'amount_differs' ELSE 'ok' END AS result
 FROM joined WHERE payments IS NOT NULL OR order_status IN ('1002', '1004')"""
+
+UNPAID_ORDERS_SQL = f"""
+WITH changes AS (WITH {ENTRIES_CTE} SELECT {image_sql('id')} AS id, event_type, executed_at, entry_id, row_index, {image_sql('order_status')} AS order_status,
+                 {_utc_time(image_sql('expire_time'))} AS expire_time
+                 FROM images WHERE table_name = 'order_info' AND event_type IN ('INSERT', 'UPDATE', 'DELETE')),
+placed AS (WITH {ORDER_MSGS_CTE} SELECT id, user_id, total_amount, create_time, entry_id, row_index FROM checked WHERE reason IS NULL
+           QUALIFY row_number() OVER (PARTITION BY id ORDER BY arrived_at DESC, entry_id DESC, row_index DESC) = 1),
+due AS (SELECT p.id, p.user_id, p.total_amount, p.create_time, c.expire_time FROM placed p JOIN changes c USING (entry_id, row_index)
+        WHERE c.expire_time <= (SELECT max(timezone('UTC', executed_at)) FROM binlog_entries)),
+last AS (SELECT d.*, c.event_type, c.order_status FROM due d JOIN changes c ON c.id = d.id AND timezone('UTC', c.executed_at) <= d.expire_time
+         QUALIFY row_number() OVER (PARTITION BY d.id ORDER BY c.executed_at DESC, c.entry_id DESC, c.row_index DESC) = 1)
+SELECT id, user_id, total_amount, create_time, expire_time FROM last WHERE event_type <> 'DELETE' AND order_status = '1001'"""

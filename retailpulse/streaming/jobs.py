@@ -7,6 +7,7 @@
 * ``order_stream``            typed, masked orders upserted by id; rejects set aside
 * ``order_amount_hourly_stream`` hourly order count and amount, refreshed per touched day
 * ``coupon_alert_stream``     coupon-abuse alerts keyed by device and minute
+* ``unpaid_order_stream``     orders still unpaid when their time for payment runs out
 * ``sale_detail_stream``      orders joined to lines and buyers, upserted by pair
 
 Each ``start_*`` function returns the started queries; each ``read_*`` function returns the
@@ -32,6 +33,8 @@ from retailpulse.operators import activity as act
 from retailpulse.operators import accounts, alerts, cdc, ingest, orders, sales
 from retailpulse.sources import sinks
 
+#: How far the batches of a job have come in the time of its source.
+PROGRESS_SCHEMA = T.StructType().add("run", "string").add("latest", "timestamp")
 LATENESS = "12 hours"  # how long an alert waits for logs that come late
 TRIGGER = "3 seconds"
 
@@ -304,6 +307,59 @@ def read_orders_hourly(spark: SparkSession, folders: Folders) -> DataFrame:
             .select("create_date", "create_hour", "orders", "total_amount"))
 
 
+# ---------------------------------------------------------------- unpaid orders
+
+ORDER_CHANGE_SCHEMA = T.StructType([
+    T.StructField("id", T.StringType()), T.StructField("changed_at", T.TimestampType()),
+    T.StructField("entry_id", T.LongType()), T.StructField("row_index", T.IntegerType()),
+    T.StructField("deleted", T.BooleanType()), T.StructField("order_status", T.StringType()),
+    T.StructField("accepted", T.BooleanType()), T.StructField("user_id", T.StringType()),
+    T.StructField("total_amount", T.DecimalType(18, 2)), T.StructField("create_time", T.TimestampType()),
+    T.StructField("expire_time", T.TimestampType()),
+])
+EXPIRY_SCHEMA = T.StructType([ORDER_CHANGE_SCHEMA["id"], ORDER_CHANGE_SCHEMA["expire_time"], T.StructField("expire_date", T.DateType())])
+UNPAID_SCHEMA = T.StructType([ORDER_CHANGE_SCHEMA["id"], *(ORDER_CHANGE_SCHEMA[c] for c in cdc.PLACED_COLUMNS), T.StructField("gone", T.BooleanType())])
+
+
+def start_unpaid_order_stream(entries: DataFrame, folders: Folders, once: bool = False) -> list[StreamingQuery]:
+    """Flags orders that are still unpaid when their time for payment runs out.
+
+    The change log's own latest time is the clock. A batch judges the orders whose time has run out since the
+    last one, even if nothing else happened to them, and those that it brings changes of, which may be late.
+    Orders are found by the day of their expiry, their changes by id."""
+    def handle(batch: DataFrame, run: str) -> None:
+        spark = batch.sparkSession
+        new = cdc.order_changes(batch).filter(F.col("id").isNotNull()).select(*ORDER_CHANGE_SCHEMA.names).persist()
+        sinks.write_keyed_batch(new, folders.at("changes"))
+        expiring = new.filter(F.col("accepted") & F.col("expire_time").isNotNull()).withColumn("expire_date", utc_date(F.col("expire_time")))
+        sinks.write_keyed_batch(expiring.select(*EXPIRY_SCHEMA.names), folders.at("expiries"), "expire_date")
+        earlier = sinks.read_keyed(spark, folders.at("progress"), PROGRESS_SCHEMA).filter(F.col("run") != F.lit(run))
+        was = earlier.agg(F.unix_micros(F.max("latest"))).first()[0]
+        at = batch.agg(F.unix_micros(F.max("executed_at"))).first()[0]
+        now = F.timestamp_micros(F.lit(max((t for t in (was, at) if t is not None), default=0)))
+        due = sinks.read_keyed(spark, folders.at("expiries"), EXPIRY_SCHEMA, "expire_date") \
+            .filter((F.col("expire_date") <= utc_date(now)) & (F.col("expire_time") <= now))
+        if was is not None:
+            since = F.timestamp_micros(F.lit(was))
+            due = due.filter((F.col("expire_date") >= utc_date(since)) & (F.col("expire_time") > since))
+        judged = due.select("id").union(new.select("id")).distinct().persist()
+        changes = _with_ids(sinks.read_keyed(spark, folders.at("changes"), ORDER_CHANGE_SCHEMA), "id", judged)
+        unpaid = cdc.unpaid_at_expiry(changes, now).withColumn("gone", F.lit(False))
+        flags = judged.join(unpaid, "id", "left").withColumn("gone", F.col("gone").isNull())
+        sinks.write_keyed_batch(flags.select(*UNPAID_SCHEMA.names), folders.at("unpaid"))
+        sinks.write_keyed_batch(batch.agg(F.lit(run).alias("run"), F.max("executed_at").alias("latest")), folders.at("progress"))
+        judged.unpersist()
+        new.unpersist()
+
+    return [_start(entries, "unpaid_order_stream", folders, handle, once)]
+
+
+def read_unpaid_orders(spark: SparkSession, folders: Folders) -> DataFrame:
+    rows = sinks.read_keyed(spark, folders.at("unpaid"), UNPAID_SCHEMA)
+    return (sinks.resolve_latest(rows, ["id"], [], UNPAID_SCHEMA.fieldNames())
+            .filter(~F.col("gone")).select("id", *cdc.PLACED_COLUMNS))
+
+
 # ---------------------------------------------------------------- coupon alerts
 
 EVENT_SCHEMA = T.StructType([
@@ -312,7 +368,6 @@ EVENT_SCHEMA = T.StructType([
     T.StructField("item_id", T.StringType()), T.StructField("ts", T.TimestampType()),
     T.StructField("event_hour", T.LongType()),
 ])
-PROGRESS_SCHEMA = T.StructType().add("run", "string").add("latest", "timestamp")
 ALERT_SCHEMA = T.StructType([
     T.StructField("doc_id", T.StringType()), T.StructField("mid", T.StringType()),
     T.StructField("alert_minute", T.LongType()), T.StructField("alert_time", T.TimestampType()),

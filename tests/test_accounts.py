@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from retailpulse.operators import audit as audit_ops
 from retailpulse.operators import cdc as cdc_ops
 from retailpulse.operators import sales as sale_ops
+from retailpulse.operators import visits
 from retailpulse.operators.timeline import as_of_join
 from retailpulse.plans import accounts, activity, audit, cdc, sales
 from retailpulse.sources.tables import read_table, stream_table, user_info
@@ -22,6 +23,9 @@ JOBS = [
     (accounts.order_channel_attribution, accounts.ORDER_CHANNEL_ATTRIBUTION_SQL),
     (accounts.flagged_account_orders, accounts.FLAGGED_ACCOUNT_ORDERS_SQL),
     (accounts.shop_funnel, accounts.SHOP_FUNNEL_SQL),
+    (accounts.product_recommendations, accounts.PRODUCT_RECOMMENDATIONS_SQL),
+    (activity.app_visits, activity.APP_VISITS_SQL),
+    (backfill.unpaid_order_stream, cdc.UNPAID_ORDERS_SQL),
     (backfill.sale_table_rebuild, accounts.SALE_TABLE_REBUILD_SQL),
     (activity.device_retention, activity.DEVICE_RETENTION_SQL),
     (audit.late_log_share, audit.LATE_LOG_SHARE_SQL),
@@ -81,6 +85,20 @@ def test_rebuilt_sales_replace_the_stored_ones(spark, odd_dir):
     assert rows(first.drop("added")) == rows(again.drop("added")) == rows(jobs.read_sales(spark, f))
 
 
+def test_visits_end_at_long_pauses_only(spark):
+    # Made-up posts of one device; the third comes exactly half an hour after the second, the last a microsecond more after the fourth.
+    times = ["23:45:00", "23:50:00", "24:20:00", "24:40:00", "25:10:00.000001"]
+    bodies = ['{"logType":"event","mid":"m","uid":"1","eventId":"clickItem","itemId":7}', '{"logType":"startup","mid":"m","uid":""}',
+              '{"logType":"event","mid":"m","uid":"2","eventId":"clickItem","itemId":8}', '{"logType":"event","mid":"m","uid":"2","eventId":"addCart","itemId":9}',
+              '{"logType":"startup","mid":"m","uid":"2"}']
+    seconds = [sum(float(x) * unit for x, unit in zip(t.split(":"), (3600, 60, 1))) for t in times]
+    posts = (spark.createDataFrame([(i % 5, round(seconds[i % 5] * 1e6), bodies[i % 5]) for i in range(10)], "post_id long, at long, body string")
+             .select("post_id", F.timestamp_micros("at").alias("received_at"), "body"))
+    for stretch in (1, 6, 1000):
+        found = visits.app_visits(posts, stretch_hours=stretch).orderBy("visit_start").drop("mid", "visit_start", "visit_end").collect()
+        assert [tuple(r) for r in found] == [(1, 3, 2, 2), (1, 0, 1, 0)]
+
+
 def test_lateness_does_not_depend_on_the_ranges(spark, sf0001):
     posts = read_table(spark, sf0001, "log_posts")
     assert rows(audit_ops.late_log_share(posts, 50)) == rows(audit_ops.late_log_share(posts))

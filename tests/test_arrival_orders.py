@@ -134,3 +134,22 @@ def test_jobs_run_from_the_command_line(spark, sf0001):
     expected = sales.sale_details(cdc.accepted_orders(read_table(spark, sf0001, "binlog_entries")), cdc.parse_order_details(read_table(spark, sf0001, "binlog_entries")),
                                   user_info(spark, sf0001))
     assert rows(jobs.read_sale_table(spark, f"{root}/sales/sales")) == rows(expected)
+
+
+def test_unpaid_orders_do_not_depend_on_batches(spark):
+    def change(entry_id, kind, at, order_id, status, expires="2025-11-05 11:00:00"):
+        return entry(entry_id, "order_info", kind, at, {"id": order_id, "order_status": status, "total_amount": "5.00",
+                                                        "create_time": "2025-11-05 10:00:00", "expire_time": expires, "user_id": "1"})
+
+    # Made-up changes: 1 is never paid, 2 is paid in time, 3 too late, 4 is deleted in time, 5 expires after all changes, 6 has no expiry.
+    changes = [*(change(i, "INSERT", "2025-11-05 10:00:00", str(i), "1001") for i in range(1, 5)),
+               change(5, "INSERT", "2025-11-05 10:00:00", "5", "1001", "2025-11-09 00:00:00"),
+               change(6, "INSERT", "2025-11-05 10:00:00", "6", "1001", "0000-00-00 00:00:00"),
+               change(7, "UPDATE", "2025-11-05 11:00:00", "2", "1002"), change(8, "UPDATE", "2025-11-05 11:00:01", "3", "1002"),
+               change(9, "DELETE", "2025-11-05 10:30:00", "4", "1001"), entry(10, "cart_info", "INSERT", "2025-11-06 10:00:00", {"id": "1"})]
+    late_payment = [[c for c in changes if c[0] != 7], [changes[6]], [changes[0]]]
+    for batches in ([changes], [[c] for c in changes], [[c] for c in reversed(changes)], late_payment):
+        f = folders()
+        source = in_files(spark, batches, BINLOG_ENTRIES_SCHEMA)
+        jobs.await_all(jobs.start_unpaid_order_stream(source, f, once=True))
+        assert sorted(r.id for r in jobs.read_unpaid_orders(spark, f).collect()) == ["1", "3"]
