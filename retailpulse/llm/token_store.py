@@ -31,12 +31,12 @@ LAYOUT = {
 }
 
 #: Words, and words without their punctuation, whose ids a worker keeps at hand; beyond it starts anew with either.
-WORDS_KEPT, STEMS_KEPT = 500_000, 400_000
+WORDS_KEPT, STEMS_KEPT = 800_000, 400_000
 
 
 #: The tokenizer's words. U+001C to U+001F are white space to Python but not to the tokenizer, which has ids for them.
 WORD = re.compile(r"[\S\x1c-\x1f]+")
-SEPARATORS = re.compile(r"[\x1c-\x1f]")
+SEPARATORS = "\x1c\x1d\x1e\x1f"
 #: An ASCII letter or digit, then ASCII punctuation to the end but no apostrophe or underscore: two tokens' border.
 #: Other letters may come apart into a letter and a mark, which the tokenizer splits elsewhere.
 PUNCTUATED = re.compile(r"(.*[0-9A-Za-z])([!-&(-/:-@\[-^`{-~]+)")
@@ -64,7 +64,7 @@ class WordEncoder:
             self.known = {}
         if len(self.stems) > STEMS_KEPT:
             self.stems = {}
-        found = [WORD.findall(text) if SEPARATORS.search(text) else text.split() for text in texts]
+        found = [WORD.findall(text) if any(map(text.__contains__, SEPARATORS)) else text.split() for text in texts]
         unknown = list(set().union(*found).difference(self.known))
         parts = [self.parts(word) for word in unknown]
         new = list({part for both in parts for part in both if part not in self.stems})
@@ -84,6 +84,8 @@ class WordEncoder:
 
     @staticmethod
     def parts(word: str) -> tuple[str, ...]:
+        if word.isalpha():
+            return (word.lower() if word.isascii() else word,)
         if "<|" in word:  # the name of a special token
             return (word,)
         if word.isascii():
