@@ -148,3 +148,14 @@ def test_windows_of_a_hot_device_match_brute_force(spark):
     hot_alerts = alert_ops.coupon_abuse_alerts(ev).filter("mid = 'hot'").count()
     full = alert_ops.abuse_filter(alert_ops.device_activity_profile(ev)).filter("mid = 'hot'").count()
     assert hot_alerts == full > 0
+
+
+def _shuffles_windows(df):
+    """Whether rows are dealt anew after they were multiplied into windows."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return plan.index("Exchange") < plan.index("explode(sequence(")
+
+
+def test_profiles_are_not_shuffled_by_window(spark):
+    ev = _events(spark, [(1, "d", "a", "coupon", "1", "2025-11-03 00:00:00.000")])
+    assert not _shuffles_windows(alert_ops.device_activity_profile(ev))
