@@ -159,3 +159,8 @@ def _shuffles_windows(df):
 def test_profiles_are_not_shuffled_by_window(spark):
     ev = _events(spark, [(1, "d", "a", "coupon", "1", "2025-11-03 00:00:00.000")])
     assert not _shuffles_windows(alert_ops.device_activity_profile(ev))
+
+
+def test_window_counts_are_not_shuffled_by_window(spark):
+    ev = _events(spark, [(1, "d", "a", "coupon", "1", "2025-11-03 00:00:00.000")])
+    assert not _shuffles_windows(alert_ops.sliding_event_window(ev))
