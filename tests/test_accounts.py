@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from retailpulse.operators import audit as audit_ops
 from retailpulse.operators import cdc as cdc_ops
+from retailpulse.operators import recommendations
 from retailpulse.operators import sales as sale_ops
 from retailpulse.operators import visits
 from retailpulse.operators.timeline import as_of_join
@@ -112,3 +113,16 @@ def test_arrival_status_follows_the_exact_lag(spark):
         entry(4, "order_detail", "INSERT", "2025-11-05 10:30:00.000400", {"id": "c", "order_id": "1"})])
     found = sale_ops.order_line_arrival_lag(cdc_ops.parse_orders(changes), cdc_ops.parse_order_details(changes))
     assert {r.order_detail_id: (r.lag_ms, r.status) for r in found.collect()} == {"a": (0, "early"), "b": (1_800_000, "late"), "c": (1_800_000, "on_time")}
+
+
+def test_rare_companions_of_a_popular_product_are_not_scored(spark):
+    # Orders made up for the test: 400 buyers have "popular" with a product of their own, 20 others often go with it.
+    baskets = [(f"o{i}", f"u{i}", ("popular", f"own{i:03d}", f"often{i % 20:02d}")) for i in range(400)]
+    orders = spark.createDataFrame([(o, u) for o, u, _ in baskets], "id string, user_id string")
+    lines = spark.createDataFrame([(o, p) for o, _, products in baskets for p in products], "order_id string, sku_id string")
+    found = recommendations.product_recommendations(orders, lines)
+    mine = [(r["rank"], r["sku_id"], r["score"]) for r in found.filter("user_id = 'u0'").orderBy("rank").collect()]
+    assert mine == [(i, f"often{i:02d}", 20) for i in range(1, 11)]
+    bought = orders.join(lines, orders["id"] == lines["order_id"]).select("user_id", "sku_id").distinct()
+    scored = recommendations._candidates(bought, recommendations.ordered_together(bought.withColumnRenamed("user_id", "order_id")), 10)
+    assert scored.count() < 400 * 60  # of 400 * 420 products that go with the popular one
