@@ -53,15 +53,20 @@ class Folders:
         return f"{self.checkpoint.rstrip('/')}/{name}"
 
 
-def _start(df: DataFrame, name: str, folders: Folders, handler: Callable[[DataFrame, str], None], once: bool) -> StreamingQuery:
-    """Starts a query that gives each batch to ``handler``, with a name for the batch that it keeps when it is repeated."""
+def _start(df: DataFrame, name: str, folders: Folders, handler: Callable[[DataFrame, str], None], once: bool,
+           keep: bool = True) -> StreamingQuery:
+    """Starts a query that gives each batch to ``handler``, with a name for the batch that it keeps when it is repeated.
+
+    ``keep`` holds the batch in memory while it is handled. Without it the source is read again for each use, which
+    suits whole logs: their texts take up many times the space that they have in files."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        batch = batch.persist()
+        batch = batch.persist() if keep else batch
         try:
             handler(batch, f"{query}-{batch_id}")
         finally:
-            batch.unpersist()
+            if keep:
+                batch.unpersist()
 
     w = (df.writeStream.queryName(f"{name}-{abs(hash(folders.checkpoint)) % 10**8}")
          .option("checkpointLocation", folders.cp(name)).foreachBatch(handle))
@@ -203,7 +208,7 @@ def start_dau_stream(posts: DataFrame, folders: Folders, once: bool = False, ref
             sinks.write_keyed_batch(hourly, folders.at("dau_hourly"), "log_date")
         first.unpersist()
 
-    return [_start(_posts(posts), "dau_stream", folders, handle, once)]
+    return [_start(_posts(posts), "dau_stream", folders, handle, once, keep=False)]
 
 
 def read_dau(spark: SparkSession, folders: Folders, days: list | None = None) -> DataFrame:
