@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from retailpulse.functions.rows import once_per_key
 from retailpulse.functions.text import is_decimal2, mask_name, mask_phone, parse_decimal2, parse_int
 from retailpulse.functions.timeutil import parse_iso_date, parse_utc_datetime, utc_date, utc_hour
 
@@ -32,7 +33,7 @@ def distinct_entries(entries: DataFrame) -> DataFrame:
     """One row per entry_id (copies of an entry are identical)."""
     if entries.isStreaming:
         return entries.withWatermark("executed_at", "3 hours").dropDuplicatesWithinWatermark(["entry_id"])
-    return entries.dropDuplicates(["entry_id"])
+    return once_per_key(entries, "entry_id")
 
 
 def rowdata(entries: DataFrame, table: str | None = None, events: tuple[str, ...] | None = None) -> DataFrame:
@@ -81,19 +82,22 @@ def insert_messages(entries: DataFrame, table: str, distinct: bool = True) -> Da
     de-duplication shuffle of whole entries is saved.
     """
     ins = rowdata(entries, table, ("INSERT",)).select("entry_id", "executed_at", "row_images")
-    ins = ins if ins.isStreaming or not distinct else ins.dropDuplicates(["entry_id"])
+    ins = ins if ins.isStreaming or not distinct else once_per_key(ins, "entry_id")
     return ins.select("entry_id", "executed_at",
                       F.posexplode("row_images").alias("row_index", "image")) \
         .withColumn("row_index", F.col("row_index").cast("int"))
 
 
-def binlog_to_order_messages(entries: DataFrame) -> DataFrame:
-    """entry_id, row_index, topic, value (JSON of the image, all values text), executed_at."""
+def binlog_to_order_messages(entries: DataFrame, distinct: bool = True) -> DataFrame:
+    """entry_id, row_index, topic, value (JSON of the image, all values text), executed_at.
+
+    ``distinct=False`` keeps delivered copies, for callers that drop them by themselves.
+    """
     ins = rowdata(entries, events=("INSERT",)).filter(F.col("table_name").isin(*INSERT_TOPICS))
     topic = F.when(F.col("table_name") == F.lit(ORDER_TABLE), F.lit(INSERT_TOPICS[ORDER_TABLE])) \
         .otherwise(F.lit(INSERT_TOPICS[LINE_TABLE]))
     ins = ins.select("entry_id", "executed_at", "row_images", topic.alias("topic"))
-    ins = ins if ins.isStreaming else ins.dropDuplicates(["entry_id"])
+    ins = ins if ins.isStreaming or not distinct else once_per_key(ins, "entry_id")
     return ins.select("entry_id", F.posexplode("row_images").alias("row_index", "image"),
                       "topic", "executed_at") \
         .select("entry_id", F.col("row_index").cast("int").alias("row_index"), "topic",

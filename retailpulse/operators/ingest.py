@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retailpulse.functions.jsonlog import is_object_fields, read_fields, stamp_body
+from retailpulse.functions.rows import once_per_key
 from retailpulse.functions.timeutil import utc_date, utc_hour
 
 STARTUP = "startup"
@@ -47,7 +48,7 @@ def stamp_ingest_time(posts: DataFrame) -> DataFrame:
 
 
 def distinct_posts_by_id(df: DataFrame) -> DataFrame:
-    return df if df.isStreaming else df.dropDuplicates(["post_id"])
+    return df if df.isStreaming else once_per_key(df, "post_id")
 
 
 def route_logs(posts: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from retailpulse.sources.topics import multi_topic_source
 
 def _stamped(spark: SparkSession, data_dir: str) -> DataFrame:
     posts = log_posts(spark, data_dir).select("post_id", "received_at", "body")
-    return ingest.stamped_and_routed(posts).dropDuplicates(["post_id"]).withColumnsRenamed({"post_id": "position", "received_at": "happened_at"})
+    return ingest.distinct_posts_by_id(ingest.stamped_and_routed(posts)).withColumnsRenamed({"post_id": "position", "received_at": "happened_at"})
 
 
 def topic_sink(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:

@@ -3,7 +3,7 @@ import json
 import pytest
 
 from retailpulse.operators import ingest
-from retailpulse.plans import logs
+from retailpulse.plans import logs, publish
 from tests.compare import assert_same, duck
 
 CASES = [
@@ -57,3 +57,10 @@ def test_event_ids_become_text(spark):
     bodies = ['{"logType":"event","mid":"m","pageId":12,"itemId":"startup_banner","uid":null}']
     r = ingest.parse_event_logs(_posts(spark, bodies)).collect()[0]
     assert (r.page_id, r.item_id, r.uid, r.log_hour) == ("12", "startup_banner", None, "10")
+
+
+@pytest.mark.parametrize("job", [logs.stamp_ingest_time, publish._stamped], ids=["stamped", "published"])
+def test_texts_are_not_sorted_before_they_are_dealt_out(spark, sf001, job):
+    plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    above, below = plan.split("Exchange", 1)
+    assert "Aggregate" in above and "Aggregate" not in below and "Sort" not in below
