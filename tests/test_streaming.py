@@ -184,3 +184,12 @@ def test_serving_queries_read_the_maintained_order_table(spark, sf001):
     plan = orders.order_amount_total(spark, sf001, "2025-11-05", order_table=table)._jdf.queryExecution() \
         .executedPlan().toString()
     assert "PartitionFilters: [isnotnull(create_date" in plan or "create_date IN" in plan or "create_date#" in plan
+
+
+def test_rows_of_a_day_are_stored_together(spark):
+    table = f"{folders().out}/table"
+    days = spark.range(1000, numPartitions=8).withColumn("dt", F.date_add(F.lit("2025-11-03").cast("date"), (F.col("id") % 5).cast("int")))
+    batch = sinks.write_keyed_batch(days, table, "dt")
+    stored = sinks.read_keyed(spark, table, days.schema, "dt")
+    assert stored.filter(F.col(sinks.BATCH_COL) == batch).count() == 1000
+    assert len(stored.inputFiles()) <= 5
