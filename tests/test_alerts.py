@@ -164,3 +164,9 @@ def test_profiles_are_not_shuffled_by_window(spark):
 def test_window_counts_are_not_shuffled_by_window(spark):
     ev = _events(spark, [(1, "d", "a", "coupon", "1", "2025-11-03 00:00:00.000")])
     assert not _shuffles_windows(alert_ops.sliding_event_window(ev))
+
+
+def test_copies_of_a_log_are_listed_once(spark):
+    events = _events(spark, [(i, "d", f"u{i}", "coupon", "1", f"2025-11-03 00:00:1{i}") for i in range(3)])
+    once, twice = (sorted(map(str, alert_ops.coupon_abuse_alerts(e).collect())) for e in (events, events.union(events)))
+    assert once and twice == once
