@@ -9,9 +9,9 @@ from retailpulse.plans.sql_fragments import EVENTS_CTE
 from retailpulse.sources.tables import log_posts
 
 
-def _events(spark: SparkSession, data_dir: str) -> DataFrame:
+def _events(spark: SparkSession, data_dir: str, distinct: bool = True) -> DataFrame:
     posts = log_posts(spark, data_dir).select("post_id", "received_at", "body")
-    return ingest.parse_event_logs(posts)
+    return ingest.parse_event_logs(posts, distinct)
 
 
 def sliding_event_window(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,12 +26,12 @@ def device_activity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coupon_abuse_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Device windows with three or more coupon accounts and no item viewed."""
-    return alerts.coupon_abuse_alerts(_events(spark, data_dir))
+    return alerts.coupon_abuse_alerts(_events(spark, data_dir, distinct=False))
 
 
 def alert_throttle(spark: SparkSession, data_dir: str) -> DataFrame:
     """At most one alert document per device and clock minute."""
-    return alerts.last_alerts(alerts.with_blocks(_events(spark, data_dir))).select(*alerts.DOC_COLUMNS)
+    return alerts.last_alerts(alerts.with_blocks(_events(spark, data_dir, distinct=False))).select(*alerts.DOC_COLUMNS)
 
 
 def coupon_alerts_by_day(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -170,3 +170,8 @@ def test_copies_of_a_log_are_listed_once(spark):
     events = _events(spark, [(i, "d", f"u{i}", "coupon", "1", f"2025-11-03 00:00:1{i}") for i in range(3)])
     once, twice = (sorted(map(str, alert_ops.coupon_abuse_alerts(e).collect())) for e in (events, events.union(events)))
     assert once and twice == once
+
+
+def test_logs_are_not_shuffled_by_post_to_find_alerts(spark, sf001):
+    plan = alerts.alert_throttle(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(mid" in plan and "hashpartitioning(post_id" not in plan
