@@ -4,12 +4,13 @@ import os
 import shutil
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from retailpulse.plans import activity, alerts, cdc, orders, sales
 from retailpulse.sources import sinks
 from retailpulse.sources.tables import (
-    BINLOG_ENTRIES_SCHEMA, LOG_POSTS_SCHEMA, read_stream, read_table, user_info,
+    BINLOG_ENTRIES_SCHEMA, LOG_POSTS_SCHEMA, read_stream, read_table, stream_table, user_info,
 )
 from retailpulse.streaming import backfill, jobs
 from tests.compare import norm
@@ -193,3 +194,14 @@ def test_rows_of_a_day_are_stored_together(spark):
     stored = sinks.read_keyed(spark, table, days.schema, "dt")
     assert stored.filter(F.col(sinks.BATCH_COL) == batch).count() == 1000
     assert len(stored.inputFiles()) <= 5
+
+
+@pytest.mark.parametrize("start, table, text", [
+    (jobs.start_collect_and_route_logs, "log_posts", "body"),
+])
+def test_whole_logs_and_changes_are_not_held_in_memory(spark, sf0001, monkeypatch, start, table, text):
+    held, frame = [], type(spark.range(0))
+    persist = frame.persist
+    monkeypatch.setattr(frame, "persist", lambda df, *level: held.append(df.columns) or persist(df, *level))
+    jobs.await_all(start(stream_table(spark, sf0001, table), folders(), once=True))
+    assert held and not any(text in columns for columns in held)
