@@ -155,7 +155,7 @@ def start_binlog_to_order_messages(entries: DataFrame, folders: Folders, once: b
     """Relays inserted order and line rows as JSON messages on the 'order' and 'order_detail'
     topics. A replayed entry publishes nothing new, and a late one is published all the same."""
     def handle(batch: DataFrame, run: str) -> None:
-        msgs = cdc.binlog_to_order_messages(batch).withColumn("dt", utc_date(F.col("executed_at")))
+        msgs = cdc.binlog_to_order_messages(batch, distinct=False).withColumn("dt", utc_date(F.col("executed_at")))
         msgs = _not_stored(msgs, batch, "executed_at", folders.at("messages"), MESSAGE_SCHEMA, ["entry_id", "row_index"], run).persist()
         sinks.write_topics(msgs.withColumnsRenamed({"entry_id": "position", "executed_at": "happened_at"}), folders.at("topics"), run, kafka_options)
         sinks.write_keyed_batch(msgs.withColumn("run", F.lit(run)), folders.at("messages"), "dt")
