@@ -200,6 +200,7 @@ def test_rows_of_a_day_are_stored_together(spark):
     (jobs.start_dau_stream, "log_posts", "body"),
     (jobs.start_collect_and_route_logs, "log_posts", "body"),
     (jobs.start_binlog_to_order_messages, "binlog_entries", "row_images"),
+    (jobs.start_unpaid_order_stream, "binlog_entries", "row_images"),
 ])
 def test_whole_logs_and_changes_are_not_held_in_memory(spark, sf0001, monkeypatch, start, table, text):
     held, frame = [], type(spark.range(0))
