@@ -51,4 +51,4 @@ def duplicate_groups(docs: DataFrame, row_key: Column | None = None) -> DataFram
 def drop_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of each group of equal texts, all columns as they were."""
     keyed = tables.with_row_key(docs)
-    return tables.keep_rows(keyed, duplicate_groups(keyed, F.col("row_key")).where("kept"))
+    return tables.without_rows(keyed, duplicate_groups(keyed, F.col("row_key")).where("NOT kept"))

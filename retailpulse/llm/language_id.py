@@ -192,9 +192,9 @@ def drop_unknown_language(docs: DataFrame, model_file: str, least: float = 0.5)
     median, low = F.percentile_approx("fit", 0.5, 10000), F.percentile_approx("fit", 0.001, 10000)
     limits = (found.where(F.col("lang") == F.col("lang_pred")).groupBy("lang_pred")
               .agg((median - F.greatest(2 * (median - low), F.lit(SPREAD))).alias("limit")))
-    known = (found.where((F.col("lang_pred") != "und") & (F.col("score") >= least)).join(F.broadcast(limits), "lang_pred")
-             .where(F.col("fit") >= F.col("limit")))
-    return tables.keep_rows(keyed, known)
+    known = (F.col("lang_pred") != "und") & (F.col("score") >= least) & (F.col("fit") >= F.col("limit"))
+    unknown = found.join(F.broadcast(limits), "lang_pred", "left").where(~F.coalesce(known, F.lit(False)))
+    return tables.without_rows(keyed, unknown)
 
 
 def default_model_file() -> str:

@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from retailpulse.llm import exact_dedup, mixing, quality_rules, queries
+from retailpulse.llm import exact_dedup, mixing, quality_rules, queries, tables
 from tests.conftest import data_root
 from tests.llm.rows import ODD_TEXTS, PASSAGE, SHAPE, documents
 
@@ -128,3 +128,13 @@ def test_ablation_counts_what_each_rule_decides(spark):
     for k, rule in enumerate(quality_rules.RULES):
         expected = (sum(bool(b & 1 << k) for b in bits), sum(b == 1 << k for b in bits))
         assert found.get(rule, (0, 0)) == expected
+
+
+def test_rows_that_stay_are_not_shuffled_with_their_texts(spark):
+    docs = tables.with_row_key(documents(spark, [f"text {i}" for i in range(200)]))
+    dropped = docs.where("doc_id % 50 = 7")
+    left = tables.without_rows(docs, dropped)
+    assert sorted(r["doc_id"] for r in left.collect()) == [i for i in range(1, 201) if i % 50 != 7]
+    assert "text" in left.columns and "row_key" not in left.columns
+    assert tables.without_rows(docs, dropped.limit(0)).count() == 200
+    assert tables.without_rows(docs, docs).count() == 0
